@@ -51,3 +51,27 @@ def parse_amount(text: Column) -> Column:
     """
     s = F.regexp_replace(F.translate(text, "$,", ""), _SURROUNDING_SPACE, "")
     return F.when(s.rlike(_NUMBER_SHAPE), s.try_cast(AMOUNT_TYPE))
+
+
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal for `text` (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def parse_timestamp_sql(column: str) -> str:
+    """`parse_timestamp` as Spark SQL text over a column name, for SQL views."""
+    s = f"regexp_replace({column}, {sql_literal(_SURROUNDING_SPACE)}, '')"
+    return (
+        "try_cast(CASE"
+        f" WHEN {s} RLIKE {sql_literal(_COMPACT_SHAPE)}"
+        f" THEN regexp_replace({s}, {sql_literal(_COMPACT_PARTS)}, {sql_literal('$1-$2-$3 $4:$5:$6$7')})"
+        f" WHEN {s} RLIKE {sql_literal(_ISO_SHAPE)}"
+        f" THEN trim(regexp_replace({s}, {sql_literal(_ISO_PARTS)}, {sql_literal('$1 $2$3$4')}))"
+        " END AS timestamp_ntz)"
+    )
+
+
+def parse_amount_sql(column: str) -> str:
+    """`parse_amount` as Spark SQL text over a column name, for SQL views."""
+    s = f"regexp_replace(translate({column}, '$,', ''), {sql_literal(_SURROUNDING_SPACE)}, '')"
+    return f"CASE WHEN {s} RLIKE {sql_literal(_NUMBER_SHAPE)} THEN try_cast({s} AS decimal(15,2)) END"

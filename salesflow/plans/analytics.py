@@ -251,3 +251,18 @@ def approx_amount_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFram
         F.col("__q")[1].cast(amt).alias("p90_amount"),
         F.col("__q")[2].cast(amt).alias("p99_amount"),
     )
+
+
+def heavy_stores(raw_sales: DataFrame, min_share: float = 0.02) -> DataFrame:
+    """Store tokens carrying at least `min_share` of all raw sales lines, with their line counts.
+
+    Counting is one aggregate: each partition collapses to one row per token
+    before the shuffle, so memory follows the number of distinct tokens per
+    partition, not the number of lines, and a hot token costs no more than a
+    cold one. The counts are exact, which is within any error bound.
+    """
+    n = raw_sales.agg(F.count(F.lit(1))).scalar()
+    counts = raw_sales.where(F.col("store_token").isNotNull()).groupBy("store_token").agg(
+        F.count(F.lit(1)).alias("estimated_rows")
+    )
+    return counts.where(F.col("estimated_rows") >= n * F.lit(min_share))

@@ -151,7 +151,8 @@ def parse_inbox(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFram
     file that does not fail, with file_name, entity, record_no and the nine
     business fields as text (the other entity's fields NULL). outcomes: one
     row per candidate file with entity, status (loaded, failed, skipped),
-    rows_loaded (NULL unless loaded), batch_date, has_header and layout width.
+    rows_loaded (NULL unless loaded), batch_date, has_header, layout width
+    and whether the layout carries source_id.
     """
     info = classify_files(files, lines).where("candidate")
     routed = info.where(F.col("entity").isNotNull()).select("file_name", "entity", "has_header")
@@ -182,7 +183,11 @@ def parse_inbox(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFram
         .when(F.col("__first_fields") == 7, F.lit(7))
         .otherwise(F.lit(6))
     )
-    per_file = per_file.withColumn("width", width)
+    per_file = per_file.withColumn("width", width).withColumn(
+        "source_id_layout",
+        F.when(F.col("has_header"), F.coalesce(F.array_contains("__names", "source_id"), F.lit(False)))
+        .otherwise((F.col("entity") == "sales") & (F.col("width") == 7)),
+    )
     failed = (
         F.coalesce(F.col("__max_fields"), F.lit(0)) > F.col("width")
     ) | ~F.coalesce(F.col("quotes_balanced"), F.lit(True))
@@ -211,12 +216,13 @@ def parse_inbox(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFram
     skipped = info.where(F.col("entity").isNull()).select(
         "file_name", "entity", F.lit("skipped").alias("status"), F.lit(None).cast("long").alias("rows_loaded"),
         "batch_date", "has_header", F.lit(None).cast("int").alias("width"),
+        F.lit(False).alias("source_id_layout"),
     )
     routed_out = per_file.join(info.select("file_name", "batch_date"), "file_name").select(
         "file_name", "entity",
         F.when(F.col("__failed"), F.lit("failed")).otherwise(F.lit("loaded")).alias("status"),
         F.when(~F.col("__failed"), F.coalesce(F.col("__records"), F.lit(0)).cast("long")).alias("rows_loaded"),
-        "batch_date", "has_header", "width",
+        "batch_date", "has_header", "width", "source_id_layout",
     )
     return parsed, routed_out.unionByName(skipped)
 
