@@ -57,7 +57,7 @@ def role_sales_mix(fact: DataFrame) -> DataFrame:
     grand = fact.agg(F.sum("amount")).scalar()
     return per_role.select(
         "user_role", "transactions", "total_sales",
-        F.when(grand != 0, (F.col("total_sales") / grand).cast("double")).alias("sales_share"),
+        F.when(grand != 0, F.col("total_sales").cast("double") / grand.cast("double")).alias("sales_share"),
     )
 
 
@@ -80,7 +80,7 @@ def store_sales_pareto(fact: DataFrame) -> DataFrame:
     grand = fact.agg(F.sum("amount")).scalar()
     return ranked.select(
         "store_token", "rank", "total_sales",
-        F.when(grand != 0, (F.col("__running") / grand).cast("double")).alias("cumulative_share"),
+        F.when(grand != 0, F.col("__running").cast("double") / grand.cast("double")).alias("cumulative_share"),
     )
 
 
@@ -150,7 +150,7 @@ def week_over_week_growth(fact: DataFrame) -> DataFrame:
     joined = weekly.join(prior, "week_start", "left")
     growth = F.when(
         F.col("prior_sales").isNotNull() & (F.col("prior_sales") != 0),
-        ((F.col("total_sales") - F.col("prior_sales")) / F.col("prior_sales")).cast("double"),
+        (F.col("total_sales") - F.col("prior_sales")).cast("double") / F.col("prior_sales").cast("double"),
     )
     return joined.select("week_start", "total_sales", "prior_sales", growth.alias("growth"))
 
