@@ -61,8 +61,11 @@ class TableStore:
     def commit(self, run_id: int) -> None:
         """Make every version written by `run_id` visible at once."""
         fs = self._fs()
+        marker = self._path(COMMITS, f"run={run_id}")
+        if fs.exists(marker):
+            return
         fs.mkdirs(self._path(COMMITS))
-        fs.create(self._path(COMMITS, f"run={run_id}"), False).close()
+        fs.create(marker, False).close()
 
     # ------------------------------------------------------- versioned tables
     def _versions(self, name: str) -> list[tuple[int, int, str]]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from salesflow import jobs
@@ -9,6 +11,9 @@ from salesflow.plans import analytics_sql, audit_sql, core_sql, history_sql, qua
 from salesflow.sources import inbox_sql
 from tests.conftest import assert_same_rows
 
+# sf0.01 is slower; set SALESFLOW_TEST_SCALES=sf0.001,odd,sf0.01 to include it.
+SCALES = os.environ.get("SALESFLOW_TEST_SCALES", "sf0.001,odd").split(",")
+
 CASES = [
     (jobs.parse_timestamp, audit_sql.PARSE_TIMESTAMP_SQL),
     (jobs.parse_amount, audit_sql.PARSE_AMOUNT_SQL),
@@ -90,7 +95,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_reference_sql(spark, folders, scale, job, sql):
     assert_same_rows(job(spark, folders[scale]), folders[scale], sql)
