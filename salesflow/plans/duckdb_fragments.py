@@ -54,22 +54,31 @@ def money_sum(x: str) -> str:
     return f"CAST(sum({x}) AS DECIMAL(25,2))"
 
 
-STAGED_SALES = f"""staged_sales AS (
+def staged_sales(source: str = "landed_sales") -> str:
+    """CTEs staged_sales and stg_sales (parsed, flagged) over a raw sales relation."""
+    return f"""staged_sales AS (
   SELECT store_token, transaction_id, receipt_token, user_role,
          _batch_date, _loaded_at, _source_file, _source_row,
          {parse_time('transaction_time')} AS transaction_time,
          {parse_money('amount')} AS amount
-  FROM landed_sales
+  FROM {source}
 ), stg_sales AS (
   SELECT *, (transaction_time IS NOT NULL AND amount IS NOT NULL) AS is_valid FROM staged_sales
 )"""
 
-STAGED_STORES = f"""stg_stores AS (
+
+def staged_stores(source: str = "landed_stores") -> str:
+    """CTE stg_stores (flagged) over a raw stores relation."""
+    return f"""stg_stores AS (
   SELECT store_group, store_token, store_name, _batch_date, _loaded_at, _source_file, _source_row,
          {name_ok('store_name')} AS is_valid
-  FROM landed_stores
+  FROM {source}
 )"""
 
+
+STAGED_SALES = staged_sales()
+STAGED_STORES = staged_stores()
+
 FACT_COLUMNS = "store_token, transaction_id, receipt_token, transaction_time, amount, user_role, _batch_date, _loaded_at, _source_file"
 DIM_COLUMNS = "store_group, store_token, store_name, _batch_date, _loaded_at, _source_file"
 
