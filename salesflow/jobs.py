@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.plans import analytics, audit, core, history, ingest, quality, reports, runs, staging, views
+from salesflow.operators.materialize import CheckpointTables
 from salesflow.session import work_folder
 from salesflow.sources import inbox
 from salesflow.sources.tables import read_table
@@ -28,6 +29,15 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _inbox(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return _t(spark, folder, "inbox_files"), _t(spark, folder, "inbox_lines")
+
+
+def _staged(spark: SparkSession) -> CheckpointTables:
+    """Parsing reads its records several times; write them once to the checkpoint folder."""
+    return CheckpointTables(spark, "inbox-parse")
+
+
 def default_load_time_micros(spark: SparkSession, folder: str) -> int:
     """Load time used when none is given: one hour after the latest moment the
     tables know of (inbox modification times and landed load times)."""
@@ -85,36 +95,34 @@ def normalize_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_inbox_records(spark: SparkSession, folder: str) -> DataFrame:
-    records, _ = inbox.parse_inbox(_t(spark, folder, "inbox_files"), _t(spark, folder, "inbox_lines"))
+    records, _ = inbox.parse_inbox(*_inbox(spark, folder), _staged(spark))
     return records
 
 
 def seven_column_layout(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.seven_column_layout(_t(spark, folder, "inbox_files"), _t(spark, folder, "inbox_lines"))
+    return ingest.seven_column_layout(*_inbox(spark, folder), _staged(spark))
 
 
 def load_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.load_outcomes(_t(spark, folder, "inbox_files"), _t(spark, folder, "inbox_lines"))
+    return ingest.load_outcomes(*_inbox(spark, folder), _staged(spark))
 
 
 def ingest_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_outcomes(_t(spark, folder, "inbox_files"), _t(spark, folder, "inbox_lines"))
+    return ingest.ingest_outcomes(*_inbox(spark, folder), _staged(spark))
 
 
 def add_lineage(spark: SparkSession, folder: str, loaded_at_micros: int | None = None) -> DataFrame:
     at = loaded_at_micros if loaded_at_micros is not None else default_load_time_micros(spark, folder)
-    return ingest.add_lineage(_t(spark, folder, "inbox_files"), _t(spark, folder, "inbox_lines"), at)
+    return ingest.add_lineage(*_inbox(spark, folder), at, _staged(spark))
 
 
 def union_batches(spark: SparkSession, folder: str, loaded_at_micros: int | None = None) -> DataFrame:
     at = loaded_at_micros if loaded_at_micros is not None else default_load_time_micros(spark, folder)
-    return ingest.union_batches(
-        _t(spark, folder, "landed_sales"), _t(spark, folder, "inbox_files"), _t(spark, folder, "inbox_lines"), at
-    )
+    return ingest.union_batches(_t(spark, folder, "landed_sales"), *_inbox(spark, folder), at, _staged(spark))
 
 
 def archive_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.archive_loaded_files(_t(spark, folder, "inbox_files"), _t(spark, folder, "inbox_lines"))
+    return ingest.archive_loaded_files(*_inbox(spark, folder), _staged(spark))
 
 
 # -------------------------------------------------------------------- core

@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 from salesflow.functions import extract_batch_date
 from salesflow.plans.core import mark_literal
 from salesflow.schemas import RAW_SALES_COLUMNS, RAW_STORES_COLUMNS
+from collections.abc import Callable
+
+from salesflow.operators.materialize import keep_as_is
 from salesflow.sources.inbox import inbox_listing, parse_inbox
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def _with_lineage(parsed: DataFrame, loaded_at_micros: int) -> DataFrame:
     return parsed.withColumns({
@@ -27,38 +32,42 @@ def _with_lineage(parsed: DataFrame, loaded_at_micros: int) -> DataFrame:
     })
 
 
-def load_records(files: DataFrame, lines: DataFrame, loaded_at_micros: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def load_records(
+    files: DataFrame, lines: DataFrame, loaded_at_micros: int, keep: Keep = keep_as_is
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(raw sales rows, raw stores rows, per-file outcomes) of loading the inbox once."""
-    parsed, outcomes = parse_inbox(files, lines)
+    parsed, outcomes = parse_inbox(files, lines, keep)
     stamped = _with_lineage(parsed, loaded_at_micros)
     sales = stamped.where(F.col("entity") == "sales").select(*RAW_SALES_COLUMNS)
     stores = stamped.where(F.col("entity") == "stores").select(*RAW_STORES_COLUMNS)
     return sales, stores, outcomes
 
 
-def load_outcomes(files: DataFrame, lines: DataFrame) -> DataFrame:
+def load_outcomes(files: DataFrame, lines: DataFrame, keep: Keep = keep_as_is) -> DataFrame:
     """One row per candidate file: file_name, entity, status, rows_loaded."""
-    _, outcomes = parse_inbox(files, lines)
+    _, outcomes = parse_inbox(files, lines, keep)
     return outcomes.select("file_name", "entity", "status", "rows_loaded")
 
 
-def add_lineage(files: DataFrame, lines: DataFrame, loaded_at_micros: int) -> DataFrame:
+def add_lineage(files: DataFrame, lines: DataFrame, loaded_at_micros: int, keep: Keep = keep_as_is) -> DataFrame:
     """Lineage of every record a load appends: file, position, entity, batch date, load time."""
-    parsed, _ = parse_inbox(files, lines)
+    parsed, _ = parse_inbox(files, lines, keep)
     return _with_lineage(parsed, loaded_at_micros).select(
         "_source_file", "_source_row", "entity", "_batch_date", "_loaded_at"
     )
 
 
-def union_batches(raw_sales: DataFrame, files: DataFrame, lines: DataFrame, loaded_at_micros: int) -> DataFrame:
+def union_batches(
+    raw_sales: DataFrame, files: DataFrame, lines: DataFrame, loaded_at_micros: int, keep: Keep = keep_as_is
+) -> DataFrame:
     """Raw sales after a load: the history plus this run's sales records, duplicates kept."""
-    sales, _, _ = load_records(files, lines, loaded_at_micros)
+    sales, _, _ = load_records(files, lines, loaded_at_micros, keep)
     return raw_sales.select(*RAW_SALES_COLUMNS).unionByName(sales)
 
 
-def seven_column_layout(files: DataFrame, lines: DataFrame) -> DataFrame:
+def seven_column_layout(files: DataFrame, lines: DataFrame, keep: Keep = keep_as_is) -> DataFrame:
     """Records of loadable sales files laid out with source_id (dropped) before user_role."""
-    parsed, outcomes = parse_inbox(files, lines)
+    parsed, outcomes = parse_inbox(files, lines, keep)
     seven = outcomes.where((F.col("status") == "loaded") & (F.col("entity") == "sales") & F.col("source_id_layout"))
     return parsed.join(seven.select("file_name"), "file_name", "left_semi").select(
         "file_name", "record_no", "store_token", "transaction_id", "receipt_token", "transaction_time",
@@ -66,9 +75,9 @@ def seven_column_layout(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_outcomes(files: DataFrame, lines: DataFrame) -> DataFrame:
+def ingest_outcomes(files: DataFrame, lines: DataFrame, keep: Keep = keep_as_is) -> DataFrame:
     """One row tallying a load: files found, loaded, failed, skipped and records loaded."""
-    _, outcomes = parse_inbox(files, lines)
+    _, outcomes = parse_inbox(files, lines, keep)
     return outcomes.agg(
         F.count(F.lit(1)).alias("files_found"),
         F.count_if(F.col("status") == "loaded").alias("files_loaded"),
@@ -84,9 +93,9 @@ def remaining_inbox(files: DataFrame, outcomes: DataFrame) -> DataFrame:
     return files.join(loaded, "file_name", "left_anti")
 
 
-def archive_loaded_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+def archive_loaded_files(files: DataFrame, lines: DataFrame, keep: Keep = keep_as_is) -> DataFrame:
     """Files left in the inbox after one load (file_name, size_bytes)."""
-    _, outcomes = parse_inbox(files, lines)
+    _, outcomes = parse_inbox(files, lines, keep)
     return remaining_inbox(files, outcomes).select("file_name", "size_bytes")
 
 

@@ -45,6 +45,7 @@ from salesflow.schemas import (
 )
 from salesflow.sources.inbox import parse_inbox
 from salesflow.sources.store import TableStore
+from salesflow.operators.materialize import Materializer
 from salesflow.plans.ingest import _with_lineage
 
 INBOX_FILES_SCHEMA = T.StructType([
@@ -139,20 +140,24 @@ def run_load(wh: Warehouse, loaded_at_micros: int, only_files: list[str] | None
     if only_files is not None:
         files = files.where(F.col("file_name").isin(only_files))
         lines = lines.where(F.col("file_name").isin(only_files))
-    parsed, outcomes = parse_inbox(files, lines)
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
-    stamped = _with_lineage(parsed, loaded_at_micros)
-    wh.store.append_run("raw_sales", run, stamped.where(F.col("entity") == "sales").select(*RAW_SALES_COLUMNS))
-    wh.store.append_run("raw_stores", run, stamped.where(F.col("entity") == "stores").select(*RAW_STORES_COLUMNS))
-    if archive:
-        all_files, all_lines = wh.inbox_files(), wh.inbox_lines()
-        left = remaining_inbox(all_files, outcomes)
-        wh.store.write_version("inbox_files", run, left)
-        wh.store.write_version("inbox_lines", run, all_lines.join(left.select("file_name"), "file_name", "left_semi"))
-        wh.store.commit(run)
-    parsed.unpersist()
-    return outcomes.select("file_name", "entity", "status", "rows_loaded")
+    with Materializer() as keep:
+        parsed, outcomes = parse_inbox(files, lines, keep)
+        parsed, outcomes = keep(parsed), keep(outcomes)
+        stamped = _with_lineage(parsed, loaded_at_micros)
+        wh.store.append_run("raw_sales", run, stamped.where(F.col("entity") == "sales").select(*RAW_SALES_COLUMNS))
+        wh.store.append_run("raw_stores", run, stamped.where(F.col("entity") == "stores").select(*RAW_STORES_COLUMNS))
+        # One row per candidate file: small enough to hold as a local relation.
+        result = wh.spark.createDataFrame(
+            outcomes.select("file_name", "entity", "status", "rows_loaded").collect(),
+            "file_name string, entity string, status string, rows_loaded bigint",
+        )
+        if archive:
+            all_files, all_lines = wh.inbox_files(), wh.inbox_lines()
+            left = remaining_inbox(all_files, result)
+            wh.store.write_version("inbox_files", run, left)
+            wh.store.write_version("inbox_lines", run, all_lines.join(left.select("file_name"), "file_name", "left_semi"))
+            wh.store.commit(run)
+    return result
 
 
 RELATIONS = [

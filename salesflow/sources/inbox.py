@@ -18,9 +18,12 @@ computed from them with DataFrame operations:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.operators.materialize import keep_as_is
 from salesflow.functions import extract_batch_date, is_csv_candidate, is_header_line, route_file_type
 from salesflow.schemas import SALES_FIELDS, STORES_FIELDS
 
@@ -89,36 +92,54 @@ def _clean_lines(lines: DataFrame) -> DataFrame:
     ).withColumn("__q", F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit(""))))
 
 
-def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def assemble_records(lines: DataFrame, keep: Callable[[DataFrame], DataFrame] = keep_as_is) -> tuple[DataFrame, DataFrame]:
     """Group physical lines into CSV records.
 
     Returns (records, balance): records are (file_name, record_index, record)
     with record_index counting every record of the file from 1 (a header
     included, empty lines outside quotes skipped); balance is
     (file_name, quotes_balanced), false when a quote is left open at the end.
+
+    One ordered pass over each (file, chunk) computes, for both possible
+    states at the chunk's start (inside quotes or not), whether each line
+    starts inside quotes and how many records have started so far. A small
+    table with one row per chunk then fixes each chunk's real starting state
+    from the chunks before it, and each line takes the matching figures.
+    `keep` may persist the line-level pass, which is read twice.
     """
     clean = _clean_lines(lines)
-    per_chunk = clean.groupBy("file_name", "__chunk").agg(F.sum("__q").alias("__cq"))
-    before = Window.partitionBy("file_name").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    per_chunk = per_chunk.withColumn("__q_before_chunk", F.coalesce(F.sum("__cq").over(before), F.lit(0)))
-
     in_chunk = Window.partitionBy("file_name", "__chunk").orderBy("line_no")
-    flagged = clean.join(per_chunk.select("file_name", "__chunk", "__q_before_chunk"), ["file_name", "__chunk"])
-    q_before = F.col("__q_before_chunk") + F.coalesce(
-        F.sum("__q").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nonempty = F.col("line") != ""
+    local = clean.withColumn("__p0", (F.coalesce(F.sum("__q").over(before), F.lit(0)) % 2) == 1)
+    local = local.withColumns({
+        "__s0": (~F.col("__p0") & nonempty).cast("int"),
+        "__s1": (F.col("__p0") & nonempty).cast("int"),
+    }).withColumns({
+        "__c0": F.sum("__s0").over(upto),
+        "__c1": F.sum("__s1").over(upto),
+    })
+    local = keep(local)
+
+    chunks = local.groupBy("file_name", "__chunk").agg(
+        (F.sum("__q") % 2).alias("__qpar"), F.sum("__s0").alias("__n0"), F.sum("__s1").alias("__n1")
     )
-    flagged = flagged.withColumn("__open_before", (q_before % 2) == 1).withColumn(
-        "__open_after", ((q_before + F.col("__q")) % 2) == 1
-    )
-    flagged = flagged.withColumn("__start", (~F.col("__open_before") & (F.col("line") != "")).cast("int"))
-
-    starts = flagged.groupBy("file_name", "__chunk").agg(F.sum("__start").alias("__cs"))
-    starts = starts.withColumn("__s_before_chunk", F.coalesce(F.sum("__cs").over(before), F.lit(0)))
-    indexed = flagged.join(starts.select("file_name", "__chunk", "__s_before_chunk"), ["file_name", "__chunk"])
-    indexed = indexed.withColumn(
-        "record_index",
-        F.col("__s_before_chunk") + F.sum("__start").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)),
-    ).where((F.col("line") != "") | F.col("__open_before"))
+    by_file = Window.partitionBy("file_name").orderBy("__chunk")
+    earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("__enter", F.coalesce(F.sum("__qpar").over(earlier), F.lit(0)) % 2)
+    chunks = chunks.withColumn("__n", F.when(F.col("__enter") == 0, F.col("__n0")).otherwise(F.col("__n1")))
+    chunks = chunks.withColumn("__starts_before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+
+    joined = local.join(chunks.select("file_name", "__chunk", "__enter", "__starts_before"), ["file_name", "__chunk"])
+    entered_open = F.col("__enter") == 1
+    open_before = F.col("__p0") != entered_open
+    open_after = open_before != ((F.col("__q") % 2) == 1)
+    indexed = joined.select(
+        "file_name", "line_no", "line",
+        open_before.alias("__open_before"), open_after.alias("__open_after"),
+        (F.col("__starts_before") + F.when(entered_open, F.col("__c1")).otherwise(F.col("__c0"))).alias("record_index"),
+    ).where(nonempty | F.col("__open_before"))
 
     single = indexed.where(~F.col("__open_before") & ~F.col("__open_after")).select(
         "file_name", "record_index", F.col("line").alias("record")
@@ -129,7 +150,7 @@ def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     spanning = spanning.select(
         "file_name", "record_index", F.array_join(F.transform("__parts", lambda p: p["line"]), "\n").alias("record")
     )
-    balance = per_chunk.groupBy("file_name").agg(((F.sum("__cq") % 2) == 0).alias("quotes_balanced"))
+    balance = chunks.groupBy("file_name").agg(((F.sum("__qpar") % 2) == 0).alias("quotes_balanced"))
     return single.unionByName(spanning), balance
 
 
@@ -144,7 +165,9 @@ def classify_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     ).join(headers, "file_name", "left")
 
 
-def parse_inbox(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_inbox(
+    files: DataFrame, lines: DataFrame, keep: Callable[[DataFrame], DataFrame] = keep_as_is
+) -> tuple[DataFrame, DataFrame]:
     """Parse every candidate routed file of the inbox.
 
     Returns (records, outcomes). records: one row per data record of every
@@ -152,13 +175,15 @@ def parse_inbox(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFram
     business fields as text (the other entity's fields NULL). outcomes: one
     row per candidate file with entity, status (loaded, failed, skipped),
     rows_loaded (NULL unless loaded), batch_date, has_header, layout width
-    and whether the layout carries source_id.
+    and whether the layout carries source_id. `keep` may persist the
+    intermediates read more than once (see Materializer); by default the
+    result is one lazy plan.
     """
-    info = classify_files(files, lines).where("candidate")
+    info = keep(classify_files(files, lines).where("candidate"))
     routed = info.where(F.col("entity").isNotNull()).select("file_name", "entity", "has_header")
     routed_lines = lines.join(routed.select("file_name"), "file_name", "left_semi")
-    records, balance = assemble_records(routed_lines)
-    records = records.withColumn("__fields", split_fields(F.col("record"))).join(routed, "file_name")
+    records, balance = assemble_records(routed_lines, keep)
+    records = keep(records.withColumn("__fields", split_fields(F.col("record"))).join(routed, "file_name"))
 
     header_off = F.when(F.col("has_header"), F.lit(1)).otherwise(F.lit(0))
     records = records.withColumn("record_no", F.col("record_index") - header_off)

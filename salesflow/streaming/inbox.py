@@ -13,7 +13,6 @@ resume with the files not yet loaded.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesflow.plans.ingest import _with_lineage
 from salesflow.schemas import RAW_SALES_COLUMNS, RAW_STORES_COLUMNS
 from salesflow.sources.inbox import parse_inbox
+from salesflow.operators.materialize import Materializer
 from salesflow.sources.store import TableStore
 
 INBOX_ROW_SCHEMA = T.StructType([
@@ -44,25 +44,23 @@ STREAM_RUN_BASE = 4_000_000
 
 
 def load_micro_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
-    rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    files = rows.select("file_name", "size_bytes", "modified_at").dropDuplicates(["file_name"])
-    lines = rows.where(F.col("line_no").isNotNull()).select("file_name", "line_no", "line")
-    loaded_at = files.agg(F.max(F.unix_micros("modified_at"))).first()[0]
-    if loaded_at is None:
-        rows.unpersist()
-        return
-    parsed, outcomes = parse_inbox(files, lines)
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    stamped = _with_lineage(parsed, loaded_at)
-    run = STREAM_RUN_BASE + batch_id
-    store.append_run("raw_sales", run, stamped.where(F.col("entity") == "sales").select(*RAW_SALES_COLUMNS))
-    store.append_run("raw_stores", run, stamped.where(F.col("entity") == "stores").select(*RAW_STORES_COLUMNS))
-    archived = outcomes.where(F.col("status") == "loaded").select(
-        "file_name", "status", F.timestamp_micros(F.lit(loaded_at)).alias("_loaded_at")
-    )
-    store.append_run(ARCHIVE_TABLE, run, archived)
-    parsed.unpersist()
-    rows.unpersist()
+    with Materializer() as keep:
+        rows = keep(batch)
+        files = rows.select("file_name", "size_bytes", "modified_at").dropDuplicates(["file_name"])
+        lines = rows.where(F.col("line_no").isNotNull()).select("file_name", "line_no", "line")
+        loaded_at = files.agg(F.max(F.unix_micros("modified_at"))).first()[0]
+        if loaded_at is None:
+            return
+        parsed, outcomes = parse_inbox(files, lines, keep)
+        parsed, outcomes = keep(parsed), keep(outcomes)
+        stamped = _with_lineage(parsed, loaded_at)
+        run = STREAM_RUN_BASE + batch_id
+        store.append_run("raw_sales", run, stamped.where(F.col("entity") == "sales").select(*RAW_SALES_COLUMNS))
+        store.append_run("raw_stores", run, stamped.where(F.col("entity") == "stores").select(*RAW_STORES_COLUMNS))
+        archived = outcomes.where(F.col("status") == "loaded").select(
+            "file_name", "status", F.timestamp_micros(F.lit(loaded_at)).alias("_loaded_at")
+        )
+        store.append_run(ARCHIVE_TABLE, run, archived)
 
 
 def start_inbox_stream(inbox_rows: DataFrame, store: TableStore, checkpoint: str,
