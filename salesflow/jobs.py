@@ -121,6 +121,10 @@ def union_batches(spark: SparkSession, folder: str, loaded_at_micros: int | None
     return ingest.union_batches(_t(spark, folder, "landed_sales"), *_inbox(spark, folder), at, _staged(spark))
 
 
+def inbox_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.inbox_backlog(*_inbox(spark, folder), _staged(spark))
+
+
 def archive_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.archive_loaded_files(*_inbox(spark, folder), _staged(spark))
 
@@ -327,6 +331,10 @@ def receipt_reuse(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.receipt_reuse(_t(spark, folder, "current_sales"))
 
 
+def duplicate_receipts_same_day(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.duplicate_receipts_same_day(_t(spark, folder, "current_sales"))
+
+
 def approx_distinct_stores_daily(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_stores_daily(_t(spark, folder, "current_sales"))
 
@@ -399,16 +407,22 @@ def replayed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------- runs
-def _warehouse_from(spark: SparkSession, folder: str, purpose: str, with_inbox: bool) -> runs.Warehouse:
+def _warehouse_from(spark: SparkSession, folder: str, purpose: str, with_inbox: bool,
+                    copy: bool = False) -> runs.Warehouse:
+    """A new warehouse starting from the folder's tables: referenced in place,
+    or copied in when the catalog must show its raw tables as tables."""
+    base = {
+        "raw_sales": _t(spark, folder, "landed_sales"),
+        "raw_stores": _t(spark, folder, "landed_stores"),
+        "fact_sales": _t(spark, folder, "current_sales"),
+        "dim_stores": _t(spark, folder, "current_stores"),
+    }
+    if with_inbox:
+        base.update(inbox_files=_t(spark, folder, "inbox_files"), inbox_lines=_t(spark, folder, "inbox_lines"))
+    if not copy:
+        return runs.Warehouse.at(spark, work_folder(spark, purpose), base)
     wh = runs.Warehouse.at(spark, work_folder(spark, purpose))
-    wh.adopt(
-        raw_sales=_t(spark, folder, "landed_sales"),
-        raw_stores=_t(spark, folder, "landed_stores"),
-        fact_sales=_t(spark, folder, "current_sales"),
-        dim_stores=_t(spark, folder, "current_stores"),
-        inbox_files=_t(spark, folder, "inbox_files") if with_inbox else None,
-        inbox_lines=_t(spark, folder, "inbox_lines") if with_inbox else None,
-    )
+    wh.adopt(**base)
     return wh
 
 
@@ -416,7 +430,7 @@ def transform_all(spark: SparkSession, folder: str, as_of: dt.date | str | None
     """Run the transform over the folder's raw and core tables in a new warehouse; relation sizes."""
     wh = _warehouse_from(spark, folder, "transform", with_inbox=False)
     relations = runs.transform_all(wh, default_load_time_micros(spark, folder), as_of)
-    views.publish_views(wh.store)
+    views.publish_views(wh.store, wh.base)
     return runs.relation_sizes(spark, relations)
 
 
@@ -427,7 +441,7 @@ def daily_run(spark: SparkSession, folder: str, as_of: dt.date | str | None = No
     at = loaded_at_micros if loaded_at_micros is not None else default_load_time_micros(spark, folder)
     _, relations = runs.daily_run(wh, at, as_of)
     if "rpt_sales_by_date" in relations:
-        views.publish_views(wh.store)
+        views.publish_views(wh.store, wh.base)
     sizes = {n: relations[n] for n in ["raw_sales", "raw_stores", "dim_stores", "fact_sales",
                                        "rpt_batch_processing", "rpt_sales_by_date", "rpt_top_stores"]
              if n in relations}
@@ -437,7 +451,7 @@ def daily_run(spark: SparkSession, folder: str, as_of: dt.date | str | None = No
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     """Transform the folder's tables in a new warehouse, publish it and list the catalog."""
-    wh = _warehouse_from(spark, folder, "publish", with_inbox=False)
+    wh = _warehouse_from(spark, folder, "publish", with_inbox=False, copy=True)
     runs.transform_all(wh, default_load_time_micros(spark, folder))
     views.publish_views(wh.store)
     return views.published_relations(spark)

@@ -266,3 +266,15 @@ def heavy_stores(raw_sales: DataFrame, min_share: float = 0.02) -> DataFrame:
         F.count(F.lit(1)).alias("estimated_rows")
     )
     return counts.where(F.col("estimated_rows") >= n * F.lit(min_share))
+
+
+def duplicate_receipts_same_day(fact: DataFrame) -> DataFrame:
+    """Receipt tokens used by more than one transaction of one store on one date,
+    the likelier sign of a double-posted sale than reuse across stores or days."""
+    dated = with_transaction_date(fact).where(
+        F.col("receipt_token").isNotNull() & F.col("store_token").isNotNull()
+    )
+    per_receipt = dated.groupBy("store_token", "transaction_date", "receipt_token").agg(
+        F.count(F.lit(1)).alias("transactions"), _sum_amount(alias="total_amount")
+    )
+    return per_receipt.where(F.col("transactions") >= 2)

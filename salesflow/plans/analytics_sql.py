@@ -152,3 +152,10 @@ SELECT receipt_token, count(*) AS transactions, count(DISTINCT store_token) AS s
 FROM current_sales WHERE receipt_token IS NOT NULL
 GROUP BY receipt_token HAVING count(*) >= 2
 """
+
+DUPLICATE_RECEIPTS_SAME_DAY_SQL = f"""
+SELECT store_token, CAST(transaction_time AS DATE) AS transaction_date, receipt_token, count(*) AS transactions,
+       {money_sum('amount')} AS total_amount
+FROM current_sales WHERE receipt_token IS NOT NULL AND store_token IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""

@@ -196,3 +196,15 @@ def raw_core_reconciliation(raw_sales: DataFrame) -> DataFrame:
         F.coalesce("valid_keys", F.lit(0)).alias("valid_keys"),
         F.coalesce("core_rows", F.lit(0)).alias("core_rows"),
     )
+
+
+def write_invalid_sales_extract(extract: DataFrame, path: str) -> None:
+    """Write the invalid-line extract as a Parquet table partitioned by batch date.
+
+    Each batch date's lines land in their own folder (undated lines in the
+    NULL partition), so the partner can be sent one batch at a time and a
+    reader filtering on a batch date only opens that folder.
+    """
+    extract.write.mode("overwrite").partitionBy("_batch_date").parquet(path)
+    # Read it back with spark.sql.sources.partitionColumnTypeInference.enabled
+    # off (or a schema) to keep batch dates as text.

@@ -110,3 +110,21 @@ __all__ = [
     "seven_column_layout",
     "union_batches",
 ]
+
+
+def inbox_backlog(files: DataFrame, lines: DataFrame, keep: Keep = keep_as_is) -> DataFrame:
+    """Every file in the inbox with what a load would do with it and how long it has waited.
+
+    status is `loaded`, `failed` or `skipped` for candidate files, `ignored`
+    for names a load does not consider; age_hours counts from the file's
+    modification to the newest modification in the inbox.
+    """
+    _, outcomes = parse_inbox(files, lines, keep)
+    newest = files.agg(F.max("modified_at")).scalar()
+    joined = files.join(outcomes.select("file_name", "entity", "status", "rows_loaded"), "file_name", "left")
+    age = (F.unix_micros(newest) - F.unix_micros("modified_at")) / F.lit(3_600_000_000)
+    return joined.select(
+        "file_name", "size_bytes", "modified_at", "entity",
+        F.coalesce(F.col("status"), F.lit("ignored")).alias("status"), "rows_loaded",
+        age.cast("double").alias("age_hours"),
+    )

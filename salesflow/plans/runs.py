@@ -18,7 +18,7 @@ same commit as the rows it produced).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 from salesflow.plans import reports
 from salesflow.plans.core import (
     high_water_mark_micros,
+    rebuild_dim_stores,
+    rebuild_fact_sales,
     merge_sales,
     merge_stores,
     sales_delta,
@@ -66,35 +68,53 @@ ADOPTION_RUN = 0
 
 @dataclass
 class Warehouse:
-    """Raw, core and inbox tables of one deployment, stored under one folder."""
+    """Raw, core and inbox tables of one deployment, stored under one folder.
+
+    `base` may name existing tables the warehouse starts from without copying
+    them (keys raw_sales, raw_stores, fact_sales, dim_stores, inbox_files,
+    inbox_lines): raw tables read as the base plus the load runs written
+    since, the others as their latest committed version, else the base.
+    """
 
     store: TableStore
+    base: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str) -> "Warehouse":
-        return cls(TableStore(spark, root))
+    def at(cls, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None) -> "Warehouse":
+        return cls(TableStore(spark, root), dict(base or {}))
 
     @property
     def spark(self) -> SparkSession:
         return self.store.spark
 
+    def _raw(self, name: str, schema: T.StructType) -> DataFrame:
+        runs_written = self.store.read_raw(name, schema)
+        if name in self.base:
+            return self.base[name].select(*schema.fieldNames()).unionByName(runs_written)
+        return runs_written
+
+    def _versioned(self, name: str, schema: T.StructType) -> DataFrame:
+        if self.store.exists(name) or name not in self.base:
+            return self.store.read(name, schema)
+        return self.base[name].select(*schema.fieldNames())
+
     def raw_sales(self) -> DataFrame:
-        return self.store.read_raw("raw_sales", RAW_SALES_SCHEMA)
+        return self._raw("raw_sales", RAW_SALES_SCHEMA)
 
     def raw_stores(self) -> DataFrame:
-        return self.store.read_raw("raw_stores", RAW_STORES_SCHEMA)
+        return self._raw("raw_stores", RAW_STORES_SCHEMA)
 
     def fact_sales(self) -> DataFrame:
-        return self.store.read("fact_sales", FACT_SALES_SCHEMA)
+        return self._versioned("fact_sales", FACT_SALES_SCHEMA)
 
     def dim_stores(self) -> DataFrame:
-        return self.store.read("dim_stores", DIM_STORES_SCHEMA)
+        return self._versioned("dim_stores", DIM_STORES_SCHEMA)
 
     def inbox_files(self) -> DataFrame:
-        return self.store.read("inbox_files", INBOX_FILES_SCHEMA)
+        return self._versioned("inbox_files", INBOX_FILES_SCHEMA)
 
     def inbox_lines(self) -> DataFrame:
-        return self.store.read("inbox_lines", INBOX_LINES_SCHEMA)
+        return self._versioned("inbox_lines", INBOX_LINES_SCHEMA)
 
     def adopt(
         self,
@@ -195,6 +215,16 @@ def transform_all(wh: Warehouse, run_micros: int, as_of: dt.date | str | None =
     }
 
 
+def rebuild_core(wh: Warehouse, run_id: int) -> None:
+    """Full refresh: replace both core tables by rebuilds from the whole raw history.
+
+    Both new versions become current together when the run commits.
+    """
+    wh.store.write_version("dim_stores", run_id, rebuild_dim_stores(wh.raw_stores()))
+    wh.store.write_version("fact_sales", run_id, rebuild_fact_sales(wh.raw_sales()))
+    wh.store.commit(run_id)
+
+
 def relation_sizes(spark: SparkSession, relations: dict[str, DataFrame]) -> DataFrame:
     """One row per relation with its row count (one small count job each)."""
     rows = [(name, relations[name].count()) for name in RELATIONS if name in relations]

@@ -121,24 +121,43 @@ def _ddl_columns(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def publish_views(store: TableStore) -> None:
+def _drop(spark: SparkSession, qualified: str) -> None:
+    """Drop a published table or view (an external table's files stay)."""
+    if not spark.catalog.tableExists(qualified):
+        return
+    kind = spark.catalog.getTable(qualified).tableType
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {qualified}")
+
+
+def publish_views(store: TableStore, base: dict[str, DataFrame] | None = None) -> None:
     """(Re)create the four namespaces, the raw and core tables and the views.
 
-    Re-publishing replaces every definition, never duplicates it. Core tables
-    point at their current committed version.
+    Raw tables are tables over the warehouse's load runs; when the warehouse
+    starts from referenced base tables, `raw.<name>` is a view over the base
+    files plus the table of load runs (`raw.<name>_loads`). Core tables point
+    at their current committed version. Re-publishing replaces every
+    definition, never duplicates it.
     """
     spark = store.spark
+    base = base or {}
     for ns in NAMESPACES:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{store.path_of('_catalog', ns + '.db')}'")
     for name, schema in [("raw_sales", RAW_SALES_SCHEMA), ("raw_stores", RAW_STORES_SCHEMA)]:
-        spark.sql(f"DROP TABLE IF EXISTS raw.{name}")
+        loads = f"raw.{name}_loads" if name in base else f"raw.{name}"
+        _drop(spark, f"raw.{name}")
+        _drop(spark, f"raw.{name}_loads")
+        store.ensure_folder(name)
         spark.sql(
-            f"CREATE TABLE raw.{name} ({_ddl_columns(schema)}, load_run BIGINT) USING parquet "
+            f"CREATE TABLE {loads} ({_ddl_columns(schema)}, load_run BIGINT) USING parquet "
             f"PARTITIONED BY (load_run) LOCATION '{store.path_of(name)}'"
         )
-        spark.sql(f"ALTER TABLE raw.{name} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {loads} RECOVER PARTITIONS")
+        if name in base:
+            cols = ", ".join(f"`{c}`" for c in schema.fieldNames())
+            sources = " UNION ALL ".join(f"SELECT {cols} FROM parquet.`{path}`" for path in base[name].inputFiles())
+            spark.sql(f"CREATE VIEW raw.{name} AS {sources} UNION ALL SELECT {cols} FROM {loads}")
     for name in ["dim_stores", "fact_sales"]:
-        spark.sql(f"DROP TABLE IF EXISTS core.{name}")
+        _drop(spark, f"core.{name}")
         path = store.current_path(name)
         if path is not None:
             spark.sql(f"CREATE TABLE core.{name} USING parquet LOCATION '{path}'")

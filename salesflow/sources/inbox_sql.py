@@ -191,3 +191,10 @@ SELECT store_token, transaction_id, receipt_token, transaction_time, amount, use
        nullif(regexp_extract(file_name, '[0-9]{{8}}'), ''), {_DEFAULT_LOAD_TIME}, file_name, record_no
 FROM parsed WHERE entity = 'sales'
 """
+
+INBOX_BACKLOG_SQL = f"""
+WITH {PARSED_INBOX}
+SELECT f.file_name, f.size_bytes, f.modified_at, o.entity, coalesce(o.status, 'ignored') AS status, o.rows_loaded,
+       (epoch_us((SELECT max(modified_at) FROM inbox_files)) - epoch_us(f.modified_at)) / 3600000000.0 AS age_hours
+FROM inbox_files f LEFT JOIN outcomes o USING (file_name)
+"""

@@ -51,6 +51,9 @@ class TableStore:
     def _done(self, *parts: str) -> bool:
         return bool(self._fs().exists(self._path(*parts, "_SUCCESS")))
 
+    def ensure_folder(self, *parts: str) -> None:
+        self._fs().mkdirs(self._path(*parts))
+
     def path_of(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 

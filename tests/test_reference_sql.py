@@ -92,6 +92,8 @@ CASES = [
     (jobs.invalid_sales_extract, audit_sql.INVALID_SALES_EXTRACT_SQL),
     (jobs.token_case_conflicts, audit_sql.TOKEN_CASE_CONFLICTS_SQL),
     (jobs.replayed_rows, audit_sql.REPLAYED_ROWS_SQL),
+    (jobs.inbox_backlog, inbox_sql.INBOX_BACKLOG_SQL),
+    (jobs.duplicate_receipts_same_day, analytics_sql.DUPLICATE_RECEIPTS_SAME_DAY_SQL),
 ]
 
 

@@ -117,3 +117,31 @@ def test_published_views_match_the_plans(spark):
                      ("reporting", "rpt_top_stores"), ("reporting", "rpt_batch_processing")]:
         view = spark.table(f"{ns}.{name}")
         assert sorted(map(tuple, view.collect()), key=repr) == sorted(map(tuple, relations[name].collect()), key=repr), name
+
+
+def test_full_refresh_replaces_the_core_tables(spark):
+    wh = warehouse(spark)
+    runs.transform_all(wh, 10)
+    wh.store.append_run("raw_sales", 99, raw_sales(spark, [sale("S1", "T1", "INVALID_TIME", "$2.00", at(13))]))
+    runs.rebuild_core(wh, 11)
+    fact = {(r.store_token, r.transaction_id): r for r in wh.fact_sales().collect()}
+    assert set(fact) == {("S1", "T1"), ("S1", "T50")} and fact[("S1", "T1")].amount == Decimal("1.00")
+    assert {r.store_token for r in wh.dim_stores().collect()} == {"S1"}
+
+
+def test_invalid_extract_is_partitioned_by_batch_date(spark):
+    from salesflow.plans import audit
+
+    raw = raw_sales(spark, [
+        sale("S1", "T1", "INVALID_TIME", "$1.00", at(2), batch="20240101"),
+        sale("S1", "T2", "20240101T100000", "NOT_A_NUMBER", at(2), batch=None, file="sales.csv"),
+        sale("S1", "T3", "20240101T100000", "$1.00", at(2), batch="20240102"),
+    ])
+    path = fresh_root() + "/extract"
+    audit.write_invalid_sales_extract(audit.invalid_sales_extract(raw), path)
+    import os
+
+    folders = sorted(d for d in os.listdir(path) if d.startswith("_batch_date="))
+    assert folders == ["_batch_date=20240101", "_batch_date=__HIVE_DEFAULT_PARTITION__"]
+    back = {r.transaction_id: r.reason for r in spark.read.parquet(path).collect()}
+    assert back == {"T1": "bad_time", "T2": "bad_amount"}
