@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,9 @@ from salesflow.plans.core import (
 )
 from salesflow.plans.ingest import remaining_inbox
 from salesflow.plans.staging import stage_sales, stage_stores
+from salesflow.operators.merge import DEFAULT_BROADCAST_KEYS
 from salesflow.schemas import (
+    SALES_KEY,
     DIM_STORES_SCHEMA,
     FACT_SALES_SCHEMA,
     RAW_SALES_COLUMNS,
@@ -131,8 +134,9 @@ class Warehouse:
             s.append_run("raw_sales", ADOPTION_RUN, raw_sales.select(*RAW_SALES_COLUMNS))
         if raw_stores is not None:
             s.append_run("raw_stores", ADOPTION_RUN, raw_stores.select(*RAW_STORES_COLUMNS))
+        if fact_sales is not None:
+            write_fact(self, ADOPTION_RUN, fact_sales)
         for name, df, schema in [
-            ("fact_sales", fact_sales, FACT_SALES_SCHEMA),
             ("dim_stores", dim_stores, DIM_STORES_SCHEMA),
             ("inbox_files", inbox_files, INBOX_FILES_SCHEMA),
             ("inbox_lines", inbox_lines, INBOX_LINES_SCHEMA),
@@ -142,6 +146,67 @@ class Warehouse:
         s.commit(ADOPTION_RUN)
 
 
+# The fact table is stored partitioned by the calendar date of its sales.
+FACT_PARTITION = "transaction_date"
+
+
+def _date_folder(day: dt.date | None) -> str:
+    return f"{FACT_PARTITION}={day.isoformat() if day is not None else '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def _with_fact_date(df: DataFrame) -> DataFrame:
+    return df.withColumn(FACT_PARTITION, F.to_date("transaction_time"))
+
+
+def write_fact(wh: "Warehouse", run_id: int, fact: DataFrame) -> None:
+    """Write a whole sales fact as a date-partitioned version (full refresh)."""
+    mark = fact.agg(F.max(F.unix_micros("_loaded_at"))).first()[0]
+    wh.store.write_partitioned_version("fact_sales", run_id, _with_fact_date(fact.select(*FACT_SALES_SCHEMA.fieldNames())),
+                                       FACT_PARTITION, None, mark)
+
+
+def fact_mark_micros(wh: "Warehouse") -> int | None:
+    """The fact's high-water mark: from its manifest when stored, else computed."""
+    m = wh.store.manifest("fact_sales")
+    if m is not None:
+        return m["mark_micros"]
+    return high_water_mark_micros(wh.fact_sales())
+
+
+def merge_fact_by_date(wh: "Warehouse", run_id: int, delta: DataFrame, delta_rows: int) -> None:
+    """Upsert a deduplicated sales delta, rewriting only the dates it touches.
+
+    The touched dates are the delta's own dates plus the current dates of the
+    keys it updates (found by a scan of the key and time columns only). They
+    number at most the calendar days covered, so they are collected; those
+    partitions are read, merged and written, and every other partition is
+    kept by reference. A date left without rows disappears.
+    """
+    manifest = wh.store.manifest("fact_sales")
+    previous_mark = manifest["mark_micros"] if manifest else high_water_mark_micros(wh.fact_sales())
+    delta_mark = delta.agg(F.max(F.unix_micros("_loaded_at"))).first()[0]
+    marks = [m for m in (previous_mark, delta_mark) if m is not None]
+    mark = max(marks) if marks else None
+    if manifest is None:
+        merged = merge_sales(wh.fact_sales(), delta, delta_rows=delta_rows)
+        wh.store.write_partitioned_version("fact_sales", run_id, _with_fact_date(merged), FACT_PARTITION, None, mark)
+        return
+    current = _with_fact_date(wh.fact_sales().select(*SALES_KEY, "transaction_time"))
+    keys = delta.select(*[F.col(k).alias(f"__k_{k}") for k in SALES_KEY])
+    if delta_rows <= DEFAULT_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    on = reduce(lambda a, b: a & b, [current[k].eqNullSafe(keys[f"__k_{k}"]) for k in SALES_KEY])
+    old_dates = current.join(keys, on, "left_semi").select(FACT_PARTITION)
+    new_dates = _with_fact_date(delta).select(FACT_PARTITION)
+    touched = sorted(
+        {r[0] for r in old_dates.union(new_dates).distinct().collect()}, key=lambda d: (d is None, d)
+    )
+    folders = [_date_folder(d) for d in touched]
+    target = wh.store.read_partitions("fact_sales", FACT_SALES_SCHEMA, folders)
+    merged = merge_sales(target, delta, delta_rows=delta_rows)
+    wh.store.write_partitioned_version("fact_sales", run_id, _with_fact_date(merged), FACT_PARTITION, folders, mark)
+
+
 def run_id_of(loaded_at_micros: int) -> int:
     """Runs are identified by their load time, one value per run."""
     return loaded_at_micros
@@ -195,11 +260,10 @@ def transform_all(wh: Warehouse, run_micros: int, as_of: dt.date | str | None =
     raw_sales, raw_stores = wh.raw_sales(), wh.raw_stores()
     dim, fact = wh.dim_stores(), wh.fact_sales()
     store_delta = stores_delta(raw_stores, high_water_mark_micros(dim)).persist(StorageLevel.MEMORY_AND_DISK)
-    sale_delta = sales_delta(raw_sales, high_water_mark_micros(fact)).persist(StorageLevel.MEMORY_AND_DISK)
+    sale_delta = sales_delta(raw_sales, fact_mark_micros(wh)).persist(StorageLevel.MEMORY_AND_DISK)
     new_dim = merge_stores(dim, store_delta, delta_rows=store_delta.count())
-    new_fact = merge_sales(fact, sale_delta, delta_rows=sale_delta.count())
     wh.store.write_version("dim_stores", run_micros, new_dim)
-    wh.store.write_version("fact_sales", run_micros, new_fact)
+    merge_fact_by_date(wh, run_micros, sale_delta, sale_delta.count())
     wh.store.commit(run_micros)
     store_delta.unpersist()
     sale_delta.unpersist()
@@ -221,7 +285,7 @@ def rebuild_core(wh: Warehouse, run_id: int) -> None:
     Both new versions become current together when the run commits.
     """
     wh.store.write_version("dim_stores", run_id, rebuild_dim_stores(wh.raw_stores()))
-    wh.store.write_version("fact_sales", run_id, rebuild_fact_sales(wh.raw_sales()))
+    write_fact(wh, run_id, rebuild_fact_sales(wh.raw_sales()))
     wh.store.commit(run_id)
 
 

@@ -129,6 +129,26 @@ def _drop(spark: SparkSession, qualified: str) -> None:
     spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {qualified}")
 
 
+def _publish_partitioned(spark: SparkSession, store: TableStore, name: str, manifest: dict) -> None:
+    """A partitioned catalog table whose partitions sit where the manifest says."""
+    col = manifest["partition_col"]
+    schema = spark.read.parquet(store.path_of(name, next(iter(manifest["partitions"].values())))).schema \
+        if manifest["partitions"] else None
+    columns = _ddl_columns(schema) + ", " if schema is not None else ""
+    spark.sql(
+        f"CREATE TABLE core.{name} ({columns}`{col}` DATE) USING parquet "
+        f"PARTITIONED BY (`{col}`) LOCATION '{store.path_of(name)}'"
+    )
+    specs = []
+    for folder, rel in manifest["partitions"].items():
+        value = folder.split("=", 1)[1]
+        if value == "__HIVE_DEFAULT_PARTITION__":
+            continue
+        specs.append(f"PARTITION (`{col}` = DATE'{value}') LOCATION '{store.path_of(name, rel)}'")
+    for i in range(0, len(specs), 500):
+        spark.sql(f"ALTER TABLE core.{name} ADD " + " ".join(specs[i:i + 500]))
+
+
 def publish_views(store: TableStore, base: dict[str, DataFrame] | None = None) -> None:
     """(Re)create the four namespaces, the raw and core tables and the views.
 
@@ -158,8 +178,11 @@ def publish_views(store: TableStore, base: dict[str, DataFrame] | None = None) -
             spark.sql(f"CREATE VIEW raw.{name} AS {sources} UNION ALL SELECT {cols} FROM {loads}")
     for name in ["dim_stores", "fact_sales"]:
         _drop(spark, f"core.{name}")
+        manifest = store.manifest(name)
         path = store.current_path(name)
-        if path is not None:
+        if manifest is not None:
+            _publish_partitioned(spark, store, name, manifest)
+        elif path is not None:
             spark.sql(f"CREATE TABLE core.{name} USING parquet LOCATION '{path}'")
     for (ns, name), body in VIEWS.items():
         spark.sql(f"CREATE OR REPLACE VIEW {ns}.{name} AS {body}")

@@ -12,12 +12,20 @@ Append-only raw tables are directories of load runs `load_run=<id>`. Writing
 a run overwrites only that run's directory, so a replayed or retried run
 replaces its own rows instead of adding them twice.
 
+Large tables can be date-partitioned: a version then holds only the
+partitions its run rewrote, plus a small manifest naming, for every
+partition of the table, the version folder that holds it (earlier versions'
+folders are immutable, so they are referenced, not copied) and the table's
+high-water mark. An incremental run therefore rewrites the dates it touches,
+not the table.
+
 Paths go through Hadoop's FileSystem, so the same code serves a local
 folder, HDFS or an object store with a Hadoop connector.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +34,7 @@ from pyspark.sql import types as T
 _VERSION_DIR = re.compile(r"^v=(\d+)\.run=(\d+)$")
 _RUN_DIR = re.compile(r"^load_run=(\d+)$")
 COMMITS = "_commits"
+MANIFEST = "_manifest.json"
 
 
 class TableStore:
@@ -80,13 +89,22 @@ class TableStore:
         return sorted(out)
 
     def current_path(self, name: str) -> str | None:
-        """Folder of the table's current version, None if it has none."""
+        """Folder of the table's current version, None if it has none.
+
+        A version is current once its run committed and its write finished
+        (Spark's `_SUCCESS`, or the manifest of a partitioned version).
+        """
         committed = self.committed_runs()
+        fs = self._fs()
         for _, run, child in reversed(self._versions(name)):
-            if run in committed and self._done(name, child):
+            if run in committed and (self._done(name, child) and (
+                    not self._is_partitioned_folder(name, child) or fs.exists(self._path(name, child, MANIFEST)))):
                 return self.path_of(name, child)
         return None
 
+    def _is_partitioned_folder(self, name: str, child: str) -> bool:
+        return any("=" in c for c in self._children(name, child) if not c.startswith("_"))
+
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
@@ -97,6 +115,8 @@ class TableStore:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
             return self.spark.createDataFrame([], schema)
+        if self.manifest(name) is not None:
+            return self.read_partitions(name, schema or self.spark.read.parquet(path).schema)
         return self.spark.read.parquet(path)
 
     def write_version(self, name: str, run_id: int, df: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -111,6 +131,72 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    # --------------------------------------------------- partitioned versions
+    def manifest(self, name: str) -> dict | None:
+        """The current version's manifest of a partitioned table, None if it has none."""
+        path = self.current_path(name)
+        if path is None:
+            return None
+        fs = self._fs()
+        file = self.spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{MANIFEST}")
+        if not fs.exists(file):
+            return None
+        stream = fs.open(file)
+        try:
+            reader = self.spark._jvm.java.io.BufferedReader(
+                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            text = "\n".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def read_partitions(self, name: str, schema: T.StructType, values: list[str] | None = None) -> DataFrame:
+        """Rows of a partitioned table, all partitions or only `values` (partition folder names)."""
+        m = self.manifest(name)
+        if m is None:
+            return self.spark.createDataFrame([], schema)
+        parts = m["partitions"]
+        wanted = parts if values is None else {v: parts[v] for v in values if v in parts}
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        paths = [self.path_of(name, rel) for rel in wanted.values()]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def write_partitioned_version(
+        self,
+        name: str,
+        run_id: int,
+        rows: DataFrame,
+        partition_col: str,
+        replaced: list[str] | None,
+        mark_micros: int | None,
+    ) -> str:
+        """Write `rows` (with `partition_col`) as the table's next version.
+
+        `replaced` lists the partition folder names the rows replace; every
+        other partition of the current version is kept by reference. None
+        replaces the whole table. A replaced partition with no new rows
+        disappears, so a row that moved leaves no stale copy behind.
+        """
+        previous = (self.manifest(name) or {}).get("partitions", {}) if replaced is not None else {}
+        taken = self._versions(name)
+        number = (taken[-1][0] + 1) if taken else 1
+        folder = f"v={number}.run={run_id}"
+        path = self.path_of(name, folder)
+        _micros_timestamps(self.spark)
+        rows.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+        written = [c for c in self._children(name, folder) if c.startswith(f"{partition_col}=")]
+        keep = {k: v for k, v in previous.items() if k not in set(replaced or [])}
+        keep.update({c: f"{folder}/{c}" for c in written})
+        manifest = {"partition_col": partition_col, "partitions": dict(sorted(keep.items())), "mark_micros": mark_micros}
+        out = self._fs().create(self._path(name, folder, MANIFEST), True)
+        try:
+            out.write(bytearray(json.dumps(manifest), "utf-8"))
+        finally:
+            out.close()
+        return path
+
     # ------------------------------------------------------ run-partitioned raw
     def append_run(self, name: str, run_id: int, df: DataFrame) -> None:
         """Write one load run of a raw table, replacing that run if it was written before."""

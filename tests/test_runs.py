@@ -76,19 +76,17 @@ def test_a_failed_transform_leaves_both_tables_as_they_were(spark, monkeypatch):
     dim_before, fact_before = wh.store.current_path("dim_stores"), wh.store.current_path("fact_sales")
     extra = raw_sales(spark, [sale("S1", "T1", "20240112T100000", "$2.00", at(13))])
     wh.store.append_run("raw_sales", 99, extra)
-    real = wh.store.write_version
+    real = wh.store.write_partitioned_version
 
-    def failing(name, run_id, df, partition_by=None):
-        if name == "fact_sales":
-            raise RuntimeError("simulated executor loss during the fact write")
-        return real(name, run_id, df, partition_by)
+    def failing(*args, **kwargs):
+        raise RuntimeError("simulated executor loss during the fact write")
 
-    monkeypatch.setattr(wh.store, "write_version", failing)
+    monkeypatch.setattr(wh.store, "write_partitioned_version", failing)
     with pytest.raises(RuntimeError):
         runs.transform_all(wh, 11)
     assert wh.store.current_path("dim_stores") == dim_before
     assert wh.store.current_path("fact_sales") == fact_before
-    monkeypatch.setattr(wh.store, "write_version", real)
+    monkeypatch.setattr(wh.store, "write_partitioned_version", real)
     runs.transform_all(wh, 12)
     fact = {(r.store_token, r.transaction_id): r for r in wh.fact_sales().collect()}
     assert fact[("S1", "T1")].amount == Decimal("2.00")
@@ -145,3 +143,27 @@ def test_invalid_extract_is_partitioned_by_batch_date(spark):
     assert folders == ["_batch_date=20240101", "_batch_date=__HIVE_DEFAULT_PARTITION__"]
     back = {r.transaction_id: r.reason for r in spark.read.parquet(path).collect()}
     assert back == {"T1": "bad_time", "T2": "bad_amount"}
+
+
+def test_incremental_run_rewrites_only_touched_dates(spark):
+    wh = warehouse(spark)
+    wh.store.append_run("raw_sales", 5, raw_sales(spark, [
+        sale("S2", "T60", "20240103T100000", "$3.00", at(12)),
+        sale("S2", "T61", "20240104T100000", "$4.00", at(12), row=2),
+    ]))
+    runs.transform_all(wh, 10)
+    first = wh.store.manifest("fact_sales")
+    assert set(first["partitions"]) == {f"transaction_date=2024-01-{d:02d}" for d in (3, 4, 5, 10)}
+    wh.store.append_run("raw_sales", 99, raw_sales(spark, [
+        sale("S1", "T50", "20240111T100000", "$50.00", at(13)),
+        sale("S2", "T62", "20240111T120000", "$6.00", at(13), row=2),
+    ]))
+    runs.transform_all(wh, 11)
+    second = wh.store.manifest("fact_sales")
+    assert set(second["partitions"]) == {f"transaction_date=2024-01-{d:02d}" for d in (3, 4, 10, 11)}
+    for kept in ("transaction_date=2024-01-03", "transaction_date=2024-01-04", "transaction_date=2024-01-10"):
+        assert second["partitions"][kept] == first["partitions"][kept]
+    assert second["partitions"]["transaction_date=2024-01-11"].split("/")[0] != \
+        first["partitions"]["transaction_date=2024-01-10"].split("/")[0]
+    assert second["mark_micros"] > first["mark_micros"]
+    assert wh.fact_sales().count() == 5
