@@ -16,14 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 from salesflow.plans.core import loaded_after
 from salesflow.schemas import FACT_SALES_COLUMNS
 from salesflow.sources.store import TableStore
-from salesflow.streaming.state import STATE_SCHEMA, merge_newest, state_of, valid_lines
+from salesflow.operators.materialize import Materializer
+from salesflow.streaming.state import (
+    STATE_SCHEMA,
+    merge_newest,
+    state_of,
+    touched_partitions,
+    valid_lines,
+    write_state,
+)
 
 STATE_TABLE = "sales_state"
 
 
 def seed_state(store: TableStore, fact: DataFrame, run_id: int = 0) -> None:
     """Start the keyed state from an existing core sales table."""
-    store.write_version(STATE_TABLE, run_id, fact.select(*FACT_SALES_COLUMNS, F.lit(None).cast("long").alias("_source_row")))
+    write_state(store, STATE_TABLE, run_id, fact.select(*FACT_SALES_COLUMNS, F.lit(None).cast("long").alias("_source_row")), None)
     store.commit(run_id)
 
 
@@ -41,17 +49,18 @@ def start_correction_stream(
 ) -> StreamingQuery:
     """Merge every micro-batch of raw sales lines into the stored state.
 
-    Each micro-batch writes a new state version and commits it under a run
-    id derived from the batch id; replaying a batch re-merges lines already
-    merged, which changes nothing.
+    Each micro-batch rewrites only the state partitions (transaction dates) it
+    touches and commits them under a run id derived from the batch id;
+    replaying a batch re-merges lines already merged, which changes nothing.
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = valid_lines(loaded_after(batch, start_mark_micros))
-        state = store.read(STATE_TABLE, STATE_SCHEMA)
-        run = 1_000_000 + batch_id
-        store.write_version(STATE_TABLE, run, state_of(merge_newest(state, lines)))
-        store.commit(run)
+        with Materializer() as keep:
+            lines = keep(valid_lines(loaded_after(batch, start_mark_micros)))
+            target, folders = touched_partitions(store, STATE_TABLE, lines, lines.count())
+            run = 1_000_000 + batch_id
+            write_state(store, STATE_TABLE, run, state_of(merge_newest(target, lines)), folders)
+            store.commit(run)
 
     writer = raw_lines.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -1,6 +1,7 @@
 """Daily sales totals kept current as raw sales lines stream in.
 
-Each micro-batch merges its valid lines into the keyed state and turns the
+Each micro-batch merges its valid lines into the keyed state (rewriting
+only the transaction dates it touches) and turns the
 keys whose winning row changed into signed contributions: minus the old
 (date, amount), plus the new one. Those are added to the stored daily
 totals, and a date whose last transaction moved away disappears. The state
@@ -10,14 +11,21 @@ never disagree, and a replayed micro-batch finds nothing changed.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.sources.store import TableStore
-from salesflow.streaming.state import STATE_SCHEMA, changes_of, merge_newest, state_of, valid_lines
+from salesflow.operators.materialize import Materializer
+from salesflow.streaming.state import (
+    changes_of,
+    merge_newest,
+    state_of,
+    touched_partitions,
+    valid_lines,
+    write_state,
+)
 
 STATE_TABLE = "daily_sales_state"
 TOTALS_TABLE = "daily_sales_totals"
@@ -46,14 +54,15 @@ def restate_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
 def start_daily_sales_stream(raw_lines: DataFrame, store: TableStore, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        state = store.read(STATE_TABLE, STATE_SCHEMA)
-        totals = store.read(TOTALS_TABLE, TOTALS_SCHEMA)
-        merged = merge_newest(state, valid_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
-        run = 2_000_000 + batch_id
-        store.write_version(STATE_TABLE, run, state_of(merged))
-        store.write_version(TOTALS_TABLE, run, restate_totals(totals, changes_of(merged)))
-        store.commit(run)
-        merged.unpersist()
+        with Materializer() as keep:
+            lines = keep(valid_lines(batch))
+            target, folders = touched_partitions(store, STATE_TABLE, lines, lines.count())
+            totals = store.read(TOTALS_TABLE, TOTALS_SCHEMA)
+            merged = keep(merge_newest(target, lines))
+            run = 2_000_000 + batch_id
+            write_state(store, STATE_TABLE, run, state_of(merged), folders)
+            store.write_version(TOTALS_TABLE, run, restate_totals(totals, changes_of(merged)))
+            store.commit(run)
 
     writer = raw_lines.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
