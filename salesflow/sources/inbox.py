@@ -30,6 +30,11 @@ from salesflow.schemas import SALES_FIELDS, STORES_FIELDS
 # Lines per chunk of the distributed quote-parity prefix.
 CHUNK_LINES = 1 << 16
 
+# A quoted field may span line breaks, but a record spanning more lines than
+# this is taken as a stray quote: its file fails instead of gathering the
+# rest of the file into one record.
+MAX_RECORD_LINES = 1000
+
 # One CSV field after a separating comma: a quoted field (doubled quotes
 # inside) that ends at a comma or the end, or any run of non-commas.
 _FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
@@ -98,7 +103,8 @@ def assemble_records(lines: DataFrame, keep: Callable[[DataFrame], DataFrame] =
     Returns (records, balance): records are (file_name, record_index, record)
     with record_index counting every record of the file from 1 (a header
     included, empty lines outside quotes skipped); balance is
-    (file_name, quotes_balanced), false when a quote is left open at the end.
+    (file_name, quotes_balanced), false when a quote is left open at the end
+    or a record spans more than MAX_RECORD_LINES lines (such files fail).
 
     One ordered pass over each (file, chunk) computes, for both possible
     states at the chunk's start (inside quotes or not), whether each line
@@ -144,13 +150,20 @@ def assemble_records(lines: DataFrame, keep: Callable[[DataFrame], DataFrame] =
     single = indexed.where(~F.col("__open_before") & ~F.col("__open_after")).select(
         "file_name", "record_index", F.col("line").alias("record")
     )
-    spanning = indexed.where(F.col("__open_before") | F.col("__open_after")).groupBy("file_name", "record_index").agg(
+    multi = indexed.where(F.col("__open_before") | F.col("__open_after"))
+    # Count first (combined map-side), so an oversized record is never gathered.
+    sizes = multi.groupBy("file_name", "record_index").agg(F.count(F.lit(1)).alias("__lines"))
+    oversized = sizes.where(F.col("__lines") > MAX_RECORD_LINES).select("file_name").distinct()
+    spanning = multi.join(oversized, "file_name", "left_anti").groupBy("file_name", "record_index").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__parts")
     )
     spanning = spanning.select(
         "file_name", "record_index", F.array_join(F.transform("__parts", lambda p: p["line"]), "\n").alias("record")
     )
-    balance = chunks.groupBy("file_name").agg(((F.sum("__qpar") % 2) == 0).alias("quotes_balanced"))
+    balanced = chunks.groupBy("file_name").agg(((F.sum("__qpar") % 2) == 0).alias("__even"))
+    balance = balanced.join(oversized.withColumn("__oversized", F.lit(True)), "file_name", "left").select(
+        "file_name", (F.col("__even") & F.col("__oversized").isNull()).alias("quotes_balanced")
+    )
     return single.unionByName(spanning), balance
 
 

@@ -88,8 +88,11 @@ PARSED_INBOX = f"""files AS (
   FROM parity WHERE line <> '' OR open_before
 ), records AS (
   SELECT file_name, rec, string_agg(line, chr(10) ORDER BY line_no) AS record FROM numbered GROUP BY 1, 2
+), oversized AS (
+  SELECT DISTINCT file_name FROM (SELECT file_name, rec, count(*) AS n FROM numbered GROUP BY 1, 2) WHERE n > 1000
 ), balance AS (
-  SELECT file_name, sum(nq) % 2 = 0 AS balanced FROM quoted GROUP BY 1
+  SELECT file_name, sum(nq) % 2 = 0 AND file_name NOT IN (SELECT file_name FROM oversized) AS balanced
+  FROM quoted GROUP BY 1
 ), fielded AS (
   SELECT r.file_name, r.rec, {_UNQUOTE} AS fields, r.rec - CASE WHEN t.has_header THEN 1 ELSE 0 END AS record_no
   FROM records r JOIN routed t USING (file_name)

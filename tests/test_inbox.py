@@ -116,3 +116,19 @@ def test_records_spanning_chunks(spark, monkeypatch):
     got = {r.record_no: r.store_name for r in records.collect()}
     assert got == {1: "one\ntwo\nthree", 2: "plain", 3: "x\ny"}
     assert outcomes.first().rows_loaded == 3
+
+
+def test_a_stray_quote_fails_its_file_without_gathering_it(spark, monkeypatch):
+    monkeypatch.setattr(inbox, "MAX_RECORD_LINES", 3)
+    texts = {
+        "stores_20240101.csv": ['0000AAAA,S1,"Elm', "Mart\"", "0000AAAA,S2,Oak"],
+        "stores_20240102.csv": ['0000AAAA,S3,"Pine'] + [f"0000AAAA,S{i},Name {i}" for i in range(4, 9)] + ['x"'],
+    }
+    files = spark.createDataFrame([(n, 1, dt.datetime(2024, 1, 3)) for n in texts],
+                                  "file_name string, size_bytes bigint, modified_at timestamp")
+    lines = spark.createDataFrame([(n, i + 1, t) for n, ts in texts.items() for i, t in enumerate(ts)],
+                                  "file_name string, line_no bigint, line string")
+    records, outcomes = inbox.parse_inbox(files, lines)
+    status = {r.file_name: r.status for r in outcomes.collect()}
+    assert status == {"stores_20240101.csv": "loaded", "stores_20240102.csv": "failed"}
+    assert {r.store_name for r in records.collect()} == {"Elm\nMart", "Oak"}
