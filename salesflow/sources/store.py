@@ -185,7 +185,11 @@ class TableStore:
         folder = f"v={number}.run={run_id}"
         path = self.path_of(name, folder)
         _micros_timestamps(self.spark)
-        rows.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+        # Range-partition on the partition column (then the rest of the row) so
+        # each task writes files for one or two partitions, and a large
+        # partition is still split over several tasks.
+        spread = rows.repartitionByRange(partition_col, *[c for c in rows.columns if c != partition_col][:2])
+        spread.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
         written = [c for c in self._children(name, folder) if c.startswith(f"{partition_col}=")]
         keep = {k: v for k, v in previous.items() if k not in set(replaced or [])}
         keep.update({c: f"{folder}/{c}" for c in written})
