@@ -52,7 +52,7 @@ def rebuild_dim_stores(raw_stores: DataFrame) -> DataFrame:
 def high_water_mark_micros(table: DataFrame) -> int | None:
     """Greatest `_loaded_at` of a table in epoch microseconds, None when empty.
 
-    Only this one number reaches the driver; it is kept as an integer so no
+    Only this one number reaches the Spark driver; it is kept as an integer so no
     time-zone conversion happens on the way.
     """
     return table.agg(F.max(F.unix_micros("_loaded_at")).alias("m")).first()["m"]
