@@ -23,7 +23,8 @@ from salesflow.sources.inbox import inbox_listing, parse_inbox
 Keep = Callable[[DataFrame], DataFrame]
 
 
-def _with_lineage(parsed: DataFrame, loaded_at_micros: int) -> DataFrame:
+def with_lineage(parsed: DataFrame, loaded_at_micros: int) -> DataFrame:
+    """Stamp parsed records with batch date (from the file name), load time, file and position."""
     return parsed.withColumns({
         "_batch_date": extract_batch_date(F.col("file_name")),
         "_loaded_at": mark_literal(loaded_at_micros),
@@ -37,7 +38,7 @@ def load_records(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(raw sales rows, raw stores rows, per-file outcomes) of loading the inbox once."""
     parsed, outcomes = parse_inbox(files, lines, keep)
-    stamped = _with_lineage(parsed, loaded_at_micros)
+    stamped = with_lineage(parsed, loaded_at_micros)
     sales = stamped.where(F.col("entity") == "sales").select(*RAW_SALES_COLUMNS)
     stores = stamped.where(F.col("entity") == "stores").select(*RAW_STORES_COLUMNS)
     return sales, stores, outcomes
@@ -52,7 +53,7 @@ def load_outcomes(files: DataFrame, lines: DataFrame, keep: Keep = keep_as_is) -
 def add_lineage(files: DataFrame, lines: DataFrame, loaded_at_micros: int, keep: Keep = keep_as_is) -> DataFrame:
     """Lineage of every record a load appends: file, position, entity, batch date, load time."""
     parsed, _ = parse_inbox(files, lines, keep)
-    return _with_lineage(parsed, loaded_at_micros).select(
+    return with_lineage(parsed, loaded_at_micros).select(
         "_source_file", "_source_row", "entity", "_batch_date", "_loaded_at"
     )
 

@@ -51,7 +51,7 @@ from salesflow.schemas import (
 from salesflow.sources.inbox import parse_inbox
 from salesflow.sources.store import TableStore
 from salesflow.operators.materialize import Materializer
-from salesflow.plans.ingest import _with_lineage
+from salesflow.plans.ingest import with_lineage
 
 INBOX_FILES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -212,23 +212,31 @@ def run_id_of(loaded_at_micros: int) -> int:
     return loaded_at_micros
 
 
-def run_load(wh: Warehouse, loaded_at_micros: int, only_files: list[str] | None = None, archive: bool = True) -> DataFrame:
+def run_load(
+    wh: Warehouse,
+    loaded_at_micros: int,
+    only_files: list[str] | None = None,
+    archive: bool = True,
+    inbox: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """Load the inbox: append raw rows, then archive the loaded files.
 
     Returns the per-file outcomes (file_name, entity, status, rows_loaded),
     a small relation with one row per candidate file. `only_files` and
     `archive=False` restrict the run to some files or stop it before
     archiving, as an operator does when replaying part of a load by hand.
+    `inbox` gives (files, lines) read from elsewhere, such as a folder of
+    CSV files; the caller then archives those files itself.
     """
     run = run_id_of(loaded_at_micros)
-    files, lines = wh.inbox_files(), wh.inbox_lines()
+    files, lines = inbox if inbox is not None else (wh.inbox_files(), wh.inbox_lines())
     if only_files is not None:
         files = files.where(F.col("file_name").isin(only_files))
         lines = lines.where(F.col("file_name").isin(only_files))
     with Materializer() as keep:
         parsed, outcomes = parse_inbox(files, lines, keep)
         parsed, outcomes = keep(parsed), keep(outcomes)
-        stamped = _with_lineage(parsed, loaded_at_micros)
+        stamped = with_lineage(parsed, loaded_at_micros)
         wh.store.append_run("raw_sales", run, stamped.where(F.col("entity") == "sales").select(*RAW_SALES_COLUMNS))
         wh.store.append_run("raw_stores", run, stamped.where(F.col("entity") == "stores").select(*RAW_STORES_COLUMNS))
         # One row per candidate file: small enough to hold as a local relation.
@@ -236,7 +244,7 @@ def run_load(wh: Warehouse, loaded_at_micros: int, only_files: list[str] | None
             outcomes.select("file_name", "entity", "status", "rows_loaded").collect(),
             "file_name string, entity string, status string, rows_loaded bigint",
         )
-        if archive:
+        if archive and inbox is None:
             all_files, all_lines = wh.inbox_files(), wh.inbox_lines()
             left = remaining_inbox(all_files, result)
             wh.store.write_version("inbox_files", run, left)
@@ -295,9 +303,14 @@ def relation_sizes(spark: SparkSession, relations: dict[str, DataFrame]) -> Data
     return spark.createDataFrame(rows, "relation string, row_count bigint")
 
 
-def daily_run(wh: Warehouse, loaded_at_micros: int, as_of: dt.date | str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+def daily_run(
+    wh: Warehouse,
+    loaded_at_micros: int,
+    as_of: dt.date | str | None = None,
+    inbox: tuple[DataFrame, DataFrame] | None = None,
+) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Load the inbox; if any file loaded, transform. Returns (outcomes, relations)."""
-    outcomes = run_load(wh, loaded_at_micros)
+    outcomes = run_load(wh, loaded_at_micros, inbox=inbox)
     loaded = outcomes.where(F.col("status") == "loaded").count()
     relations: dict[str, DataFrame] = {"raw_sales": wh.raw_sales(), "raw_stores": wh.raw_stores()}
     if loaded > 0:

@@ -10,14 +10,6 @@ LINEAGE = ["_batch_date", "_loaded_at", "_source_file"]
 SALES_FIELDS = ["store_token", "transaction_id", "receipt_token", "transaction_time", "amount", "user_role"]
 STORES_FIELDS = ["store_group", "store_token", "store_name"]
 
-# Positional layouts of files that arrive without a header row. The
-# seven-field sales layout carries source_id in the sixth place; it is dropped.
-HEADERLESS_LAYOUTS = {
-    ("sales", 6): SALES_FIELDS,
-    ("sales", 7): ["store_token", "transaction_id", "receipt_token", "transaction_time", "amount", "source_id", "user_role"],
-    ("stores", 3): STORES_FIELDS,
-}
-
 RAW_SALES_COLUMNS = SALES_FIELDS + LINEAGE + ["_source_row"]
 RAW_STORES_COLUMNS = STORES_FIELDS + LINEAGE + ["_source_row"]
 

@@ -29,5 +29,6 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
+    """Turn on adaptive execution with skew-join splitting and INT64 timestamps."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)

@@ -58,3 +58,32 @@ def read_inbox_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_inbox_directory(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The inbox relations (files, lines) of a folder of CSV files."""
     return list_inbox_directory(spark, folder), read_inbox_lines(spark, folder)
+
+
+def archive_files(spark: SparkSession, folder: str, processed: str, names: list[str]) -> list[str]:
+    """Move the named files from the inbox folder into `processed`; returns those moved.
+
+    Called only after a load's rows are written, so a crash before this step
+    leaves the files in place to be loaded again (the core upsert absorbs the
+    repeat). Files are moved, never deleted; an existing file of the same
+    name in `processed` is kept and the inbox file gets a numbered name.
+    """
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    src_root = jvm.org.apache.hadoop.fs.Path(folder)
+    dst_root = jvm.org.apache.hadoop.fs.Path(processed)
+    fs = src_root.getFileSystem(conf)
+    fs.mkdirs(dst_root)
+    moved = []
+    for name in names:
+        src = jvm.org.apache.hadoop.fs.Path(src_root, name)
+        if not fs.exists(src):
+            continue
+        dst = jvm.org.apache.hadoop.fs.Path(dst_root, name)
+        n = 1
+        while fs.exists(dst):
+            dst = jvm.org.apache.hadoop.fs.Path(dst_root, f"{name}.{n}")
+            n += 1
+        if fs.rename(src, dst):
+            moved.append(name)
+    return moved

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from salesflow.plans.ingest import _with_lineage
+from salesflow.plans.ingest import with_lineage
 from salesflow.schemas import RAW_SALES_COLUMNS, RAW_STORES_COLUMNS
 from salesflow.sources.inbox import parse_inbox
 from salesflow.operators.materialize import Materializer
@@ -53,7 +53,7 @@ def load_micro_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None
             return
         parsed, outcomes = parse_inbox(files, lines, keep)
         parsed, outcomes = keep(parsed), keep(outcomes)
-        stamped = _with_lineage(parsed, loaded_at)
+        stamped = with_lineage(parsed, loaded_at)
         run = STREAM_RUN_BASE + batch_id
         store.append_run("raw_sales", run, stamped.where(F.col("entity") == "sales").select(*RAW_SALES_COLUMNS))
         store.append_run("raw_stores", run, stamped.where(F.col("entity") == "stores").select(*RAW_STORES_COLUMNS))
