@@ -184,9 +184,13 @@ def store_sessions(fact: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     Spark's session windows merge sessions inside each input partition before
     the shuffle, so a store with a third of all rows arrives pre-merged.
+    Session windows that merely touch are merged, so the window gap is one
+    microsecond (the timestamps' precision) short of `gap_minutes`: sales
+    exactly `gap_minutes` apart then fall in separate sessions.
     """
     rows = fact.where(F.col("store_token").isNotNull())
-    sessions = rows.groupBy("store_token", F.session_window("transaction_time", f"{gap_minutes} minutes")).agg(
+    gap = f"{gap_minutes * 60 * 1_000_000 - 1} microseconds"
+    sessions = rows.groupBy("store_token", F.session_window("transaction_time", gap)).agg(
         F.min("transaction_time").alias("session_start"),
         F.max("transaction_time").alias("session_end"),
         F.count(F.lit(1)).alias("transactions"),

@@ -67,3 +67,17 @@ def test_average_rounds_half_away_from_zero(spark):
            for i, a in enumerate(amounts)]
     out = {r.transaction_date.day: r.avg_sales for r in reports.daily_sales(fact(spark, rows + neg)).collect()}
     assert out[5] == Decimal("0.002500") and out[6] == Decimal("-0.002500")
+
+
+def test_sessions_split_at_exactly_the_gap(spark):
+    from salesflow.plans import analytics
+
+    base = dt.datetime(2024, 1, 5, 23, 40)
+    # Gaps: just under 30 min, just under, exactly 30 min (new session), just under.
+    offsets = [0, 1799.999999, 3599.999998, 5399.999998, 7199.999997]
+    rows = [("S1", f"T{i}", "R", base + dt.timedelta(seconds=o), Decimal("1.00"), "cashier", "x", at(6), "f")
+            for i, o in enumerate(offsets)]
+    rows.append((None, "TN", "R", base, Decimal("1.00"), "cashier", "x", at(6), "f"))
+    out = sorted((r.session_start, r.transactions) for r in analytics.store_sessions(fact(spark, rows)).collect())
+    assert [n for _, n in out] == [3, 2]
+    assert out[1][0] == base + dt.timedelta(seconds=5399.999998)
