@@ -207,20 +207,23 @@ def join_store_name(fact: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def orphan_sales(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Sales per store token that has no exactly equal token in the dimension."""
-    orphans = fact.join(dim.select("store_token"), "store_token", "left_anti")
-    dated = with_transaction_date(orphans)
-    return dated.groupBy("store_token").agg(
+    """Sales per store token that has no exactly equal token in the dimension.
+
+    The fact is reduced to one row per token before the anti join, so the
+    join sees stores, not sales lines.
+    """
+    per_store = with_transaction_date(fact).groupBy("store_token").agg(
         F.count(F.lit(1)).alias("transactions"),
         _sum_amount(),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
     )
+    return per_store.join(dim.select("store_token"), "store_token", "left_anti")
 
 
 def stores_without_sales(dim: DataFrame, fact: DataFrame) -> DataFrame:
     """Dimension stores with no sale under exactly their token."""
-    sold = fact.select("store_token").where(F.col("store_token").isNotNull())
+    sold = fact.select("store_token").where(F.col("store_token").isNotNull()).distinct()
     return dim.join(sold, "store_token", "left_anti").select("store_token", "store_name", "store_group", "_loaded_at")
 
 

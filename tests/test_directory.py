@@ -28,3 +28,19 @@ def test_folder_round_trip(spark):
     a = ingest.load_outcomes(files, lines).collect()
     b = ingest.load_outcomes(want_files.where(F.col("file_name").isin(*non_empty)), want_lines).collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_line_numbers_survive_many_splits(spark):
+    folder = tempfile.mkdtemp(prefix="salesflow-split-")
+    lines = [f"S{i % 7},T{i},R{i},20240101T10{i % 60:02d}00,${i}.00,cashier" for i in range(1, 400)]
+    with open(os.path.join(folder, "sales_20240102.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("".join(line + "\r\n" for line in lines))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        _, read = read_inbox_directory(spark, folder)
+        assert read.rdd.getNumPartitions() > 5
+        got = sorted((r.line_no, r.line) for r in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i + 1, line + "\r") for i, line in enumerate(lines)]
