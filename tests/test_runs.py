@@ -167,3 +167,28 @@ def test_incremental_run_rewrites_only_touched_dates(spark):
         first["partitions"]["transaction_date=2024-01-10"].split("/")[0]
     assert second["mark_micros"] > first["mark_micros"]
     assert wh.fact_sales().count() == 5
+
+
+def test_a_resent_file_doubles_raw_but_not_core(spark):
+    wh = runs.Warehouse.at(spark, fresh_root())
+    files, lines = inbox_frames(spark)
+    one = (files.where(F.col("file_name") == "sales_20240115_c.csv"),
+           lines.where(F.col("file_name") == "sales_20240115_c.csv"))
+    runs.daily_run(wh, 1_705_400_000_000_000, inbox=one)
+    core_rows = wh.fact_sales().count()
+    runs.daily_run(wh, 1_705_500_000_000_000, inbox=one)
+    assert wh.raw_sales().count() == 4 and wh.fact_sales().count() == core_rows == 2
+
+
+def test_a_null_key_sent_twice_is_one_row_and_fails_the_check(spark):
+    from salesflow.plans import quality
+
+    wh = runs.Warehouse.at(spark, fresh_root())
+    wh.store.append_run("raw_sales", 1, raw_sales(spark, [sale(None, "T1", "20240101T100000", "$1.00", at(2))]))
+    runs.transform_all(wh, 10)
+    wh.store.append_run("raw_sales", 2, raw_sales(spark, [sale(None, "T1", "20240101T100000", "$2.00", at(3))]))
+    runs.transform_all(wh, 11)
+    rows = wh.fact_sales().collect()
+    assert len(rows) == 1 and rows[0].amount == Decimal("2.00")
+    suite = {(r.check_name, r.columns): r.failures for r in quality.quality_suite(wh.dim_stores(), wh.fact_sales()).collect()}
+    assert suite[("not_null", "store_token")] == 1
