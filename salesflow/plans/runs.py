@@ -41,6 +41,8 @@ from salesflow.plans.staging import stage_sales, stage_stores
 from salesflow.operators.merge import DEFAULT_BROADCAST_KEYS
 from salesflow.schemas import (
     SALES_KEY,
+    SALES_REPORT_DATES,
+    TOP_STORES_DATES,
     DIM_STORES_SCHEMA,
     FACT_SALES_SCHEMA,
     RAW_SALES_COLUMNS,
@@ -207,6 +209,23 @@ def merge_fact_by_date(wh: "Warehouse", run_id: int, delta: DataFrame, delta_row
     wh.store.write_partitioned_version("fact_sales", run_id, _with_fact_date(merged), FACT_PARTITION, folders, mark)
 
 
+def recent_fact(wh: "Warehouse", dates: int) -> DataFrame:
+    """The fact rows of its `dates` latest dates with sales.
+
+    With a manifest the latest dates are read off its partition names, so
+    only those partitions are scanned; otherwise the whole fact is returned
+    (the reports then find the dates themselves).
+    """
+    manifest = wh.store.manifest("fact_sales")
+    if manifest is None:
+        return wh.fact_sales()
+    prefix = f"{FACT_PARTITION}="
+    dated = sorted(
+        (k for k in manifest["partitions"] if k.startswith(prefix) and k[len(prefix):][:1].isdigit()), reverse=True
+    )
+    return wh.store.read_partitions("fact_sales", FACT_SALES_SCHEMA, dated[:dates])
+
+
 def run_id_of(loaded_at_micros: int) -> int:
     """Runs are identified by their load time, one value per run."""
     return loaded_at_micros
@@ -282,8 +301,8 @@ def transform_all(wh: Warehouse, run_micros: int, as_of: dt.date | str | None =
         "dim_stores": dim,
         "fact_sales": fact,
         "rpt_batch_processing": reports.report_batch_processing(raw_sales, as_of),
-        "rpt_sales_by_date": reports.report_sales_by_date(fact, as_of),
-        "rpt_top_stores": reports.report_top_stores(fact, dim, as_of),
+        "rpt_sales_by_date": reports.report_sales_by_date(recent_fact(wh, SALES_REPORT_DATES), as_of),
+        "rpt_top_stores": reports.report_top_stores(recent_fact(wh, TOP_STORES_DATES), dim, as_of),
     }
 
 
