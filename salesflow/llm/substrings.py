@@ -95,7 +95,7 @@ def find_factors(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANCH
         for batch in batches:
             for first, group in _grouped(t.split() for t in texts(batch)):
                 text, start, count, anchor, whole, _, _ = blocks(group, window, anchor_words)
-                rows = batch.take(pa.array(first + text))
+                rows = batch.select(["doc_id", "version"]).take(pa.array(first + text))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("version"), pa.array(start, pa.int32()), pa.array(count, pa.int32()), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))],
                     ["doc_id", "version", "start", "count", "anchor", "block"],
@@ -124,7 +124,7 @@ def find_factors(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANCH
                 chosen = np.isin(text << 32 | start, wanted)
                 n = count[chosen]
                 step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                rows = batch.take(pa.array(first + np.repeat(text[chosen], n)))
+                rows = batch.select(["doc_id", "version"]).take(pa.array(first + np.repeat(text[chosen], n)))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("version"), pa.array(np.repeat(start[chosen], n) + step, pa.int32()), pa.array(runs[np.repeat(at[chosen], n) + step].view(np.int64))],
                     ["doc_id", "version", "start", "window"],
