@@ -78,7 +78,7 @@ class Templates:
         if len(self.codes) > _CACHE:
             self.codes.clear()
         codes = self.codes
-        for word in set(words) - codes.keys():
+        for word in [w for w in set(words) if w not in codes]:
             codes[word] = word_code(word)
         own = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
         flags = own.astype(np.int64) & 7
