@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import language, packing, quality, samples, simhash, substrings, templates, toxicity
+from salesflow.llm import language, likelihood, packing, quality, samples, simhash, substrings, templates, toxicity, warc
+from salesflow.operators.materialize import CheckpointTables
+from salesflow.session import work_folder
 from salesflow.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -75,3 +77,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     trees = quality.fit_quality(samples.labelled_sample(docs, read_table(spark, folder, "labels"), "quality", rows=6000))
     return quality.judge_quality(docs.select("doc_id", "text"), trees).drop("text")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document."""
+    return likelihood.score_likelihood(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record describes it, after all were written to archives and read back."""
+    archives = work_folder(spark, "warc")
+    files = CheckpointTables(spark, "warc-index")(warc.write_archives(read_table(spark, folder, "pages"), archives))
+    records = warc.read_archives(files, archives).where("last")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
