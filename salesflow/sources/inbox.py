@@ -6,10 +6,10 @@ computed from them with DataFrame operations:
 
 * the listing, routing, batch date and header test per file;
 * CSV records: a record is one line unless a quoted field spans a line
-  break. Whether a line starts inside quotes is the parity of the quotes
-  before it, a running sum. That sum is taken per (file, chunk of lines) and
-  the chunks' totals are prefixed separately, so no single task ever holds a
-  whole file, however large;
+  break. Each line either leaves the state "inside quotes" as it was, turns
+  it over, or sets it. These effects are chained per (file, chunk of lines)
+  and then over the chunks, so no single task ever holds a whole file,
+  however large;
 * fields: split JVM-side with one regular expression, quotes removed and
   doubled quotes undone; only an empty field is NULL;
 * binding: by the header's names (case and surrounding space ignored) or by
@@ -27,17 +27,19 @@ from salesflow.operators.materialize import keep_as_is
 from salesflow.functions import extract_batch_date, is_csv_candidate, is_header_line, route_file_type
 from salesflow.schemas import SALES_FIELDS, STORES_FIELDS
 
-# Lines per chunk of the distributed quote-parity prefix.
+# Lines per chunk of the distributed quote state.
 CHUNK_LINES = 1 << 16
 
-# A quoted field may span line breaks, but a record spanning more lines than
-# this is taken as a stray quote: its file fails instead of gathering the
-# rest of the file into one record.
-MAX_RECORD_LINES = 1000
+# A quoted field with doubled quotes inside, up to its closing quote. The
+# possessive quantifiers keep Java's matcher from recursing on long fields.
+_QUOTED = r'"(?:[^"]++|"")*+'
 
-# One CSV field after a separating comma: a quoted field (doubled quotes
-# inside) that ends at a comma or the end, or any run of non-commas.
-_FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# One CSV field after a separating comma: quoted, or any run of non-commas. A
+# quote opens a field only at its start; elsewhere it is text.
+_FIELD = rf',({_QUOTED}"[^,]*+|[^,]*+)'
+
+# A line, begun outside quotes, whose last field is still open at its end.
+_LEFT_OPEN = rf'\A(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+|),)*+{_QUOTED}\z'
 
 ALL_FIELDS = ["store_group", "store_token", "store_name", "transaction_id", "receipt_token",
               "transaction_time", "amount", "user_role"]
@@ -90,11 +92,35 @@ def detect_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _clean_lines(lines: DataFrame) -> DataFrame:
+    """Lines without a trailing carriage return, with the quote state each ends
+    in when begun outside quotes (__e0) and inside (__e1)."""
     text = F.regexp_replace("line", r"\r\z", "")
     return lines.select(
         "file_name", "line_no", text.alias("line"),
         F.floor(F.col("line_no") / F.lit(CHUNK_LINES)).alias("__chunk"),
-    ).withColumn("__q", F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit(""))))
+    ).withColumns({
+        "__e0": F.col("line").rlike(_LEFT_OPEN),
+        "__e1": F.concat(F.lit('"'), F.col("line")).rlike(_LEFT_OPEN),
+    })
+
+
+def _states(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Quote state before each row when its group begins outside quotes (__p0) and inside (__p1).
+
+    The last earlier row that sets the state decides, turned over by every
+    row since then that turns it; without one, the group's beginning does.
+    """
+    upto = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    turns = (F.col("__e0") & ~F.col("__e1")).cast("int")
+    df = df.withColumns({"__turns": F.sum(turns).over(upto), "__before": F.coalesce(F.sum(turns).over(before), F.lit(0))})
+    sets = F.when(F.col("__e0") == F.col("__e1"), F.struct(F.col("__e0").alias("state"), F.col("__turns").alias("turns")))
+    df = df.withColumn("__set", F.last(sets, ignorenulls=True).over(before))
+    turned = (F.col("__before") - F.coalesce(F.col("__set.turns"), F.lit(0))) % 2 == 1
+    return df.withColumns({
+        "__p0": F.coalesce(F.col("__set.state"), F.lit(False)) != turned,
+        "__p1": F.coalesce(F.col("__set.state"), F.lit(True)) != turned,
+    }).drop("__turns", "__before", "__set")
 
 
 def assemble_records(lines: DataFrame, keep: Callable[[DataFrame], DataFrame] = keep_as_is) -> tuple[DataFrame, DataFrame]:
@@ -104,7 +130,7 @@ def assemble_records(lines: DataFrame, keep: Callable[[DataFrame], DataFrame] =
     with record_index counting every record of the file from 1 (a header
     included, empty lines outside quotes skipped); balance is
     (file_name, quotes_balanced), false when a quote is left open at the end
-    or a record spans more than MAX_RECORD_LINES lines (such files fail).
+    (such files fail).
 
     One ordered pass over each (file, chunk) computes, for both possible
     states at the chunk's start (inside quotes or not), whether each line
@@ -113,57 +139,49 @@ def assemble_records(lines: DataFrame, keep: Callable[[DataFrame], DataFrame] =
     from the chunks before it, and each line takes the matching figures.
     `keep` may persist the line-level pass, which is read twice.
     """
-    clean = _clean_lines(lines)
     in_chunk = Window.partitionBy("file_name", "__chunk").orderBy("line_no")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nonempty = F.col("line") != ""
-    local = clean.withColumn("__p0", (F.coalesce(F.sum("__q").over(before), F.lit(0)) % 2) == 1)
-    local = local.withColumns({
+    local = _states(_clean_lines(lines), ["file_name", "__chunk"], "line_no").withColumns({
         "__s0": (~F.col("__p0") & nonempty).cast("int"),
-        "__s1": (F.col("__p0") & nonempty).cast("int"),
+        "__s1": (~F.col("__p1") & nonempty).cast("int"),
     }).withColumns({
         "__c0": F.sum("__s0").over(upto),
         "__c1": F.sum("__s1").over(upto),
     })
     local = keep(local)
 
+    def after(before: str) -> Column:
+        return F.when(F.col(before), F.col("__e1")).otherwise(F.col("__e0"))
+
     chunks = local.groupBy("file_name", "__chunk").agg(
-        (F.sum("__q") % 2).alias("__qpar"), F.sum("__s0").alias("__n0"), F.sum("__s1").alias("__n1")
+        F.max_by(after("__p0"), "line_no").alias("__e0"), F.max_by(after("__p1"), "line_no").alias("__e1"),
+        F.sum("__s0").alias("__n0"), F.sum("__s1").alias("__n1"),
     )
-    by_file = Window.partitionBy("file_name").orderBy("__chunk")
-    earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("__enter", F.coalesce(F.sum("__qpar").over(earlier), F.lit(0)) % 2)
-    chunks = chunks.withColumn("__n", F.when(F.col("__enter") == 0, F.col("__n0")).otherwise(F.col("__n1")))
+    earlier = Window.partitionBy("file_name").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = _states(chunks, ["file_name"], "__chunk").withColumn("__inside", F.col("__p0"))
+    chunks = chunks.withColumn("__n", F.when(F.col("__inside"), F.col("__n1")).otherwise(F.col("__n0")))
     chunks = chunks.withColumn("__starts_before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    balance = chunks.groupBy("file_name").agg((~F.max_by(after("__inside"), "__chunk")).alias("quotes_balanced"))
 
-    joined = local.join(chunks.select("file_name", "__chunk", "__enter", "__starts_before"), ["file_name", "__chunk"])
-    entered_open = F.col("__enter") == 1
-    open_before = F.col("__p0") != entered_open
-    open_after = open_before != ((F.col("__q") % 2) == 1)
-    indexed = joined.select(
-        "file_name", "line_no", "line",
-        open_before.alias("__open_before"), open_after.alias("__open_after"),
-        (F.col("__starts_before") + F.when(entered_open, F.col("__c1")).otherwise(F.col("__c0"))).alias("record_index"),
+    joined = local.join(chunks.select("file_name", "__chunk", "__inside", "__starts_before"), ["file_name", "__chunk"])
+    open_before = F.when(F.col("__inside"), F.col("__p1")).otherwise(F.col("__p0"))
+    indexed = joined.withColumn("__open_before", open_before).select(
+        "file_name", "line_no", "line", "__open_before", after("__open_before").alias("__open_after"),
+        (F.col("__starts_before") + F.when(F.col("__inside"), F.col("__c1")).otherwise(F.col("__c0"))).alias("record_index"),
     ).where(nonempty | F.col("__open_before"))
 
     single = indexed.where(~F.col("__open_before") & ~F.col("__open_after")).select(
         "file_name", "record_index", F.col("line").alias("record")
     )
+    # A file whose quotes don't balance fails anyway; its rest isn't gathered into one record.
     multi = indexed.where(F.col("__open_before") | F.col("__open_after"))
-    # Count first (combined map-side), so an oversized record is never gathered.
-    sizes = multi.groupBy("file_name", "record_index").agg(F.count(F.lit(1)).alias("__lines"))
-    oversized = sizes.where(F.col("__lines") > MAX_RECORD_LINES).select("file_name").distinct()
-    spanning = multi.join(oversized, "file_name", "left_anti").groupBy("file_name", "record_index").agg(
+    spanning = multi.join(balance.where("quotes_balanced"), "file_name", "left_semi").groupBy("file_name", "record_index").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__parts")
     )
     spanning = spanning.select(
         "file_name", "record_index", F.array_join(F.transform("__parts", lambda p: p["line"]), "\n").alias("record")
     )
-    balanced = chunks.groupBy("file_name").agg(((F.sum("__qpar") % 2) == 0).alias("__even"))
-    balance = balanced.join(oversized.withColumn("__oversized", F.lit(True)), "file_name", "left").select(
-        "file_name", (F.col("__even") & F.col("__oversized").isNull()).alias("quotes_balanced")
-    )
     return single.unionByName(spanning), balance
 
 

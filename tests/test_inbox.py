@@ -118,17 +118,32 @@ def test_records_spanning_chunks(spark, monkeypatch):
     assert outcomes.first().rows_loaded == 3
 
 
-def test_a_stray_quote_fails_its_file_without_gathering_it(spark, monkeypatch):
-    monkeypatch.setattr(inbox, "MAX_RECORD_LINES", 3)
-    texts = {
-        "stores_20240101.csv": ['0000AAAA,S1,"Elm', "Mart\"", "0000AAAA,S2,Oak"],
-        "stores_20240102.csv": ['0000AAAA,S3,"Pine'] + [f"0000AAAA,S{i},Name {i}" for i in range(4, 9)] + ['x"'],
-    }
+def parsed(spark, texts):
     files = spark.createDataFrame([(n, 1, dt.datetime(2024, 1, 3)) for n in texts],
                                   "file_name string, size_bytes bigint, modified_at timestamp")
     lines = spark.createDataFrame([(n, i + 1, t) for n, ts in texts.items() for i, t in enumerate(ts)],
                                   "file_name string, line_no bigint, line string")
     records, outcomes = inbox.parse_inbox(files, lines)
-    status = {r.file_name: r.status for r in outcomes.collect()}
+    return {r.store_name for r in records.collect()}, {r.file_name: r.status for r in outcomes.collect()}
+
+
+def test_a_quote_left_open_fails_its_file_alone(spark):
+    names, status = parsed(spark, {
+        "stores_20240101.csv": ['0000AAAA,S1,"Elm', "Mart\"", "0000AAAA,S2,Oak"],
+        "stores_20240102.csv": ['0000AAAA,S3,"Pine'] + [f"0000AAAA,S{i},Name {i}" for i in range(4, 9)],
+    })
     assert status == {"stores_20240101.csv": "loaded", "stores_20240102.csv": "failed"}
-    assert {r.store_name for r in records.collect()} == {"Elm\nMart", "Oak"}
+    assert names == {"Elm\nMart", "Oak"}
+
+
+def test_long_fields_and_quotes_within_text(spark, monkeypatch):
+    monkeypatch.setattr(inbox, "CHUNK_LINES", 500)
+    many = [f"line {i}" for i in range(1200)]
+    names, status = parsed(spark, {
+        "stores_20240101.csv": ["0000AAAA,S1," + '"' + 'a""b' * 30_000 + '"', "0000AAAA,S2,Oak"],
+        "stores_20240102.csv": ['0000AAAA,S3,"' + many[0], *many[1:-1], many[-1] + '"', "0000AAAA,S4,Elm"],
+        "stores_20240103.csv": ['0000AAAA,S5,Pizza 12" Deep', '0000AAAA,S6,"5"" Pie"', "0000AAAA,S7,Ash"],
+        "stores_20240104.csv": ["0000AAAA,S8," + "c" * 100_000],
+    })
+    assert set(status.values()) == {"loaded"}
+    assert names == {'a"b' * 30_000, "Oak", "\n".join(many), "Elm", 'Pizza 12" Deep', '5" Pie', "Ash", "c" * 100_000}
