@@ -1,17 +1,9 @@
-"""Keyed upsert of a deduplicated delta into a table, as DataFrame joins.
+"""Keyed upsert of a deduplicated delta into a table, as one join.
 
-Parquet tables cannot MERGE, so the merge is expressed relationally:
-
-* rows of the target whose key is not in the delta stay as they are
-  (left anti join on the delta's keys);
-* delta rows are joined to the target's old version of their key (left join
-  to the target rows semi-joined to the delta's keys) to keep the columns
-  that an update must not change, such as the first batch date.
-
-Keys match NULL-safely, so a NULL key is a key like any other. Values are
-chosen by a presence marker, not `coalesce`, because an update may set a
-column to NULL. When the delta is known to be small (its row count checked by
-the caller) its keys are broadcast, so the large target is never shuffled.
+Parquet tables cannot MERGE, so the merge is a full outer join of target and
+delta, each read once. Keys match NULL-safely, so a NULL key is a key like any
+other. Values are chosen by presence markers, not `coalesce`, because an update
+may set a column to NULL.
 """
 
 from __future__ import annotations
@@ -22,22 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Deltas up to this many keys are broadcast to the target's tasks.
-DEFAULT_BROADCAST_KEYS = 2_000_000
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], right_prefix: str):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"{right_prefix}{k}"]) for k in keys])
-
-
 def upsert(
     target: DataFrame,
     delta: DataFrame,
     keys: Sequence[str],
     update_columns: Sequence[str],
     op_col: str | None = None,
-    delta_rows: int | None = None,
-    broadcast_keys_up_to: int = DEFAULT_BROADCAST_KEYS,
 ) -> DataFrame:
     """Merge `delta` (one row per key) into `target` (one row per key).
 
@@ -48,32 +30,14 @@ def upsert(
     `unchanged`) when given.
     """
     columns = target.columns
-    prefix = "__d_"
-    delta_keys = delta.select(*[F.col(k).alias(f"{prefix}{k}") for k in keys])
-    if delta_rows is not None and delta_rows <= broadcast_keys_up_to:
-        delta_keys = F.broadcast(delta_keys)
-
-    unchanged = target.join(delta_keys, _null_safe_on(target, delta_keys, keys, prefix), "left_anti")
-    unchanged = unchanged.select(*columns)
-
-    kept = [c for c in columns if c not in keys and c not in update_columns]
-    old = target.join(delta_keys, _null_safe_on(target, delta_keys, keys, prefix), "left_semi")
-    old = old.select(
-        *[F.col(k).alias(f"{prefix}{k}") for k in keys],
-        *[F.col(c).alias(f"__old_{c}") for c in kept],
-        F.lit(True).alias("__matched"),
-    )
-    joined = delta.join(old, _null_safe_on(delta, old, keys, prefix), "left")
-    matched = F.coalesce(F.col("__matched"), F.lit(False))
-    merged_cols = []
-    for c in columns:
-        if c in kept:
-            merged_cols.append(F.when(matched, F.col(f"__old_{c}")).otherwise(delta[c]).alias(c))
-        else:
-            merged_cols.append(delta[c].alias(c))
+    new = delta.select(*[F.col(c).alias(f"__d_{c}") for c in columns], F.lit(True).alias("__new"))
+    old = target.withColumn("__old", F.lit(True))
+    on = reduce(lambda a, b: a & b, [old[k].eqNullSafe(new[f"__d_{k}"]) for k in keys])
+    is_new, is_old = F.col("__new").isNotNull(), F.col("__old").isNotNull()
+    merged = [
+        F.when(is_new if c in update_columns else ~is_old, F.col(f"__d_{c}")).otherwise(F.col(c)).alias(c)
+        for c in columns
+    ]
     if op_col:
-        merged = joined.select(*merged_cols, F.when(matched, "updated").otherwise("inserted").alias(op_col))
-        unchanged = unchanged.withColumn(op_col, F.lit("unchanged"))
-    else:
-        merged = joined.select(*merged_cols)
-    return unchanged.unionByName(merged)
+        merged.append(F.when(is_new & is_old, "updated").when(is_new, "inserted").otherwise("unchanged").alias(op_col))
+    return old.join(new, on, "full").select(*merged)

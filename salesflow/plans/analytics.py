@@ -7,7 +7,7 @@ before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,27 +84,31 @@ def store_sales_pareto(fact: DataFrame) -> DataFrame:
     )
 
 
-def _with_store_group(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Sales rows with the store group of an exactly matching dimension row (NULL if none)."""
-    groups = dim.select("store_token", "store_group")
-    return fact.join(groups, "store_token", "left")
+def _grouped_sales(fact: DataFrame, dim: DataFrame, *by: Column) -> DataFrame:
+    """Sales summed per store and `by`, with the group of an exactly matching dimension row (NULL if none).
+
+    Lines are summed before the join, so a large store arrives as a few rows.
+    """
+    sums = fact.groupBy("store_token", *by).agg(F.count(F.lit(1)).alias("__n"), F.sum("amount").alias("__amount"))
+    return sums.join(dim.select("store_token", "store_group"), "store_token", "left")
+
+
+def _resummed() -> list[Column]:
+    """Count and total of rows that `_grouped_sales` has summed; 0 transactions for no rows."""
+    return [F.coalesce(F.sum("__n"), F.lit(0)).alias("transactions"), F.sum("__amount").cast(SUM_TYPE).alias("total_sales")]
 
 
 def store_group_rollup(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Net sales per store, per store group and in total (ROLLUP)."""
-    rolled = _with_store_group(fact, dim).rollup("store_group", "store_token").agg(
-        F.grouping_id().alias("__gid"), F.count(F.lit(1)).alias("transactions"), _sum_amount()
-    )
+    rolled = _grouped_sales(fact, dim).rollup("store_group", "store_token").agg(F.grouping_id().alias("__gid"), *_resummed())
     level = F.when(F.col("__gid") == 0, "store").when(F.col("__gid") == 1, "group").otherwise("total")
     return rolled.select(level.alias("level"), "store_group", "store_token", "transactions", "total_sales")
 
 
 def sales_cube(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Net sales for every subset of (month, user role, store group) (CUBE)."""
-    rows = _with_store_group(fact, dim).withColumn("month", month_start(F.to_date("transaction_time")))
-    cubed = rows.cube("month", "user_role", "store_group").agg(
-        F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("transactions"), _sum_amount()
-    )
+    rows = _grouped_sales(fact, dim, month_start(F.to_date("transaction_time")).alias("month"), F.col("user_role"))
+    cubed = rows.cube("month", "user_role", "store_group").agg(F.grouping_id().cast("int").alias("grouping_id"), *_resummed())
     return cubed.select("grouping_id", "month", "user_role", "store_group", "transactions", "total_sales")
 
 
@@ -182,19 +186,26 @@ def store_sales_anomalies(
 def store_sessions(fact: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Busy sessions per store: runs of sales less than `gap_minutes` apart.
 
-    Spark's session windows merge sessions inside each input partition before
-    the shuffle, so a store with a third of all rows arrives pre-merged.
-    Session windows that merely touch are merged, so the window gap is one
-    microsecond (the timestamps' precision) short of `gap_minutes`: sales
-    exactly `gap_minutes` apart then fall in separate sessions.
+    Sessions are first built per store and date, so a store with a third of
+    all rows is spread over its dates; what continues across midnight is then
+    joined over the far fewer session rows. Session windows that merely touch
+    are merged, so the window gap is one microsecond (the timestamps'
+    precision) short of `gap_minutes`: sales exactly `gap_minutes` apart fall
+    in separate sessions.
     """
     rows = fact.where(F.col("store_token").isNotNull())
-    gap = f"{gap_minutes * 60 * 1_000_000 - 1} microseconds"
-    sessions = rows.groupBy("store_token", F.session_window("transaction_time", gap)).agg(
+    gap = gap_minutes * 60 * 1_000_000
+    daily = rows.groupBy("store_token", F.to_date("transaction_time").alias("__date"), F.session_window("transaction_time", f"{gap - 1} microseconds")).agg(
         F.min("transaction_time").alias("session_start"),
         F.max("transaction_time").alias("session_end"),
-        F.count(F.lit(1)).alias("transactions"),
-        _sum_amount(),
+        F.count(F.lit(1)).alias("__n"),
+        F.sum("amount").alias("__amount"),
+    )
+    order = Window.partitionBy("store_token").orderBy("session_start")
+    apart = F.col("session_start") >= F.lag("session_end").over(order) + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    numbered = daily.withColumn("__new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("__session", F.sum("__new").over(order))
+    sessions = numbered.groupBy("store_token", "__session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), *_resummed()
     )
     return sessions.select("store_token", "session_start", "session_end", "transactions", "total_sales")
 

@@ -91,25 +91,21 @@ def stores_delta(raw_stores: DataFrame, mark_micros: int | None) -> DataFrame:
     )
 
 
-def merge_sales(
-    fact: DataFrame, delta: DataFrame, op_col: str | None = None, delta_rows: int | None = None
-) -> DataFrame:
+def merge_sales(fact: DataFrame, delta: DataFrame, op_col: str | None = None) -> DataFrame:
     """Upsert a deduplicated sales delta; refuses a delta whose columns changed."""
     assert_same_columns(delta.schema, fact.schema)
     return upsert(
         fact.select(*FACT_SALES_COLUMNS), delta.select(*FACT_SALES_COLUMNS), SALES_KEY,
-        SALES_UPDATE_COLUMNS, op_col=op_col, delta_rows=delta_rows,
+        SALES_UPDATE_COLUMNS, op_col=op_col,
     )
 
 
-def merge_stores(
-    dim: DataFrame, delta: DataFrame, op_col: str | None = None, delta_rows: int | None = None
-) -> DataFrame:
+def merge_stores(dim: DataFrame, delta: DataFrame, op_col: str | None = None) -> DataFrame:
     """Upsert a deduplicated store delta; refuses a delta whose columns changed."""
     assert_same_columns(delta.schema, dim.schema)
     return upsert(
         dim.select(*DIM_STORES_COLUMNS), delta.select(*DIM_STORES_COLUMNS), STORES_KEY,
-        STORES_UPDATE_COLUMNS, op_col=op_col, delta_rows=delta_rows,
+        STORES_UPDATE_COLUMNS, op_col=op_col,
     )
 
 

@@ -93,7 +93,9 @@ def daily_from_store_sales(per_store: DataFrame) -> DataFrame:
 
 def daily_sales(fact: DataFrame) -> DataFrame:
     """Net sales, transaction count and average amount per calendar date."""
-    daily = daily_from_store_sales(daily_store_sales(fact))
+    daily = with_transaction_date(fact).groupBy("transaction_date").agg(
+        F.sum("amount").cast(SUM_TYPE).alias("total_sales"), F.count(F.lit(1)).alias("transactions")
+    )
     return daily.select(
         "transaction_date", "transactions", "total_sales",
         rounded_average(F.col("total_sales"), F.col("transactions")).alias("avg_sales"),

@@ -21,7 +21,6 @@ import datetime as dt
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,7 +37,6 @@ from salesflow.plans.core import (
 )
 from salesflow.plans.ingest import remaining_inbox
 from salesflow.plans.staging import stage_sales, stage_stores
-from salesflow.operators.merge import DEFAULT_BROADCAST_KEYS
 from salesflow.schemas import (
     SALES_KEY,
     SALES_REPORT_DATES,
@@ -175,7 +173,7 @@ def fact_mark_micros(wh: "Warehouse") -> int | None:
     return high_water_mark_micros(wh.fact_sales())
 
 
-def merge_fact_by_date(wh: "Warehouse", run_id: int, delta: DataFrame, delta_rows: int) -> None:
+def merge_fact_by_date(wh: "Warehouse", run_id: int, delta: DataFrame) -> None:
     """Upsert a deduplicated sales delta, rewriting only the dates it touches.
 
     The touched dates are the delta's own dates plus the current dates of the
@@ -190,13 +188,11 @@ def merge_fact_by_date(wh: "Warehouse", run_id: int, delta: DataFrame, delta_row
     marks = [m for m in (previous_mark, delta_mark) if m is not None]
     mark = max(marks) if marks else None
     if manifest is None:
-        merged = merge_sales(wh.fact_sales(), delta, delta_rows=delta_rows)
+        merged = merge_sales(wh.fact_sales(), delta)
         wh.store.write_partitioned_version("fact_sales", run_id, _with_fact_date(merged), FACT_PARTITION, None, mark)
         return
     current = _with_fact_date(wh.fact_sales().select(*SALES_KEY, "transaction_time"))
     keys = delta.select(*[F.col(k).alias(f"__k_{k}") for k in SALES_KEY])
-    if delta_rows <= DEFAULT_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
     on = reduce(lambda a, b: a & b, [current[k].eqNullSafe(keys[f"__k_{k}"]) for k in SALES_KEY])
     old_dates = current.join(keys, on, "left_semi").select(FACT_PARTITION)
     new_dates = _with_fact_date(delta).select(FACT_PARTITION)
@@ -205,7 +201,7 @@ def merge_fact_by_date(wh: "Warehouse", run_id: int, delta: DataFrame, delta_row
     )
     folders = [_date_folder(d) for d in touched]
     target = wh.store.read_partitions("fact_sales", FACT_SALES_SCHEMA, folders)
-    merged = merge_sales(target, delta, delta_rows=delta_rows)
+    merged = merge_sales(target, delta)
     wh.store.write_partitioned_version("fact_sales", run_id, _with_fact_date(merged), FACT_PARTITION, folders, mark)
 
 
@@ -278,22 +274,39 @@ RELATIONS = [
 ]
 
 
+REPORTS = [name for name in RELATIONS if name.startswith("rpt_")]
+
+
 def transform_all(wh: Warehouse, run_micros: int, as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
     """Stage, merge both core tables, commit them together and build the reports.
 
     Returns every relation by name, the reports computed over the merged
-    tables as committed.
+    tables. If a report fails, the core tables are as they were before.
     """
     raw_sales, raw_stores = wh.raw_sales(), wh.raw_stores()
     dim, fact = wh.dim_stores(), wh.fact_sales()
-    store_delta = stores_delta(raw_stores, high_water_mark_micros(dim)).persist(StorageLevel.MEMORY_AND_DISK)
-    sale_delta = sales_delta(raw_sales, fact_mark_micros(wh)).persist(StorageLevel.MEMORY_AND_DISK)
-    new_dim = merge_stores(dim, store_delta, delta_rows=store_delta.count())
-    wh.store.write_version("dim_stores", run_micros, new_dim)
-    merge_fact_by_date(wh, run_micros, sale_delta, sale_delta.count())
+    with Materializer() as keep:
+        store_delta = keep(stores_delta(raw_stores, high_water_mark_micros(dim)))
+        sale_delta = keep(sales_delta(raw_sales, fact_mark_micros(wh)))
+        wh.store.write_version("dim_stores", run_micros, merge_stores(dim, store_delta))
+        merge_fact_by_date(wh, run_micros, sale_delta)
     wh.store.commit(run_micros)
-    store_delta.unpersist()
-    sale_delta.unpersist()
+    try:
+        relations = _relations(wh, raw_sales, raw_stores, as_of)
+        for name in REPORTS:
+            relations[name] = _held(relations[name])
+    except Exception:
+        wh.store.revert(run_micros)
+        raise
+    return relations
+
+
+def _held(report: DataFrame) -> DataFrame:
+    """A report's rows, computed now; reports have some ten rows at most."""
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
+
+
+def _relations(wh: Warehouse, raw_sales: DataFrame, raw_stores: DataFrame, as_of: dt.date | str | None) -> dict[str, DataFrame]:
     dim, fact = wh.dim_stores(), wh.fact_sales()
     return {
         "stg_stores": stage_stores(raw_stores),

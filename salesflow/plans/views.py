@@ -149,6 +149,15 @@ def _publish_partitioned(spark: SparkSession, store: TableStore, name: str, mani
         spark.sql(f"ALTER TABLE core.{name} ADD " + " ".join(specs[i:i + 500]))
 
 
+def _folders(table: DataFrame) -> list[str]:
+    """The paths that hold a table's files: whole folders where all of their files belong to it."""
+    by_folder: dict[str, set[str]] = {}
+    for file in table.inputFiles():
+        by_folder.setdefault(file.rsplit("/", 1)[0], set()).add(file)
+    whole = lambda folder, files: len(files) > 1 and set(table.sparkSession.read.parquet(folder).inputFiles()) == files
+    return sorted(path for folder, files in by_folder.items() for path in ([folder] if whole(folder, files) else files))
+
+
 def publish_views(store: TableStore, base: dict[str, DataFrame] | None = None) -> None:
     """(Re)create the four namespaces, the raw and core tables and the views.
 
@@ -174,7 +183,7 @@ def publish_views(store: TableStore, base: dict[str, DataFrame] | None = None) -
         spark.sql(f"ALTER TABLE {loads} RECOVER PARTITIONS")
         if name in base:
             cols = ", ".join(f"`{c}`" for c in schema.fieldNames())
-            sources = " UNION ALL ".join(f"SELECT {cols} FROM parquet.`{path}`" for path in base[name].inputFiles())
+            sources = " UNION ALL ".join(f"SELECT {cols} FROM parquet.`{path}`" for path in _folders(base[name]))
             spark.sql(f"CREATE VIEW raw.{name} AS {sources} UNION ALL SELECT {cols} FROM {loads}")
     for name in ["dim_stores", "fact_sales"]:
         _drop(spark, f"core.{name}")

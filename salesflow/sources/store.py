@@ -79,6 +79,10 @@ class TableStore:
         fs.mkdirs(self._path(COMMITS))
         fs.create(marker, False).close()
 
+    def revert(self, run_id: int) -> None:
+        """Take back `commit`: the versions before `run_id` are current again."""
+        self._fs().delete(self._path(COMMITS, f"run={run_id}"), False)
+
     # ------------------------------------------------------- versioned tables
     def _versions(self, name: str) -> list[tuple[int, int, str]]:
         out = []

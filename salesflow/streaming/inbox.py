@@ -5,14 +5,16 @@ modified_at, line_no, line; a file without lines has one row with NULL
 line_no). Each micro-batch is loaded exactly as a batch load would be:
 routed, parsed, validated for layout, stamped with lineage and appended to
 raw sales and raw stores, then the loaded files are archived. Raw rows go
-to a directory per micro-batch that a replay overwrites, and the load time
-is derived from the batch's own files, so a replayed micro-batch rewrites
-the same rows instead of adding them again. The checkpoint makes a restart
+to a directory per micro-batch that a replay overwrites, and the batch's load
+time is stored, so a replayed micro-batch rewrites the same rows instead of
+adding them again. The checkpoint makes a restart
 resume with the files not yet loaded.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,14 +45,32 @@ ARCHIVE_SCHEMA = T.StructType([
 STREAM_RUN_BASE = 4_000_000
 
 
+LOAD_TIMES = "stream_load_times"
+LOAD_TIMES_SCHEMA = T.StructType([T.StructField("run", T.LongType()), T.StructField("loaded_at", T.LongType())])
+
+
+def load_time(store: TableStore, run: int) -> int:
+    """The load time of a micro-batch in microseconds, later than all before it.
+
+    It is stored before the batch's rows, so a replayed batch gets it again.
+    File times don't serve: an old file may arrive after newer ones have been
+    merged, and its rows would then lie before the core tables' mark.
+    """
+    if run not in store.raw_runs(LOAD_TIMES):
+        last = store.read_raw(LOAD_TIMES, LOAD_TIMES_SCHEMA).agg(F.max("loaded_at")).first()[0]
+        now = max(time.time_ns() // 1000, (last or 0) + 1)
+        store.append_run(LOAD_TIMES, run, store.spark.createDataFrame([(run, now)], LOAD_TIMES_SCHEMA))
+    return store.read_raw(LOAD_TIMES, LOAD_TIMES_SCHEMA).where(F.col("run") == run).first()["loaded_at"]
+
+
 def load_micro_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
     with Materializer() as keep:
         rows = keep(batch)
         files = rows.select("file_name", "size_bytes", "modified_at").dropDuplicates(["file_name"])
         lines = rows.where(F.col("line_no").isNotNull()).select("file_name", "line_no", "line")
-        loaded_at = files.agg(F.max(F.unix_micros("modified_at"))).first()[0]
-        if loaded_at is None:
+        if files.isEmpty():
             return
+        loaded_at = load_time(store, STREAM_RUN_BASE + batch_id)
         parsed, outcomes = parse_inbox(files, lines, keep)
         parsed, outcomes = keep(parsed), keep(outcomes)
         stamped = with_lineage(parsed, loaded_at)

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesflow.operators.merge import DEFAULT_BROADCAST_KEYS
 from salesflow.plans.staging import valid_sales
 from salesflow.schemas import DELIVERY_ORDER, FACT_SALES_COLUMNS, FACT_SALES_SCHEMA, SALES_KEY
 
@@ -89,8 +88,6 @@ def touched_partitions(store, table: str, lines: DataFrame, line_count: int) ->
     """
     current = _dated(store.read(table, STATE_SCHEMA).select(*SALES_KEY, "transaction_time"))
     keys = lines.select(*[F.col(k).alias(f"__k_{k}") for k in SALES_KEY])
-    if line_count <= DEFAULT_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
     on = reduce(lambda a, b: a & b, [current[k].eqNullSafe(keys[f"__k_{k}"]) for k in SALES_KEY])
     old = current.join(keys, on, "left_semi").select(STATE_PARTITION)
     days = {r[0] for r in old.union(_dated(lines).select(STATE_PARTITION)).distinct().collect()}

@@ -130,13 +130,12 @@ def test_merge_with_op_marks_rows(spark):
     assert out["S2"].op == "unchanged" and out[None].op == "inserted"
 
 
-def test_upsert_broadcasts_small_checked_deltas(spark):
+def test_upsert_reads_target_and_delta_once(spark):
     target = dim(spark, [("G1", "S1", "Old", "20240101", at(2), "a.csv")])
     delta = dim(spark, [("G2", "S1", "New", "20240109", at(9), "b.csv")])
-    merged = upsert(target, delta, ["store_token"], ["store_group", "store_name", "_loaded_at", "_source_file"],
-                    delta_rows=1)
+    merged = upsert(target, delta, ["store_token"], ["store_group", "store_name", "_loaded_at", "_source_file"])
     plan = merged._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
+    assert plan.count("Join") == 1 and plan.count("Scan ") == 2
     assert merged.count() == 1
 
 

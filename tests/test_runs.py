@@ -192,3 +192,19 @@ def test_a_null_key_sent_twice_is_one_row_and_fails_the_check(spark):
     assert len(rows) == 1 and rows[0].amount == Decimal("2.00")
     suite = {(r.check_name, r.columns): r.failures for r in quality.quality_suite(wh.dim_stores(), wh.fact_sales()).collect()}
     assert suite[("not_null", "store_token")] == 1
+
+
+def test_a_failed_report_leaves_the_core_tables_as_they_were(spark, monkeypatch):
+    wh = warehouse(spark)
+    before = wh.fact_sales().count(), runs.fact_mark_micros(wh)
+
+    def broken(*_):
+        raise ValueError("made up for the test")
+
+    monkeypatch.setattr(runs.reports, "report_top_stores", broken)
+    with pytest.raises(ValueError):
+        runs.transform_all(wh, 10)
+    assert (wh.fact_sales().count(), runs.fact_mark_micros(wh)) == before
+    monkeypatch.undo()
+    runs.transform_all(wh, 20)
+    assert wh.fact_sales().count() == 2
