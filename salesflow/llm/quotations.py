@@ -88,11 +88,11 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     """
     save = CheckpointTables(messages.sparkSession, "quotations")
     linked = save(link_replies(messages))
-    above = save(linked.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("depth")))
-    # Each round doubles the distance looked back.
-    while True:
-        further = above.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more")).where("more > 0")
-        if above.join(further, "top", "left_semi").isEmpty():
-            break
-        above = save(above.join(further, "top", "left").select("message_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")))
+    root = F.col("parent_id").isNull()
+    above = save(linked.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), (~root).cast("int").alias("depth"), root.alias("done")))
+    # Each round doubles the distance looked back, for messages whose beginning isn't found yet.
+    while not (pending := above.where("not done")).isEmpty():
+        further = above.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), "done")
+        hop = pending.drop("done").join(further, "top").select("message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "done")
+        above = save(above.where("done").union(hop))
     return linked.join(above, "message_id").select("message_id", F.col("top").alias("conversation_id"), "parent_id", "depth", "text")
