@@ -169,4 +169,6 @@ def read_archives(files: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES)
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], names)
 
-    return files.repartition("path").mapInArrow(run, _CHUNKS)
+    # The list is tiny, so without a number all archives would be read by one task.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks, "path").mapInArrow(run, _CHUNKS)
