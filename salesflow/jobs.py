@@ -303,6 +303,10 @@ def store_inactivity_gaps(spark: SparkSession, folder: str, min_gap_days: int =
     return analytics.store_inactivity_gaps(_t(spark, folder, "current_sales"), min_gap_days)
 
 
+def store_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.store_day_coverage(_t(spark, folder, "current_sales"))
+
+
 def week_over_week_growth(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.week_over_week_growth(_t(spark, folder, "current_sales"))
 

@@ -210,6 +210,21 @@ def store_sessions(fact: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return sessions.select("store_token", "session_start", "session_end", "transactions", "total_sales")
 
 
+def store_day_coverage(fact: DataFrame) -> DataFrame:
+    """Per store, dates with sales against all dates from its first to its last, to find missing days."""
+    days = with_transaction_date(fact.where(F.col("store_token").isNotNull())).select("store_token", "transaction_date").distinct()
+    found = days.groupBy("store_token").agg(
+        F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date"),
+        F.count("transaction_date").alias("days_with_sales"),
+    )
+    expected = (F.date_diff("last_date", "first_date") + 1).cast("long")
+    return found.withColumn("expected_days", expected).select(
+        "store_token", "first_date", "last_date", "expected_days", "days_with_sales",
+        (F.col("expected_days") - F.col("days_with_sales")).alias("missing_days"),
+        (F.col("days_with_sales") / F.col("expected_days")).alias("coverage"),
+    )
+
+
 def join_store_name(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Net sales per known store over the whole table, with its current name and group."""
     per_store = fact.groupBy("store_token").agg(_sum_amount(), F.count(F.lit(1)).alias("transactions"))

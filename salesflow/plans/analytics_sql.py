@@ -159,3 +159,11 @@ SELECT store_token, CAST(transaction_time AS DATE) AS transaction_date, receipt_
 FROM current_sales WHERE receipt_token IS NOT NULL AND store_token IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(*) >= 2
 """
+
+STORE_DAY_COVERAGE_SQL = """
+SELECT store_token, min(d) AS first_date, max(d) AS last_date, max(d) - min(d) + 1 AS expected_days,
+       count(DISTINCT d) AS days_with_sales, max(d) - min(d) + 1 - count(DISTINCT d) AS missing_days,
+       count(DISTINCT d) / (max(d) - min(d) + 1) AS coverage
+FROM (SELECT store_token, CAST(transaction_time AS DATE) AS d FROM current_sales WHERE store_token IS NOT NULL)
+GROUP BY store_token
+"""

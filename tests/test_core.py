@@ -167,3 +167,13 @@ def test_backfill_equals_replaying_every_run(spark):
     assert got[("S1", "T1")][FACT_SALES_COLUMNS.index("amount")] == Decimal("3.00")
     drift = {(r.store_token, r.transaction_id) for r in history.rebuild_drift(raw).collect()}
     assert drift == {("S1", "T1"), (None, "T3")}
+
+
+def test_sessions_across_midnight_and_exactly_the_gap(spark):
+    from salesflow.plans import analytics
+
+    times = ["2024-01-01 23:50:00", "2024-01-02 00:10:00", "2024-01-02 00:40:00", "2024-01-02 01:09:59"]
+    rows = spark.createDataFrame([("S1", t, 1) for t in times], "store_token string, t string, amount int")
+    rows = rows.select("store_token", F.col("t").cast("timestamp_ntz").alias("transaction_time"), F.col("amount").cast("decimal(15,2)"))
+    got = sorted((str(r.session_start), r.transactions) for r in analytics.store_sessions(rows).collect())
+    assert got == [("2024-01-01 23:50:00", 2), ("2024-01-02 00:40:00", 2)]

@@ -63,6 +63,7 @@ CASES = [
     (jobs.top_k_per_day, reports_sql.TOP_K_PER_DAY_SQL),
     (jobs.latest_dates, reports_sql.LATEST_DATES_SQL),
     (jobs.distinct_dates, reports_sql.DISTINCT_DATES_SQL),
+    (jobs.store_day_coverage, analytics_sql.STORE_DAY_COVERAGE_SQL),
     (jobs.refund_summary, analytics_sql.REFUND_SUMMARY_SQL),
     (jobs.store_monthly_sales, analytics_sql.STORE_MONTHLY_SALES_SQL),
     (jobs.role_sales_mix, analytics_sql.ROLE_SALES_MIX_SQL),
