@@ -190,6 +190,10 @@ def rebuild_drift(spark: SparkSession, folder: str) -> DataFrame:
     return history.rebuild_drift(_t(spark, folder, "landed_sales"))
 
 
+def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return history.report_restatements(_t(spark, folder, "landed_sales"))
+
+
 def date_moves(spark: SparkSession, folder: str) -> DataFrame:
     return history.date_moves(_t(spark, folder, "landed_sales"), _t(spark, folder, "current_sales"))
 
@@ -335,6 +339,14 @@ def receipt_reuse(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.receipt_reuse(_t(spark, folder, "current_sales"))
 
 
+def daily_sales_in_zone(spark: SparkSession, folder: str, time_zone: str = "America/New_York") -> DataFrame:
+    return analytics.daily_sales_in_zone(_t(spark, folder, "landed_sales"), time_zone)
+
+
+def group_sales_as_sold(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.group_sales_as_sold(_t(spark, folder, "current_sales"), _t(spark, folder, "landed_stores"))
+
+
 def duplicate_receipts_same_day(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.duplicate_receipts_same_day(_t(spark, folder, "current_sales"))
 
@@ -406,6 +418,10 @@ def token_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.token_case_conflicts(_t(spark, folder, "landed_sales"), _t(spark, folder, "landed_stores"))
 
 
+def field_quality_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.field_quality_by_batch(_t(spark, folder, "landed_sales"), _t(spark, folder, "landed_stores"))
+
+
 def replayed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return audit.replayed_rows(_t(spark, folder, "landed_sales"))
 

@@ -48,14 +48,11 @@ def latest_per_key(
     return pick_per_key(df, keys, F.struct(*order), count_as)
 
 
-def earliest_run_latest_row(df: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:
-    """Per key, the latest row of the earliest load run that carried it.
+def earliest_run_order() -> Column:
+    """An ordering whose greatest row is the latest line of the earliest load run.
 
     Runs are told apart by `_loaded_at`; inside the run, the greatest
     `_source_file`, then `_source_row` wins, as in an incremental merge of
     that run alone.
     """
-    ordering = F.struct(
-        (-F.unix_micros("_loaded_at")).alias("run"), F.col("_source_file"), F.col("_source_row")
-    )
-    return pick_per_key(df, keys, ordering, count_as)
+    return F.struct((-F.unix_micros("_loaded_at")).alias("run"), F.col("_source_file"), F.col("_source_row"))

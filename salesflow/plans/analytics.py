@@ -11,13 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesflow.functions import month_start, rounded_average, week_start
+from salesflow.functions import month_start, parse_amount, parse_timestamp, rounded_average, utc_date, valid_sale, week_start
+from salesflow.operators.latest import latest_per_key
 from salesflow.operators.running import global_running_sum
+from salesflow.plans.history import store_history_scd2
 from salesflow.plans.reports import SUM_TYPE, daily_store_sales, with_transaction_date
+from salesflow.schemas import DELIVERY_ORDER, SALES_KEY
 
 # The roles the partner documents, in the order of the pivot's columns.
 KNOWN_ROLES = ["cashier", "manager", "supervisor"]
 
+# Items a frequent-items sketch tracks: its counts err by about 1 in 4,000 lines at most.
+SKETCH_ITEMS = 10_000
+
 
 def _sum_amount(col: str = "amount", alias: str = "total_sales"):
     return F.sum(col).cast(SUM_TYPE).alias(alias)
@@ -287,18 +293,61 @@ def approx_amount_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 def heavy_stores(raw_sales: DataFrame, min_share: float = 0.02) -> DataFrame:
-    """Store tokens carrying at least `min_share` of all raw sales lines, with their line counts.
+    """Store tokens carrying at least `min_share` of all raw sales lines, with estimated line counts.
 
-    Counting is one aggregate: each partition collapses to one row per token
-    before the shuffle, so memory follows the number of distinct tokens per
-    partition, not the number of lines, and a hot token costs no more than a
-    cold one. The counts are exact, which is within any error bound.
+    One pass with a frequent-items sketch of bounded size, merged across
+    partitions. An estimate is never below the true count, and above it by
+    far less than a hundredth of all lines.
     """
-    n = raw_sales.agg(F.count(F.lit(1))).scalar()
-    counts = raw_sales.where(F.col("store_token").isNotNull()).groupBy("store_token").agg(
-        F.count(F.lit(1)).alias("estimated_rows")
-    )
-    return counts.where(F.col("estimated_rows") >= n * F.lit(min_share))
+    most = int(1 / min_share) + 1
+    sketch = F.expr(f"approx_top_k(store_token, {most}, {SKETCH_ITEMS}) FILTER (WHERE store_token IS NOT NULL)")
+    found = raw_sales.agg(F.count(F.lit(1)).alias("__lines"), sketch.alias("__top"))
+    return found.select("__lines", F.inline("__top")).where(F.col("count") >= F.col("__lines") * F.lit(min_share)).select(
+        F.col("item").alias("store_token"), F.col("count").alias("estimated_rows"))
+
+
+def daily_sales_in_zone(raw_sales: DataFrame, time_zone: str = "America/New_York") -> DataFrame:
+    """Daily sales whose dates are those of `time_zone`, for times sent with an offset.
+
+    Times without an offset are local already. `moved_in` counts the sales
+    that the offset puts on another date than the text shows.
+    """
+    lines = raw_sales.select(
+        *SALES_KEY, *DELIVERY_ORDER, F.regexp_extract("transaction_time", r"(Z|[+-]\d{2}:\d{2})\s*$", 1).alias("__offset"),
+        parse_timestamp(F.col("transaction_time")).alias("transaction_time"), parse_amount(F.col("amount")).alias("amount"))
+    latest = latest_per_key(lines.where(valid_sale(F.col("transaction_time"), F.col("amount"))), SALES_KEY)
+    offset, sent = F.col("__offset"), F.to_date("transaction_time")
+    part = lambda start: F.substring(offset, start, 2).try_cast("int")
+    minutes = F.when(offset == "Z", 0).otherwise((part(2) * 60 + part(5)) * F.when(offset.startswith("-"), -1).otherwise(1))
+    utc = F.col("transaction_time") - F.make_dt_interval(mins=minutes)
+    there = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc)
+    dated = latest.select(F.when(offset == "", sent).otherwise(F.to_date(there)).alias("transaction_date"), sent.alias("__sent"), "amount")
+    return dated.groupBy("transaction_date").agg(
+        F.count(F.lit(1)).alias("transactions"), _sum_amount(alias="total_sales"),
+        F.count_if(F.col("transaction_date") != F.col("__sent")).alias("moved_in"))
+
+
+def group_sales_as_sold(fact: DataFrame, raw_stores: DataFrame) -> DataFrame:
+    """Monthly sales per store group, each sale credited to its store's group on that day.
+
+    Sales are summed per store and date before they meet the store's dated
+    versions, so the sort per store holds its days, not its sales. Sales from
+    before a store's first version take that version's group.
+    """
+    version = F.struct("store_group")
+    versions = store_history_scd2(raw_stores).where("store_token IS NOT NULL").groupBy(
+        "store_token", utc_date(F.col("valid_from")).alias("__day")
+    ).agg(F.max_by(version, "version").alias("__last"), F.min_by(version, "version").alias("__first"))
+    days = with_transaction_date(fact).groupBy("store_token", F.col("transaction_date").alias("__day")).agg(
+        F.count(F.lit(1)).alias("transactions"), _sum_amount(alias="total_sales"))
+    of_store = Window.partitionBy("store_token")
+    so_far = of_store.orderBy("__day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    all_days = of_store.orderBy("__day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sold_as = F.coalesce(F.last("__last", ignorenulls=True).over(so_far), F.first("__first", ignorenulls=True).over(all_days))
+    both = days.unionByName(versions, allowMissingColumns=True).withColumn("__version", sold_as)
+    return both.where("transactions IS NOT NULL").groupBy(
+        month_start(F.col("__day")).alias("month"), F.col("__version.store_group").alias("store_group")
+    ).agg(F.sum("transactions").alias("transactions"), F.sum("total_sales").cast("decimal(25,2)").alias("total_sales"))
 
 
 def duplicate_receipts_same_day(fact: DataFrame) -> DataFrame:

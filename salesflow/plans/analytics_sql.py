@@ -1,6 +1,7 @@
 """DuckDB reference SQL for the analyses of the core sales table."""
 
-from salesflow.plans.duckdb_fragments import DAILY_STORE, avg6, money_sum
+from salesflow.plans.duckdb_fragments import DAILY_STORE, LATEST_ORDER, avg6, money_sum, parse_money, parse_time, utc_day
+from salesflow.plans.history_sql import STORE_HISTORY_SCD2_SQL
 
 REFUND_SUMMARY_SQL = """
 SELECT store_token,
@@ -167,3 +168,35 @@ SELECT store_token, min(d) AS first_date, max(d) AS last_date, max(d) - min(d) +
 FROM (SELECT store_token, CAST(transaction_time AS DATE) AS d FROM current_sales WHERE store_token IS NOT NULL)
 GROUP BY store_token
 """
+
+DAILY_SALES_IN_ZONE_SQL = f"""
+WITH lines AS (
+  SELECT *, trim(transaction_time, E' \\t\\n\\r\\x0B\\x0C') AS text, {parse_time('transaction_time')} AS wall, {parse_money('amount')} AS money
+  FROM landed_sales),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY store_token, transaction_id ORDER BY {LATEST_ORDER}) AS rn
+  FROM lines WHERE wall IS NOT NULL AND money IS NOT NULL),
+dated AS (
+  SELECT money, CAST(wall AS DATE) AS sent,
+         CAST(CASE WHEN text LIKE '%Z' THEN wall AT TIME ZONE 'UTC' AT TIME ZONE 'America/New_York'
+                   WHEN text SIMILAR TO '.*[+-][0-9][0-9]:[0-9][0-9]'
+                   THEN (wall - CAST(text[-6] || '1' AS INT) * to_minutes(60 * CAST(text[-5:-4] AS INT) + CAST(text[-2:] AS INT)))
+                        AT TIME ZONE 'UTC' AT TIME ZONE 'America/New_York'
+                   ELSE wall END AS DATE) AS day
+  FROM latest WHERE rn = 1)
+SELECT day AS transaction_date, count(*) AS transactions, {money_sum('money')} AS total_sales, count_if(day != sent) AS moved_in
+FROM dated GROUP BY day
+"""
+
+GROUP_SALES_AS_SOLD_SQL = f"""
+WITH versions AS ({STORE_HISTORY_SCD2_SQL}),
+sold AS (
+  SELECT transaction_time, amount,
+         (SELECT max(v.version) FROM versions v
+          WHERE v.store_token = s.store_token AND {utc_day('v.valid_from')} <= CAST(s.transaction_time AS DATE)) AS version,
+         store_token
+  FROM current_sales s)
+SELECT CAST(date_trunc('month', transaction_time) AS DATE) AS month, v.store_group, count(*) AS transactions, {money_sum('amount')} AS total_sales
+FROM sold s LEFT JOIN versions v ON v.store_token = s.store_token AND v.version = coalesce(s.version, 1)
+GROUP BY 1, 2
+"""

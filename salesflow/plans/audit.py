@@ -3,11 +3,10 @@ re-deliveries, key spellings, arrival lag and reconciliation with core."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions import parse_amount, parse_timestamp, valid_store_name
-from salesflow.operators.latest import latest_per_key
 from salesflow.plans.staging import stage_sales, valid_sales
 from salesflow.schemas import SALES_KEY
 
@@ -98,6 +97,46 @@ def invalid_rate_alert(raw_sales: DataFrame, threshold: float = 0.05) -> DataFra
     return per_batch.withColumn("invalid_rate", rate).where(F.col("invalid_rate") > threshold)
 
 
+def _field_rules() -> dict[str, dict[str, Column | None]]:
+    """Per entity and field, when a value keeps the documented format (None: any text does)."""
+    text = F.col
+    return {
+        "sales": {
+            "store_token": None,
+            "transaction_id": None,
+            "receipt_token": text("receipt_token").rlike(r"^[A-Za-z0-9]{5,30}\z"),
+            "transaction_time": parse_timestamp(text("transaction_time")).isNotNull(),
+            "amount": parse_amount(text("amount")).isNotNull(),
+            "user_role": text("user_role").isin("cashier", "manager", "supervisor"),
+        },
+        "stores": {
+            "store_group": text("store_group").rlike(r"^[0-9A-F]{8}\z"),
+            "store_token": None,
+            "store_name": valid_store_name(text("store_name")),
+        },
+    }
+
+
+def field_quality_by_batch(raw_sales: DataFrame, raw_stores: DataFrame) -> DataFrame:
+    """Per entity, batch date and field: rows, missing values and values that break the field's format.
+
+    Each table is counted once, all fields side by side; the few counted rows
+    are then split into one row per field.
+    """
+    def counted(raw: DataFrame, entity: str) -> DataFrame:
+        rules = _field_rules()[entity]
+        broken = lambda name, keeps: F.count_if(F.col(name).isNotNull() & ~keeps) if keeps is not None else F.lit(0).cast("long")
+        counts = raw.groupBy(F.col("_batch_date").alias("batch_date")).agg(F.count(F.lit(1)).alias("total_rows"), *[
+            F.struct(F.lit(name).alias("field"), F.count_if(F.col(name).isNull()).alias("missing"),
+                     broken(name, keeps).alias("malformed")).alias(f"__{name}") for name, keeps in rules.items()])
+        return counts.select(F.lit(entity).alias("entity"), "batch_date", "total_rows",
+                             F.inline(F.array(*[f"__{name}" for name in rules])))
+
+    both = counted(raw_sales, "sales").unionByName(counted(raw_stores, "stores"))
+    return both.select("entity", "batch_date", "field", "total_rows", "missing", "malformed",
+                       ((F.col("missing") + F.col("malformed")) / F.col("total_rows")).alias("failure_rate"))
+
+
 def replayed_rows(raw_sales: DataFrame) -> DataFrame:
     """Lines appended more than once by the same run (same load time, file and row)."""
     return raw_sales.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
@@ -178,24 +217,18 @@ def data_freshness(raw_sales: DataFrame, raw_stores: DataFrame, sales: DataFrame
 
 
 def raw_core_reconciliation(raw_sales: DataFrame) -> DataFrame:
-    """Per batch date: raw lines, valid lines, distinct valid keys and rebuilt core rows."""
-    staged = stage_sales(raw_sales)
-    per_key = staged.where("is_valid").groupBy("_batch_date", *SALES_KEY).agg(F.count(F.lit(1)).alias("__n"))
-    keys = per_key.groupBy("_batch_date").agg(F.count(F.lit(1)).alias("valid_keys"))
-    counts = staged.groupBy("_batch_date").agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.count_if("is_valid").alias("valid_rows")
-    )
-    core = latest_per_key(staged.where("is_valid").drop("is_valid"), SALES_KEY)
-    core_rows = core.groupBy("_batch_date").agg(F.count(F.lit(1)).alias("core_rows"))
-    joined = counts.join(keys, counts["_batch_date"].eqNullSafe(keys["_batch_date"]), "left").drop(keys["_batch_date"])
-    joined = joined.join(core_rows, joined["_batch_date"].eqNullSafe(core_rows["_batch_date"]), "left").drop(
-        core_rows["_batch_date"]
-    )
-    return joined.select(
-        F.col("_batch_date").alias("batch_date"), "raw_rows", "valid_rows",
-        F.coalesce("valid_keys", F.lit(0)).alias("valid_keys"),
-        F.coalesce("core_rows", F.lit(0)).alias("core_rows"),
-    )
+    """Per batch date: raw lines, valid lines, distinct valid keys and rebuilt core rows.
+
+    Lines are first summed up by batch date and key. A key's core row belongs
+    to the batch date that holds its latest valid line.
+    """
+    latest = F.max(F.when(F.col("is_valid"), F.struct(*DELIVERY)))
+    per_key = stage_sales(raw_sales).groupBy("_batch_date", *SALES_KEY).agg(
+        F.count(F.lit(1)).alias("__rows"), F.count_if("is_valid").alias("__valid"), latest.alias("__latest"))
+    newest = F.max("__latest").over(Window.partitionBy(*SALES_KEY))
+    return per_key.withColumn("__is_core", F.col("__latest") == newest).groupBy(F.col("_batch_date").alias("batch_date")).agg(
+        F.sum("__rows").alias("raw_rows"), F.sum("__valid").alias("valid_rows"),
+        F.count_if(F.col("__valid") > 0).alias("valid_keys"), F.count_if("__is_core").alias("core_rows"))
 
 
 def write_invalid_sales_extract(extract: DataFrame, path: str) -> None:

@@ -121,3 +121,24 @@ SELECT r._batch_date AS batch_date, r.raw_rows, r.valid_rows, coalesce(k.valid_k
 FROM r LEFT JOIN k ON k._batch_date IS NOT DISTINCT FROM r._batch_date
        LEFT JOIN c ON c._batch_date IS NOT DISTINCT FROM r._batch_date
 """
+
+
+def _field_quality(entity: str, table: str, field: str, keeps: str) -> str:
+    return f"""SELECT '{entity}' AS entity, _batch_date AS batch_date, '{field}' AS field, count(*) AS total_rows,
+  count(*) FILTER (WHERE {field} IS NULL) AS missing,
+  count(*) FILTER (WHERE {field} IS NOT NULL AND NOT ({keeps})) AS malformed,
+  count(*) FILTER (WHERE {field} IS NULL OR NOT ({keeps})) / count(*) AS failure_rate
+FROM {table} GROUP BY _batch_date"""
+
+
+FIELD_QUALITY_BY_BATCH_SQL = " UNION ALL ".join([
+    _field_quality("sales", "landed_sales", "store_token", "true"),
+    _field_quality("sales", "landed_sales", "transaction_id", "true"),
+    _field_quality("sales", "landed_sales", "receipt_token", "regexp_full_match(receipt_token, '[A-Za-z0-9]{5,30}')"),
+    _field_quality("sales", "landed_sales", "transaction_time", f"{parse_time('transaction_time')} IS NOT NULL"),
+    _field_quality("sales", "landed_sales", "amount", f"{parse_money('amount')} IS NOT NULL"),
+    _field_quality("sales", "landed_sales", "user_role", "user_role IN ('cashier', 'manager', 'supervisor')"),
+    _field_quality("stores", "landed_stores", "store_group", "regexp_full_match(store_group, '[0-9A-F]{8}')"),
+    _field_quality("stores", "landed_stores", "store_token", "true"),
+    _field_quality("stores", "landed_stores", "store_name", name_ok("store_name")),
+])

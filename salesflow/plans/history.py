@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesflow.operators.latest import earliest_run_latest_row, latest_per_key
+from salesflow.operators.latest import earliest_run_order, latest_per_key
 from salesflow.operators.schema_guard import schema_differences
 from salesflow.plans.core import (
     dedup_sales,
@@ -23,7 +23,7 @@ from salesflow.plans.core import (
     stores_delta,
 )
 from salesflow.plans.staging import stage_sales, valid_sales, valid_stores
-from salesflow.schemas import DIM_STORES_COLUMNS, FACT_SALES_COLUMNS, SALES_KEY
+from salesflow.schemas import AMOUNT_TYPE, DIM_STORES_COLUMNS, FACT_SALES_COLUMNS, SALES_KEY
 
 DELIVERY = ["_loaded_at", "_source_file", "_source_row"]
 
@@ -80,25 +80,50 @@ def backfill_by_run(raw_sales: DataFrame) -> DataFrame:
     in the first run that delivered a valid row for it. That closed form is
     one aggregate instead of one merge per historical run.
     """
-    rows = valid_sales(raw_sales)
-    latest = latest_per_key(rows, SALES_KEY).select(*FACT_SALES_COLUMNS)
-    first = earliest_run_latest_row(rows, SALES_KEY).select(*SALES_KEY, F.col("_batch_date").alias("__first_batch"))
-    p = "__f_"
-    first = first.select(*[F.col(k).alias(p + k) for k in SALES_KEY], "__first_batch")
-    joined = latest.join(first, _null_safe(latest, first, SALES_KEY, p), "inner")
-    return joined.select(*[F.col("__first_batch").alias(c) if c == "_batch_date" else latest[c] for c in FACT_SALES_COLUMNS])
+    return _latest_with_first_batch(raw_sales).select(
+        *[F.col("__first_batch").alias(c) if c == "_batch_date" else F.col(c) for c in FACT_SALES_COLUMNS])
+
+
+def _latest_with_first_batch(raw_sales: DataFrame) -> DataFrame:
+    """Each key's latest valid line, with the batch date its first run gave it."""
+    values = [c for c in FACT_SALES_COLUMNS if c not in SALES_KEY]
+    picked = valid_sales(raw_sales).groupBy(*SALES_KEY).agg(
+        F.max_by(F.struct(*values), F.struct(*DELIVERY)).alias("__latest"),
+        F.max_by(F.struct("_batch_date"), earliest_run_order()).alias("__first"),
+    )
+    return picked.select(*SALES_KEY, "__latest.*", F.col("__first._batch_date").alias("__first_batch"))
 
 
 def rebuild_drift(raw_sales: DataFrame) -> DataFrame:
     """Keys whose batch date differs between a full rebuild and a run-by-run build."""
-    rows = valid_sales(raw_sales)
-    latest = latest_per_key(rows, SALES_KEY).select(*SALES_KEY, F.col("_batch_date").alias("rebuild_batch_date"))
-    first = earliest_run_latest_row(rows, SALES_KEY).select(
-        *[F.col(k).alias("__f_" + k) for k in SALES_KEY], F.col("_batch_date").alias("incremental_batch_date")
-    )
-    joined = latest.join(first, _null_safe(latest, first, SALES_KEY, "__f_"), "inner")
-    return joined.where(~F.col("rebuild_batch_date").eqNullSafe(F.col("incremental_batch_date"))).select(
-        *SALES_KEY, "rebuild_batch_date", "incremental_batch_date"
+    return _latest_with_first_batch(raw_sales).where(~F.col("_batch_date").eqNullSafe(F.col("__first_batch"))).select(
+        *SALES_KEY, F.col("_batch_date").alias("rebuild_batch_date"), F.col("__first_batch").alias("incremental_batch_date"))
+
+
+def report_restatements(raw_sales: DataFrame) -> DataFrame:
+    """How each date's sales moved with every load: one row per date and load that changed it.
+
+    Of one load only a key's latest line counts, so a key has at most one
+    version a load. Each version adds its sale to its date and takes the one
+    before off the date that held it. `restatement` numbers a date's changes
+    from 0, its first figures.
+    """
+    p = "_loaded_at"
+    versions = latest_per_key(valid_sales(raw_sales), [*SALES_KEY, p], ["_source_file", "_source_row"])
+    sale = F.struct(F.to_date("transaction_time").alias("transaction_date"), F.lit(1).alias("__n"), F.col("amount").alias("__amount"))
+    before = F.lag("__sale").over(Window.partitionBy(*SALES_KEY).orderBy(p))
+    undone = F.when(F.col("__before").isNotNull(), F.struct(
+        F.col("__before.transaction_date"), F.lit(-1).alias("__n"), (-F.col("__before.__amount")).cast(AMOUNT_TYPE).alias("__amount")))
+    moves = versions.select(*SALES_KEY, p, sale.alias("__sale")).withColumn("__before", before).select(
+        p, F.explode(F.array_compact(F.array("__sale", undone))).alias("__move")).select(p, "__move.*")
+    changes = moves.groupBy("transaction_date", p).agg(
+        F.sum("__n").alias("__n"), F.sum("__amount").cast("decimal(25,2)").alias("sales_change")
+    ).where("__n != 0 OR sales_change != 0")
+    by_load = Window.partitionBy("transaction_date").orderBy(p)
+    return changes.select(
+        "transaction_date", p, (F.row_number().over(by_load) - 1).alias("restatement"),
+        F.sum("__n").over(by_load).alias("transactions"),
+        F.sum("sales_change").over(by_load).cast("decimal(25,2)").alias("total_sales"), "sales_change",
     )
 
 
@@ -187,6 +212,7 @@ __all__ = [
     "merge_upsert_stores",
     "rebuild_drift",
     "rebuild_fact_sales",
+    "report_restatements",
     "schema_change_guard",
     "store_history_scd2",
 ]

@@ -11,6 +11,7 @@ from salesflow.plans.duckdb_fragments import (
     STAGED_SALES,
     STAGED_STORES,
     STORES_DELTA,
+    money_sum,
     parse_money,
     parse_time,
 )
@@ -143,3 +144,23 @@ v AS (
 )
 SELECT *, valid_to IS NULL AS is_current FROM v
 """
+
+# The whole table as it stood after every load, compared with the load before.
+REPORT_RESTATEMENTS_SQL = f"""
+WITH {STAGED_SALES},
+loads AS (SELECT DISTINCT _loaded_at AS moment FROM landed_sales),
+state AS (
+  SELECT moment, CAST(transaction_time AS DATE) AS day, count(*) AS n, {money_sum('amount')} AS total
+  FROM (SELECT l.moment, s.*, row_number() OVER (PARTITION BY l.moment, store_token, transaction_id ORDER BY {LATEST_ORDER}) AS rn
+        FROM loads l JOIN stg_sales s ON s._loaded_at <= l.moment WHERE s.is_valid)
+  WHERE rn = 1 GROUP BY 1, 2),
+every AS (
+  SELECT l.moment, d.day, coalesce(n, 0) AS n, coalesce(total, 0) AS total
+  FROM loads l CROSS JOIN (SELECT DISTINCT day FROM state) d LEFT JOIN state s ON s.moment = l.moment AND s.day = d.day),
+compared AS (
+  SELECT *, coalesce(lag(n) OVER w, 0) AS n0, coalesce(lag(total) OVER w, 0) AS total0
+  FROM every WINDOW w AS (PARTITION BY day ORDER BY moment))
+SELECT day AS transaction_date, moment AS _loaded_at, row_number() OVER (PARTITION BY day ORDER BY moment) - 1 AS restatement,
+       n AS transactions, total AS total_sales, total - total0 AS sales_change
+FROM compared WHERE n != n0 OR total != total0
+"""

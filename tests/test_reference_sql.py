@@ -45,6 +45,10 @@ CASES = [
     (jobs.merge_upsert_stores, history_sql.MERGE_UPSERT_STORES_SQL),
     (jobs.backfill_by_run, history_sql.BACKFILL_BY_RUN_SQL),
     (jobs.rebuild_drift, history_sql.REBUILD_DRIFT_SQL),
+    (jobs.report_restatements, history_sql.REPORT_RESTATEMENTS_SQL),
+    (jobs.daily_sales_in_zone, analytics_sql.DAILY_SALES_IN_ZONE_SQL),
+    (jobs.group_sales_as_sold, analytics_sql.GROUP_SALES_AS_SOLD_SQL),
+    (jobs.field_quality_by_batch, audit_sql.FIELD_QUALITY_BY_BATCH_SQL),
     (jobs.date_moves, history_sql.DATE_MOVES_SQL),
     (jobs.dim_store_changes, history_sql.DIM_STORE_CHANGES_SQL),
     (jobs.correction_history, history_sql.CORRECTION_HISTORY_SQL),
