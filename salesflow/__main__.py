@@ -45,8 +45,7 @@ def _load(spark: SparkSession, wh: runs.Warehouse, args, at: int):
 
 
 def _transform(spark: SparkSession, wh: runs.Warehouse, args, at: int) -> None:
-    relations = runs.transform_all(wh, at, args.as_of)
-    views.publish_views(wh.store, wh.base)
+    relations = runs.transform_all(wh, at, args.as_of, publish=True)
     for row in runs.relation_sizes(spark, relations).collect():
         print(f"{row.relation:22s} {row.row_count}")
 

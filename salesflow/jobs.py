@@ -48,6 +48,15 @@ def default_load_time_micros(spark: SparkSession, folder: str) -> int:
     return latest + 3_600_000_000
 
 
+# The run that fills a warehouse made for one job.
+FIRST_RUN = 1
+
+
+def _new_warehouse(spark: SparkSession, purpose: str, **base: DataFrame) -> runs.Warehouse:
+    """A warehouse in a fresh folder that starts from `base`, tables left where they are."""
+    return runs.Warehouse.at(spark, work_folder(spark, purpose), base)
+
+
 # ------------------------------------------------------------------ parsing
 def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     return audit.parsed_timestamps(_t(spark, folder, "landed_sales"))
@@ -103,8 +112,16 @@ def seven_column_layout(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.seven_column_layout(*_inbox(spark, folder), _staged(spark))
 
 
+def _loaded_inbox(spark: SparkSession, folder: str) -> tuple[runs.Warehouse, DataFrame]:
+    files, lines = _inbox(spark, folder)
+    wh = _new_warehouse(spark, "load", inbox_files=files, inbox_lines=lines)
+    newest = files.agg(F.max(F.unix_micros("modified_at"))).first()[0] or 0
+    return wh, runs.run_load(wh, newest + 3_600_000_000)
+
+
 def load_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.load_outcomes(*_inbox(spark, folder), _staged(spark))
+    """Load the folder's inbox into a new warehouse; what became of each file."""
+    return _loaded_inbox(spark, folder)[1]
 
 
 def ingest_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,16 +143,25 @@ def inbox_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.archive_loaded_files(*_inbox(spark, folder), _staged(spark))
+    """Load the folder's inbox into a new warehouse; the files then left in the inbox."""
+    return _loaded_inbox(spark, folder)[0].inbox_files().select("file_name", "size_bytes")
 
 
 # -------------------------------------------------------------------- core
 def rebuild_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return core.rebuild_fact_sales(_t(spark, folder, "landed_sales"))
+    """Write the sales fact of a new warehouse from the folder's whole raw history."""
+    wh = _new_warehouse(spark, "rebuild")
+    runs.write_fact(wh, FIRST_RUN, core.rebuild_fact_sales(_t(spark, folder, "landed_sales")))
+    wh.store.commit(FIRST_RUN)
+    return wh.fact_sales()
 
 
 def rebuild_dim_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return core.rebuild_dim_stores(_t(spark, folder, "landed_stores"))
+    """Write the store dimension of a new warehouse from the folder's whole raw history."""
+    wh = _new_warehouse(spark, "rebuild")
+    wh.store.write_version("dim_stores", FIRST_RUN, core.rebuild_dim_stores(_t(spark, folder, "landed_stores")))
+    wh.store.commit(FIRST_RUN)
+    return wh.dim_stores()
 
 
 def dedup_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,11 +189,19 @@ def incremental_delta(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return core.incremental_fact_sales(_t(spark, folder, "landed_sales"), _t(spark, folder, "current_sales"))
+    """Merge newly loaded lines into the folder's sales fact, stored in a new warehouse."""
+    wh = _new_warehouse(spark, "increment", raw_sales=_t(spark, folder, "landed_sales"), fact_sales=_t(spark, folder, "current_sales"))
+    runs.update_sales(wh, FIRST_RUN)
+    wh.store.commit(FIRST_RUN)
+    return wh.fact_sales()
 
 
 def incremental_dim_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return core.incremental_dim_stores(_t(spark, folder, "landed_stores"), _t(spark, folder, "current_stores"))
+    """Merge newly loaded stores into the folder's dimension, stored in a new warehouse."""
+    wh = _new_warehouse(spark, "increment", raw_stores=_t(spark, folder, "landed_stores"), dim_stores=_t(spark, folder, "current_stores"))
+    runs.update_stores(wh, FIRST_RUN)
+    wh.store.commit(FIRST_RUN)
+    return wh.dim_stores()
 
 
 def merge_upsert_sales(spark: SparkSession, folder: str, since_micros: int = MERGE_WINDOW_START_MICROS) -> DataFrame:
@@ -179,7 +213,9 @@ def merge_upsert_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_change_guard(spark: SparkSession, folder: str) -> DataFrame:
-    return history.schema_change_guard(_t(spark, folder, "current_sales"), _t(spark, folder, "landed_sales"))
+    """Try to merge four deltas into the folder's sales fact; which were refused, and why."""
+    wh = _new_warehouse(spark, "guard", fact_sales=_t(spark, folder, "current_sales"))
+    return runs.try_deltas(wh, history.guard_deltas(_t(spark, folder, "landed_sales")))
 
 
 def backfill_by_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,7 +447,11 @@ def invalid_rate_alert(spark: SparkSession, folder: str, threshold: float = 0.05
 
 
 def invalid_sales_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.invalid_sales_extract(_t(spark, folder, "landed_sales"))
+    """Write the invalid lines as a table partitioned by batch date, and read it."""
+    extract = audit.invalid_sales_extract(_t(spark, folder, "landed_sales"))
+    path = work_folder(spark, "invalid-sales")
+    audit.write_invalid_sales_extract(extract, path)
+    return spark.read.schema(extract.schema).parquet(path).select(*extract.columns)
 
 
 def token_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,41 +467,27 @@ def replayed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------- runs
-def _warehouse_from(spark: SparkSession, folder: str, purpose: str, with_inbox: bool,
-                    copy: bool = False) -> runs.Warehouse:
-    """A new warehouse starting from the folder's tables: referenced in place,
-    or copied in when the catalog must show its raw tables as tables."""
-    base = {
-        "raw_sales": _t(spark, folder, "landed_sales"),
-        "raw_stores": _t(spark, folder, "landed_stores"),
-        "fact_sales": _t(spark, folder, "current_sales"),
-        "dim_stores": _t(spark, folder, "current_stores"),
-    }
-    if with_inbox:
-        base.update(inbox_files=_t(spark, folder, "inbox_files"), inbox_lines=_t(spark, folder, "inbox_lines"))
-    if not copy:
-        return runs.Warehouse.at(spark, work_folder(spark, purpose), base)
-    wh = runs.Warehouse.at(spark, work_folder(spark, purpose))
-    wh.adopt(**base)
-    return wh
+def _warehouse_from(spark: SparkSession, folder: str, purpose: str) -> runs.Warehouse:
+    """A new warehouse that starts from the folder's raw and core tables, left where they are."""
+    return _new_warehouse(
+        spark, purpose, raw_sales=_t(spark, folder, "landed_sales"), raw_stores=_t(spark, folder, "landed_stores"),
+        fact_sales=_t(spark, folder, "current_sales"), dim_stores=_t(spark, folder, "current_stores"))
 
 
 def transform_all(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Run the transform over the folder's raw and core tables in a new warehouse; relation sizes."""
-    wh = _warehouse_from(spark, folder, "transform", with_inbox=False)
-    relations = runs.transform_all(wh, default_load_time_micros(spark, folder), as_of)
-    views.publish_views(wh.store, wh.base)
+    wh = _warehouse_from(spark, folder, "transform")
+    relations = runs.transform_all(wh, default_load_time_micros(spark, folder), as_of, publish=True)
     return runs.relation_sizes(spark, relations)
 
 
 def daily_run(spark: SparkSession, folder: str, as_of: dt.date | str | None = None,
               loaded_at_micros: int | None = None) -> DataFrame:
     """Load the folder's inbox into a new warehouse, transform if anything loaded; relation sizes."""
-    wh = _warehouse_from(spark, folder, "daily", with_inbox=True)
+    wh = _warehouse_from(spark, folder, "daily")
+    wh.base.update(inbox_files=_t(spark, folder, "inbox_files"), inbox_lines=_t(spark, folder, "inbox_lines"))
     at = loaded_at_micros if loaded_at_micros is not None else default_load_time_micros(spark, folder)
-    _, relations = runs.daily_run(wh, at, as_of)
-    if "rpt_sales_by_date" in relations:
-        views.publish_views(wh.store, wh.base)
+    _, relations = runs.daily_run(wh, at, as_of, publish=True)
     sizes = {n: relations[n] for n in ["raw_sales", "raw_stores", "dim_stores", "fact_sales",
                                        "rpt_batch_processing", "rpt_sales_by_date", "rpt_top_stores"]
              if n in relations}
@@ -471,7 +497,27 @@ def daily_run(spark: SparkSession, folder: str, as_of: dt.date | str | None = No
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     """Transform the folder's tables in a new warehouse, publish it and list the catalog."""
-    wh = _warehouse_from(spark, folder, "publish", with_inbox=False, copy=True)
-    runs.transform_all(wh, default_load_time_micros(spark, folder))
-    views.publish_views(wh.store)
+    wh = _warehouse_from(spark, folder, "publish")
+    runs.transform_all(wh, default_load_time_micros(spark, folder), publish=True)
     return views.published_relations(spark)
+
+
+def reopen_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Transform and publish, forget every name as a new session would, and open them again from the warehouse."""
+    wh = _warehouse_from(spark, folder, "reopen")
+    runs.transform_all(wh, default_load_time_micros(spark, folder), publish=True)
+    views.withdraw(spark)
+    views.reopen(runs.Warehouse.at(spark, wh.store.root).store)
+    names = [(r.namespace, r.relation) for r in views.published_relations(spark).collect()]
+    rows = [(ns, name, spark.table(f"{ns}.{name}").count()) for ns, name in names]
+    return spark.createDataFrame(rows, "namespace string, relation string, row_count bigint")
+
+
+def audit_after_load(spark: SparkSession, folder: str, loaded_at_micros: int = 1_715_133_600_000_000,
+                     as_of: dt.date | str = "2024-05-08") -> DataFrame:
+    """Publish the folder's raw sales, load its inbox without a transform, and read the published load audit."""
+    files, lines = _inbox(spark, folder)
+    wh = _new_warehouse(spark, "audit", raw_sales=_t(spark, folder, "landed_sales"), inbox_files=files, inbox_lines=lines)
+    views.publish_views(wh.store, wh.base, as_of)
+    runs.run_load(wh, loaded_at_micros)
+    return spark.table("reporting.rpt_batch_processing")

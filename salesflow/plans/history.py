@@ -7,10 +7,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesflow.operators.latest import earliest_run_order, latest_per_key
-from salesflow.operators.schema_guard import schema_differences
 from salesflow.plans.core import (
     dedup_sales,
     dedup_stores,
@@ -189,20 +187,6 @@ def guard_deltas(raw_sales: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def schema_change_guard(fact: DataFrame, raw_sales: DataFrame) -> DataFrame:
-    """Which candidate deltas the guard accepts, and the offending columns of the others."""
-    rows = []
-    for name, delta in guard_deltas(raw_sales).items():
-        diff = schema_differences(delta.schema, fact.schema)
-        rows.append((name, not diff, ",".join(diff) if diff else None))
-    schema = T.StructType([
-        T.StructField("delta_name", T.StringType()),
-        T.StructField("passes", T.BooleanType()),
-        T.StructField("difference", T.StringType()),
-    ])
-    return fact.sparkSession.createDataFrame(rows, schema)
-
-
 __all__ = [
     "backfill_by_run",
     "correction_history",
@@ -213,6 +197,5 @@ __all__ = [
     "rebuild_drift",
     "rebuild_fact_sales",
     "report_restatements",
-    "schema_change_guard",
     "store_history_scd2",
 ]

@@ -18,6 +18,7 @@ same commit as the rows it produced).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -25,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesflow.plans import reports
+from salesflow.operators.schema_guard import SchemaChangeError, assert_same_columns
+from salesflow.plans import reports, views
 from salesflow.plans.core import (
     high_water_mark_micros,
     rebuild_dim_stores,
@@ -53,6 +55,8 @@ from salesflow.sources.store import TableStore
 from salesflow.operators.materialize import Materializer
 from salesflow.plans.ingest import with_lineage
 
+log = logging.getLogger(__name__)
+
 INBOX_FILES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("size_bytes", T.LongType()),
@@ -63,6 +67,7 @@ INBOX_LINES_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),
 ])
+OUTCOMES_SCHEMA = "file_name string, entity string, status string, rows_loaded bigint"
 
 # A run that changes the inbox or core tables is committed under its run id;
 # this id marks the adoption of existing tables into a new warehouse.
@@ -160,9 +165,8 @@ def _with_fact_date(df: DataFrame) -> DataFrame:
 
 def write_fact(wh: "Warehouse", run_id: int, fact: DataFrame) -> None:
     """Write a whole sales fact as a date-partitioned version (full refresh)."""
-    mark = fact.agg(F.max(F.unix_micros("_loaded_at"))).first()[0]
     wh.store.write_partitioned_version("fact_sales", run_id, _with_fact_date(fact.select(*FACT_SALES_SCHEMA.fieldNames())),
-                                       FACT_PARTITION, None, mark)
+                                       FACT_PARTITION, None)
 
 
 def fact_mark_micros(wh: "Warehouse") -> int | None:
@@ -180,16 +184,12 @@ def merge_fact_by_date(wh: "Warehouse", run_id: int, delta: DataFrame) -> None:
     keys it updates (found by a scan of the key and time columns only). They
     number at most the calendar days covered, so they are collected; those
     partitions are read, merged and written, and every other partition is
-    kept by reference. A date left without rows disappears.
+    kept by reference. A date left without rows disappears. A delta whose
+    columns differ from the table's is refused before anything is written.
     """
-    manifest = wh.store.manifest("fact_sales")
-    previous_mark = manifest["mark_micros"] if manifest else high_water_mark_micros(wh.fact_sales())
-    delta_mark = delta.agg(F.max(F.unix_micros("_loaded_at"))).first()[0]
-    marks = [m for m in (previous_mark, delta_mark) if m is not None]
-    mark = max(marks) if marks else None
-    if manifest is None:
-        merged = merge_sales(wh.fact_sales(), delta)
-        wh.store.write_partitioned_version("fact_sales", run_id, _with_fact_date(merged), FACT_PARTITION, None, mark)
+    assert_same_columns(delta.schema, FACT_SALES_SCHEMA)
+    if wh.store.manifest("fact_sales") is None:
+        write_fact(wh, run_id, merge_sales(wh.fact_sales(), delta))
         return
     current = _with_fact_date(wh.fact_sales().select(*SALES_KEY, "transaction_time"))
     keys = delta.select(*[F.col(k).alias(f"__k_{k}") for k in SALES_KEY])
@@ -202,7 +202,7 @@ def merge_fact_by_date(wh: "Warehouse", run_id: int, delta: DataFrame) -> None:
     folders = [_date_folder(d) for d in touched]
     target = wh.store.read_partitions("fact_sales", FACT_SALES_SCHEMA, folders)
     merged = merge_sales(target, delta)
-    wh.store.write_partitioned_version("fact_sales", run_id, _with_fact_date(merged), FACT_PARTITION, folders, mark)
+    wh.store.write_partitioned_version("fact_sales", run_id, _with_fact_date(merged), FACT_PARTITION, folders)
 
 
 def recent_fact(wh: "Warehouse", dates: int) -> DataFrame:
@@ -236,8 +236,8 @@ def run_load(
 ) -> DataFrame:
     """Load the inbox: append raw rows, then archive the loaded files.
 
-    Returns the per-file outcomes (file_name, entity, status, rows_loaded),
-    a small relation with one row per candidate file. `only_files` and
+    Returns the per-file outcomes (file_name, entity, status, rows_loaded) as
+    stored with the run. Published raw tables show the new rows at once. `only_files` and
     `archive=False` restrict the run to some files or stop it before
     archiving, as an operator does when replaying part of a load by hand.
     `inbox` gives (files, lines) read from elsewhere, such as a folder of
@@ -254,11 +254,9 @@ def run_load(
         stamped = with_lineage(parsed, loaded_at_micros)
         wh.store.append_run("raw_sales", run, stamped.where(F.col("entity") == "sales").select(*RAW_SALES_COLUMNS))
         wh.store.append_run("raw_stores", run, stamped.where(F.col("entity") == "stores").select(*RAW_STORES_COLUMNS))
-        # One row per candidate file: small enough to hold as a local relation.
-        result = wh.spark.createDataFrame(
-            outcomes.select("file_name", "entity", "status", "rows_loaded").collect(),
-            "file_name string, entity string, status string, rows_loaded bigint",
-        )
+        views.show_load(wh.store, run)
+        report = wh.store.write_version("load_outcomes", run, outcomes.select("file_name", "entity", "status", "rows_loaded"))
+        result = wh.spark.read.schema(OUTCOMES_SCHEMA).parquet(report)
         if archive and inbox is None:
             all_files, all_lines = wh.inbox_files(), wh.inbox_lines()
             left = remaining_inbox(all_files, result)
@@ -277,26 +275,56 @@ RELATIONS = [
 REPORTS = [name for name in RELATIONS if name.startswith("rpt_")]
 
 
-def transform_all(wh: Warehouse, run_micros: int, as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
-    """Stage, merge both core tables, commit them together and build the reports.
+def update_stores(wh: Warehouse, run_id: int) -> None:
+    """Write the store dimension with the raw rows loaded after its mark merged in."""
+    dim = wh.dim_stores()
+    wh.store.write_version("dim_stores", run_id, merge_stores(dim, stores_delta(wh.raw_stores(), high_water_mark_micros(dim))))
+
+
+def update_sales(wh: Warehouse, run_id: int) -> None:
+    """Write the sales fact with the raw rows loaded after its mark merged in."""
+    with Materializer() as keep:
+        merge_fact_by_date(wh, run_id, keep(sales_delta(wh.raw_sales(), fact_mark_micros(wh))))
+
+
+def try_deltas(wh: Warehouse, deltas: dict[str, DataFrame]) -> DataFrame:
+    """Merge each delta into the sales fact, if its columns allow it.
+
+    One row per delta: delta_name, passes, and difference, the columns for
+    which it was refused. A refused delta writes nothing.
+    """
+    rows = []
+    for run_id, (name, delta) in enumerate(deltas.items(), 1):
+        try:
+            merge_fact_by_date(wh, run_id, delta)
+            wh.store.commit(run_id)
+            rows.append((name, True, None))
+        except SchemaChangeError as refused:
+            rows.append((name, False, ",".join(refused.differences)))
+    return wh.spark.createDataFrame(rows, "delta_name string, passes boolean, difference string")
+
+
+def transform_all(wh: Warehouse, run_micros: int, as_of: dt.date | str | None = None, publish: bool = False) -> dict[str, DataFrame]:
+    """Stage, merge both core tables, commit them together, build the reports and publish.
 
     Returns every relation by name, the reports computed over the merged
-    tables. If a report fails, the core tables are as they were before.
+    tables. If any step fails, the core tables and what was published are as
+    they were before.
     """
-    raw_sales, raw_stores = wh.raw_sales(), wh.raw_stores()
-    dim, fact = wh.dim_stores(), wh.fact_sales()
-    with Materializer() as keep:
-        store_delta = keep(stores_delta(raw_stores, high_water_mark_micros(dim)))
-        sale_delta = keep(sales_delta(raw_sales, fact_mark_micros(wh)))
-        wh.store.write_version("dim_stores", run_micros, merge_stores(dim, store_delta))
-        merge_fact_by_date(wh, run_micros, sale_delta)
+    update_stores(wh, run_micros)
+    update_sales(wh, run_micros)
+    published = publish and views.is_published(wh.store)
     wh.store.commit(run_micros)
     try:
-        relations = _relations(wh, raw_sales, raw_stores, as_of)
+        relations = _relations(wh, wh.raw_sales(), wh.raw_stores(), as_of)
         for name in REPORTS:
             relations[name] = _held(relations[name])
+        if publish:
+            views.publish_views(wh.store, wh.base)
     except Exception:
         wh.store.revert(run_micros)
+        if published:
+            views.reopen(wh.store)
         raise
     return relations
 
@@ -340,13 +368,15 @@ def daily_run(
     loaded_at_micros: int,
     as_of: dt.date | str | None = None,
     inbox: tuple[DataFrame, DataFrame] | None = None,
+    publish: bool = False,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Load the inbox; if any file loaded, transform. Returns (outcomes, relations)."""
     outcomes = run_load(wh, loaded_at_micros, inbox=inbox)
-    loaded = outcomes.where(F.col("status") == "loaded").count()
+    found, loaded = outcomes.agg(F.count(F.lit(1)), F.count_if(F.col("status") == "loaded")).first()
+    log.info("files found: %d, loaded: %d", found, loaded)
     relations: dict[str, DataFrame] = {"raw_sales": wh.raw_sales(), "raw_stores": wh.raw_stores()}
     if loaded > 0:
-        relations.update(transform_all(wh, loaded_at_micros + 1, as_of))
+        relations.update(transform_all(wh, loaded_at_micros + 1, as_of, publish))
     else:
         relations.update({"dim_stores": wh.dim_stores(), "fact_sales": wh.fact_sales()})
     return outcomes, relations

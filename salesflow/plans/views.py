@@ -9,12 +9,16 @@ and limits as the DataFrame plans, so the two cannot drift apart unnoticed
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.functions.parsing import parse_amount_sql, parse_timestamp_sql
 from salesflow.functions.validation import MAX_STORE_NAME_CHARS
 from salesflow.schemas import (
     BATCH_REPORT_DATES,
+    DIM_STORES_SCHEMA,
+    FACT_SALES_SCHEMA,
     RAW_SALES_SCHEMA,
     RAW_STORES_SCHEMA,
     SALES_REPORT_DATES,
@@ -24,6 +28,10 @@ from salesflow.schemas import (
 from salesflow.sources.store import TableStore
 
 NAMESPACES = ["raw", "staging", "core", "reporting"]
+RAW_TABLES = {"raw_sales": RAW_SALES_SCHEMA, "raw_stores": RAW_STORES_SCHEMA}
+
+# Notes which files outside the store its published raw tables include.
+PUBLISHED = "_published.json"
 
 STG_SALES_SQL = f"""
 SELECT store_token, transaction_id, receipt_token, user_role,
@@ -69,11 +77,11 @@ ORDER BY batch_date DESC NULLS FIRST
 def _per_store_on_latest(n: int) -> str:
     return f"""
 per_store AS (
-  SELECT CAST(transaction_time AS DATE) AS transaction_date, store_token,
-         CAST(sum(amount) AS DECIMAL(25,2)) AS store_total_sales, count(*) AS transactions
+  SELECT transaction_date, store_token, CAST(sum(amount) AS DECIMAL(25,2)) AS store_total_sales, count(*) AS transactions
   FROM core.fact_sales
-  WHERE CAST(transaction_time AS DATE) IN (
-    SELECT d FROM (SELECT DISTINCT CAST(transaction_time AS DATE) AS d FROM core.fact_sales ORDER BY d DESC LIMIT {n}))
+  WHERE transaction_date >= (
+    SELECT min(d) FROM (SELECT DISTINCT transaction_date AS d FROM core.fact_sales
+                        WHERE transaction_date IS NOT NULL ORDER BY d DESC LIMIT {n}))
   GROUP BY 1, 2
 ),
 ranked AS (
@@ -129,72 +137,111 @@ def _drop(spark: SparkSession, qualified: str) -> None:
     spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {qualified}")
 
 
-def _publish_partitioned(spark: SparkSession, store: TableStore, name: str, manifest: dict) -> None:
-    """A partitioned catalog table whose partitions sit where the manifest says."""
-    col = manifest["partition_col"]
-    schema = spark.read.parquet(store.path_of(name, next(iter(manifest["partitions"].values())))).schema \
-        if manifest["partitions"] else None
-    columns = _ddl_columns(schema) + ", " if schema is not None else ""
-    spark.sql(
-        f"CREATE TABLE core.{name} ({columns}`{col}` DATE) USING parquet "
-        f"PARTITIONED BY (`{col}`) LOCATION '{store.path_of(name)}'"
-    )
-    specs = []
-    for folder, rel in manifest["partitions"].items():
-        value = folder.split("=", 1)[1]
-        if value == "__HIVE_DEFAULT_PARTITION__":
-            continue
-        specs.append(f"PARTITION (`{col}` = DATE'{value}') LOCATION '{store.path_of(name, rel)}'")
+def _add_partitions(spark: SparkSession, table: str, folders: dict[str, str]) -> None:
+    """Add partitions to a table: their values as SQL, and the folder of each."""
+    specs = [f"PARTITION ({value}) LOCATION '{folder}'" for value, folder in folders.items()]
     for i in range(0, len(specs), 500):
-        spark.sql(f"ALTER TABLE core.{name} ADD " + " ".join(specs[i:i + 500]))
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(specs[i:i + 500]))
+
+
+def _publish_fact(store: TableStore) -> None:
+    """A catalog table over the fact, with its partitions where the manifest says."""
+    manifest = store.manifest("fact_sales") or {"partitions": {}}
+    store.ensure_folder("fact_sales")
+    store.spark.sql(
+        f"CREATE TABLE core.fact_sales ({_ddl_columns(FACT_SALES_SCHEMA)}, transaction_date DATE) USING parquet "
+        f"PARTITIONED BY (transaction_date) LOCATION '{store.path_of('fact_sales')}'"
+    )
+    value = lambda folder: "NULL" if folder.endswith("=__HIVE_DEFAULT_PARTITION__") else f"DATE'{folder.split('=', 1)[1]}'"
+    _add_partitions(store.spark, "core.fact_sales", {
+        f"transaction_date = {value(folder)}": store.path_of("fact_sales", rel) for folder, rel in manifest["partitions"].items()})
+
+
+def _publish_raw(store: TableStore, name: str, schema, base: list[str]) -> None:
+    """A catalog table over the finished load runs, and over `base`, files the warehouse started from."""
+    store.ensure_folder(name)
+    store.spark.sql(
+        f"CREATE TABLE raw.{name} ({_ddl_columns(schema)}, load_run BIGINT) USING parquet "
+        f"PARTITIONED BY (load_run) LOCATION '{store.path_of(name)}'"
+    )
+    folders = {f"load_run = {run}": store.path_of(name, f"load_run={run}") for run in store.raw_runs(name)}
+    folders |= {f"load_run = {-i}": path for i, path in enumerate(base, 1)}
+    _add_partitions(store.spark, f"raw.{name}", folders)
 
 
-def _folders(table: DataFrame) -> list[str]:
-    """The paths that hold a table's files: whole folders where all of their files belong to it."""
+def _folders(store: TableStore, name: str, table: DataFrame) -> list[str]:
+    """Folders that hold exactly a table's files.
+
+    A catalog partition is a whole folder, so a table whose files lie among
+    others is copied into the store, once.
+    """
     by_folder: dict[str, set[str]] = {}
     for file in table.inputFiles():
         by_folder.setdefault(file.rsplit("/", 1)[0], set()).add(file)
-    whole = lambda folder, files: len(files) > 1 and set(table.sparkSession.read.parquet(folder).inputFiles()) == files
-    return sorted(path for folder, files in by_folder.items() for path in ([folder] if whole(folder, files) else files))
+    if all(set(store.spark.read.parquet(folder).inputFiles()) == files for folder, files in by_folder.items()):
+        return sorted(by_folder)
+    start = f"{name}_start"
+    if not store.raw_runs(start):
+        store.append_run(start, 0, table.select(*RAW_TABLES[name].fieldNames()))
+    return [store.path_of(start, "load_run=0")]
 
 
-def publish_views(store: TableStore, base: dict[str, DataFrame] | None = None) -> None:
+def publish_views(store: TableStore, base: dict[str, DataFrame] | None = None, as_of: dt.date | str | None = None) -> None:
     """(Re)create the four namespaces, the raw and core tables and the views.
 
-    Raw tables are tables over the warehouse's load runs; when the warehouse
-    starts from referenced base tables, `raw.<name>` is a view over the base
-    files plus the table of load runs (`raw.<name>_loads`). Core tables point
-    at their current committed version. Re-publishing replaces every
-    definition, never duplicates it.
+    Raw tables lie over the warehouse's load runs and over `base`, the tables
+    it started from. Core tables point at their current
+    committed version. Re-publishing replaces every definition, never
+    duplicates it. Where the files lie is noted in the store, so that `reopen`
+    can bring the names back in a session with another catalog. Reports show
+    the date they are read as their snapshot date, or `as_of` if given.
     """
+    raw = {name: _folders(store, name, base[name]) for name in RAW_TABLES if name in (base or {})}
+    store.write_json({"raw": raw, "as_of": str(as_of) if as_of else None}, PUBLISHED)
+    reopen(store)
+
+
+def reopen(store: TableStore) -> None:
+    """Make everything published from this store readable by name, running no transform."""
+    published = store.read_json(PUBLISHED)
+    if published is None:
+        raise FileNotFoundError(f"nothing was published from {store.root}")
+    today = f"DATE'{published['as_of']}'" if published["as_of"] else "current_date()"
     spark = store.spark
-    base = base or {}
     for ns in NAMESPACES:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{store.path_of('_catalog', ns + '.db')}'")
-    for name, schema in [("raw_sales", RAW_SALES_SCHEMA), ("raw_stores", RAW_STORES_SCHEMA)]:
-        loads = f"raw.{name}_loads" if name in base else f"raw.{name}"
-        _drop(spark, f"raw.{name}")
-        _drop(spark, f"raw.{name}_loads")
-        store.ensure_folder(name)
-        spark.sql(
-            f"CREATE TABLE {loads} ({_ddl_columns(schema)}, load_run BIGINT) USING parquet "
-            f"PARTITIONED BY (load_run) LOCATION '{store.path_of(name)}'"
-        )
-        spark.sql(f"ALTER TABLE {loads} RECOVER PARTITIONS")
-        if name in base:
-            cols = ", ".join(f"`{c}`" for c in schema.fieldNames())
-            sources = " UNION ALL ".join(f"SELECT {cols} FROM parquet.`{path}`" for path in _folders(base[name]))
-            spark.sql(f"CREATE VIEW raw.{name} AS {sources} UNION ALL SELECT {cols} FROM {loads}")
-    for name in ["dim_stores", "fact_sales"]:
-        _drop(spark, f"core.{name}")
-        manifest = store.manifest(name)
-        path = store.current_path(name)
-        if manifest is not None:
-            _publish_partitioned(spark, store, name, manifest)
-        elif path is not None:
-            spark.sql(f"CREATE TABLE core.{name} USING parquet LOCATION '{path}'")
+    withdraw(spark)
+    for name, schema in RAW_TABLES.items():
+        _publish_raw(store, name, schema, published["raw"].get(name, []))
+    _publish_fact(store)
+    stores = store.current_path("dim_stores") or store.path_of("dim_stores")
+    store.ensure_folder("dim_stores")
+    spark.sql(f"CREATE TABLE core.dim_stores ({_ddl_columns(DIM_STORES_SCHEMA)}) USING parquet LOCATION '{stores}'")
     for (ns, name), body in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {ns}.{name} AS {body}")
+        spark.sql(f"CREATE OR REPLACE VIEW {ns}.{name} AS {body.replace('current_date()', today)}")
+
+
+def withdraw(spark: SparkSession) -> None:
+    """Forget the published names; the files stay."""
+    for name in [*(f"{ns}.{view}" for ns, view in VIEWS), *(f"raw.{name}" for name in RAW_TABLES), "core.dim_stores", "core.fact_sales"]:
+        _drop(spark, name)
+
+
+def is_published(store: TableStore) -> bool:
+    """Whether this session's catalog names this store's raw tables."""
+    spark, table = store.spark, "raw.raw_sales"
+    if not spark.catalog.tableExists(table):
+        return False
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return about is not None and about["data_type"] == store.full_path("raw_sales")
+
+
+def show_load(store: TableStore, run: int) -> None:
+    """Add a load's rows to the published raw tables, if this store's are published."""
+    if is_published(store):
+        for name in RAW_TABLES:
+            _add_partitions(store.spark, f"raw.{name}", {f"load_run = {run}": store.path_of(name, f"load_run={run}")})
+            store.spark.catalog.refreshTable(f"raw.{name}")
 
 
 def published_relations(spark: SparkSession) -> DataFrame:

@@ -29,6 +29,7 @@ import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION_DIR = re.compile(r"^v=(\d+)\.run=(\d+)$")
@@ -66,6 +67,30 @@ class TableStore:
     def path_of(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def full_path(self, *parts: str) -> str:
+        """A path with its file system, as catalogs show it."""
+        return self._fs().makeQualified(self._path(*parts)).toString()
+
+    def read_json(self, *parts: str) -> dict | None:
+        """A small JSON file of the store, None if there is none."""
+        fs, file = self._fs(), self._path(*parts)
+        if not fs.exists(file):
+            return None
+        stream = fs.open(file)
+        try:
+            java = self.spark._jvm.java
+            reader = java.io.BufferedReader(java.io.InputStreamReader(stream, "UTF-8"))
+            return json.loads("\n".join(iter(reader.readLine, None)))
+        finally:
+            stream.close()
+
+    def write_json(self, content: dict, *parts: str) -> None:
+        out = self._fs().create(self._path(*parts), True)
+        try:
+            out.write(bytearray(json.dumps(content), "utf-8"))
+        finally:
+            out.close()
+
     # ------------------------------------------------------------------ runs
     def committed_runs(self) -> set[int]:
         return {int(c.split("=", 1)[1]) for c in self._children(COMMITS) if c.startswith("run=")}
@@ -141,19 +166,7 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             return None
-        fs = self._fs()
-        file = self.spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{MANIFEST}")
-        if not fs.exists(file):
-            return None
-        stream = fs.open(file)
-        try:
-            reader = self.spark._jvm.java.io.BufferedReader(
-                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            text = "\n".join(iter(reader.readLine, None))
-        finally:
-            stream.close()
-        return json.loads(text)
+        return self.read_json(name, path.rsplit("/", 1)[1], MANIFEST)
 
     def read_partitions(self, name: str, schema: T.StructType, values: list[str] | None = None) -> DataFrame:
         """Rows of a partitioned table, all partitions or only `values` (partition folder names)."""
@@ -174,16 +187,17 @@ class TableStore:
         rows: DataFrame,
         partition_col: str,
         replaced: list[str] | None,
-        mark_micros: int | None,
     ) -> str:
         """Write `rows` (with `partition_col`) as the table's next version.
 
         `replaced` lists the partition folder names the rows replace; every
         other partition of the current version is kept by reference. None
         replaces the whole table. A replaced partition with no new rows
-        disappears, so a row that moved leaves no stale copy behind.
+        disappears, so a row that moved leaves no stale copy behind. The
+        table's mark is the greatest `_loaded_at` it holds.
         """
-        previous = (self.manifest(name) or {}).get("partitions", {}) if replaced is not None else {}
+        kept_from = (self.manifest(name) or {}) if replaced is not None else {}
+        previous = kept_from.get("partitions", {})
         taken = self._versions(name)
         number = (taken[-1][0] + 1) if taken else 1
         folder = f"v={number}.run={run_id}"
@@ -197,12 +211,10 @@ class TableStore:
         written = [c for c in self._children(name, folder) if c.startswith(f"{partition_col}=")]
         keep = {k: v for k, v in previous.items() if k not in set(replaced or [])}
         keep.update({c: f"{folder}/{c}" for c in written})
+        newest = self.spark.read.schema(rows.schema).parquet(path).agg(F.max(F.unix_micros("_loaded_at"))).first()[0]
+        mark_micros = max((m for m in (newest, kept_from.get("mark_micros")) if m is not None), default=None)
         manifest = {"partition_col": partition_col, "partitions": dict(sorted(keep.items())), "mark_micros": mark_micros}
-        out = self._fs().create(self._path(name, folder, MANIFEST), True)
-        try:
-            out.write(bytearray(json.dumps(manifest), "utf-8"))
-        finally:
-            out.close()
+        self.write_json(manifest, name, folder, MANIFEST)
         return path
 
     # ------------------------------------------------------ run-partitioned raw
