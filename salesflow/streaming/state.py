@@ -100,4 +100,4 @@ def touched_partitions(store, table: str, lines: DataFrame, line_count: int) ->
 
 def write_state(store, table: str, run_id: int, state: DataFrame, replaced: list[str] | None) -> None:
     """Write state rows as a new partitioned version replacing `replaced` (None: all)."""
-    store.write_partitioned_version(table, run_id, _dated(state.select(*STATE_COLUMNS)), STATE_PARTITION, replaced, None)
+    store.write_partitioned_version(table, run_id, _dated(state.select(*STATE_COLUMNS)), STATE_PARTITION, replaced)
