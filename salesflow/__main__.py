@@ -9,7 +9,8 @@
 file to the processed folder (default: `<inbox>/../processed`); failed and
 skipped files stay. `transform` merges new raw rows into the core tables,
 commits them together and publishes the four namespaces of tables and
-views. `run` loads, then transforms only if a file loaded. `check` prints the
+views. Published names last beyond the command only in a persistent catalog;
+with Spark's in-memory one, `salesflow.plans.views.reopen` brings them back. `run` loads, then transforms only if a file loaded. `check` prints the
 nine data checks and exits non-zero if one fails. Run it with spark-submit
 (or plain python) so Spark's own settings apply; set spark.checkpoint.dir.
 """
