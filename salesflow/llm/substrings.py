@@ -11,10 +11,11 @@ of all positions is moved between machines:
 * Every window of `window` words is assigned to its anchor, the smallest hash
   of the short word runs in it. Neighbouring windows mostly share an anchor and
   form a block. Equal windows have equal anchors wherever they stand, so a
-  window whose anchor occurs once occurs once itself. A block whose anchor
-  repeats always within the same block is a factor as a whole.
+  window that occurs twice does so within one block or in two with one anchor.
+  A block whose anchor repeats always within the same block is a factor as a whole.
 * What remains are blocks at the boundaries of factors, whose anchor repeats
-  but whose words differ in places. There each window is looked up by itself.
+  but whose words differ in places, and single blocks that hold a window twice,
+  as where a phrase is repeated back to back. There each window is looked up by itself.
 """
 
 from __future__ import annotations
@@ -80,6 +81,16 @@ def blocks(group: list[list[bytes]], window: int, anchor_words: int) -> tuple[np
     return text[first], start[first], count, anchors[first], whole, runs, first
 
 
+def holds_twice(runs: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which blocks hold some window more than once, from the last two arrays of `blocks`."""
+    order = np.argsort(runs, kind="stable")
+    block = np.repeat(np.arange(len(first)), np.diff(first, append=len(runs)))[order]
+    again = (runs[order][1:] == runs[order][:-1]) & (block[1:] == block[:-1])
+    out = np.zeros(len(first), bool)
+    out[block[1:][again]] = True
+    return out
+
+
 def find_factors(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
     """Windows of each document that occur elsewhere too, in the same document or another.
 
@@ -94,23 +105,23 @@ def find_factors(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANCH
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, group in _grouped(t.split() for t in texts(batch)):
-                text, start, count, anchor, whole, _, _ = blocks(group, window, anchor_words)
+                text, start, count, anchor, whole, runs, at = blocks(group, window, anchor_words)
                 rows = batch.select(["doc_id", "version"]).take(pa.array(first + text))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("version"), pa.array(start, pa.int32()), pa.array(count, pa.int32()), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))],
-                    ["doc_id", "version", "start", "count", "anchor", "block"],
+                    [rows.column("doc_id"), rows.column("version"), pa.array(start, pa.int32()), pa.array(count, pa.int32()), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(holds_twice(runs, at))],
+                    ["doc_id", "version", "start", "count", "anchor", "block", "twice"],
                 )
 
-    found = plain.mapInArrow(index, f"doc_id {kind}, version int, start int, count int, anchor long, block long")
+    found = plain.mapInArrow(index, f"doc_id {kind}, version int, start int, count int, anchor long, block long, twice boolean")
     repeated = (
         found.groupBy("anchor")
-        .agg(F.count(F.lit(1)).alias("n"), (F.min("block") == F.max("block")).alias("whole"), F.min("doc_id").alias("source"))
-        .where("n > 1")
-        .drop("n")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"), (F.min("block") == F.max("block")).alias("same"), F.min("doc_id").alias("source"))
+        .where("n > 1 or twice")
+        .select("anchor", F.expr("n > 1 and same").alias("whole"), "source")
     )
     pieces = F.struct("start", "count", "source")
     known = save(
-        found.drop("block").join(save(repeated), "anchor").groupBy("doc_id", "version")
+        found.drop("block", "twice").join(save(repeated), "anchor").groupBy("doc_id", "version")
         .agg(F.collect_list(F.when(F.col("whole"), pieces)).alias("pieces"), F.collect_list(F.when(~F.col("whole"), F.col("start"))).alias("open"))
     )
 

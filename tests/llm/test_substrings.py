@@ -48,6 +48,16 @@ def test_cuts_what_a_count_of_all_windows_cuts(spark, window, anchor):
         assert row.text == (b" ".join(kept).decode() if row.n_removed else texts[k])
 
 
+@pytest.mark.parametrize("phrase", [1, 2, 11, 28, 29, 40])
+def test_cuts_a_phrase_that_only_one_document_repeats(spark, phrase):
+    words = [f"w{k}" for k in range(phrase)]
+    texts = [" ".join(["before", *words * (100 // phrase + 2), "after"]), "another text", " ".join(f"x{k}" for k in range(90))]
+    got = {r.doc_id: r for r in substrings.drop_repeats(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    for k, (n, kept) in enumerate(plain_cut(texts, 35)):
+        assert (got[k].n_words, got[k].text.encode().split()) == (n, kept)
+    assert got[0].n_removed > 0 == got[1].n_removed
+
+
 def test_odd_tables(spark):
     assert substrings.drop_repeats(spark.createDataFrame([], DOCS)).count() == 0
     long = " ".join(f"w{k}" for k in range(50))
