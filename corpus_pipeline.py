@@ -26,9 +26,18 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group."""
-    others = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group: the smallest id's, also where ids are repeated or missing.
+
+    Rows with one id are told apart by a hash of all columns. Of rows that are
+    equal throughout one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64(*docs.columns).alias("version"))
+    save = CheckpointTables(spark, "near-duplicates")
+    near = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    spare = save(near.groupBy(F.col("doc_id").alias("__row")).agg(F.count(F.lit(1)).alias("n"), F.first("component_id").alias("first")).where("n > 1 or __row != first"))
+    marked = docs.withColumn("__row", row)
+    equal = marked.join(spare.where("__row = first").select("__row"), "__row", "left_semi").dropDuplicates(["__row"])
+    return marked.join(spare.select("__row"), "__row", "left_anti").union(equal).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
