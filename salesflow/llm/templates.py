@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.words import run_hashes, texts
+from salesflow.llm.words import BASE, mixed, run_hashes, texts
 from salesflow.operators.materialize import CheckpointTables
 
 
@@ -65,15 +65,17 @@ _NAME = np.uint64(xxhash.xxh64_intdigest("<name>") & ~7)
 class Templates:
     """Template windows of texts; remembers the codes of words seen."""
 
-    def __init__(self, window: int):
-        self.window = window
+    def __init__(self) -> None:
         self.codes: dict[bytes, int] = {}
 
-    def windows(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of every window by start position, and which words fill slots.
+    def windows(self, words: list[bytes], sizes: list[int], within: bool) -> tuple[list[tuple[int, np.ndarray, np.ndarray, bool]], np.ndarray]:
+        """Windows of each size, and which words fill slots.
 
-        Windows that are mostly slots say nothing and get hash 0. A text shorter
-        than a window is one window.
+        Windows come as size, start positions, hashes and whether the first word
+        is taken as a plain word though it looks like a name. With `within`, those
+        are added: a question may be copied behind a heading, where nothing tells
+        that a sentence begins. Windows that are mostly slots say nothing and get
+        hash 0.
         """
         if len(self.codes) > _CACHE:
             self.codes.clear()
@@ -86,35 +88,50 @@ class Templates:
         begins[1:] = flags[:-1] & _ENDS > 0
         name = (flags & _CAPITAL > 0) & ~begins
         slot = name | (flags & _SLOT > 0)
-        size = min(self.window, len(words))
-        if not size:
-            return np.empty(0, np.uint64), slot
-        hashes = run_hashes(np.where(name, _NAME, own & ~np.uint64(7)), size)
-        slots = np.convolve(slot, np.ones(size, np.int64), "valid")
-        return np.where(2 * slots > size, 0, hashes), slot
-
-
-def template_windows(rows: DataFrame, key: str, window: int, marked: bytes | None = None) -> DataFrame:
+        plain = own & ~np.uint64(7)
+        forms = np.where(name, _NAME, plain)
+        out = []
+        for size in sizes:
+            if not 0 < size <= len(words):
+                continue
+            hashes = run_hashes(forms, size)
+            slots = np.convolve(slot, np.ones(size, np.int64), "valid")
+            out.append((size, np.arange(len(hashes)), np.where(2 * slots > size, 0, hashes), False))
+            if within:
+                at = np.flatnonzero(name[: len(hashes)])
+                total = plain[at]
+                for k in range(1, size):
+                    total = total * BASE + forms[at + k]
+                out.append((size, at, np.where(2 * (slots[at] - 1) > size, 0, mixed(total)), True))
+        return out, slot
+
+
+def template_windows(rows: DataFrame, key: str, window: int, marked: bytes | None = None, shorter: list[int] | None = None) -> DataFrame:
     """key, position, hash and slot values (NULL for plain words) of template windows.
 
-    With `marked`, a bitmap over the top bits of hashes, only windows it marks.
+    Without `marked` a text shorter than a window is one window. With `marked`, a
+    bitmap over the top bits of hashes, only windows it marks, of `window` words
+    and of each length in `shorter`.
     """
     kind = rows.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = Templates(window)
+        templates = Templates()
         bitmap = None if marked is None else np.unpackbits(np.frombuffer(marked, np.uint8)).view(bool)
         for batch in batches:
             owner, starts, found, filled = [], [], [], []
             for k, text in enumerate(texts(batch)):
                 words = text.split()
-                hashes, slot = templates.windows(words)
-                at = np.flatnonzero(hashes if bitmap is None else bitmap[hashes >> np.uint64(64 - _BITS)] & (hashes != 0))
-                owner += [k] * len(at)
-                starts += at.tolist()
-                found.append(hashes[at].view(np.int64))
-                for p in at.tolist():
-                    filled.append([words[q].decode().strip(_EDGES).lower() if slot[q] else None for q in range(p, min(p + window, len(words)))])
+                sizes = [min(window, len(words))] if bitmap is None else [window, *(shorter or [])]
+                parts, slot = templates.windows(words, sizes, bitmap is not None)
+                for size, places, hashes, plain in parts:
+                    chosen = np.flatnonzero(hashes if bitmap is None else bitmap[hashes >> np.uint64(64 - _BITS)] & (hashes != 0))
+                    at = places[chosen].tolist()
+                    owner += [k] * len(at)
+                    starts += at
+                    found.append(hashes[chosen].view(np.int64))
+                    for p in at:
+                        filled.append([words[q].decode().strip(_EDGES).lower() if slot[q] and not (plain and q == p) else None for q in range(p, p + size)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(key).take(pa.array(owner, pa.int64())), pa.array(starts, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *found])), pa.array(filled, pa.list_(pa.string()))],
                 [key, "position", "window", "slots"],
@@ -147,7 +164,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
     items = benchmark.where(F.col("item_id").isNotNull()).dropDuplicates(["item_id", "text"])
     index = save(template_windows(items, "item_id", window).where("window != 0"))
     sizes = index.groupBy("item_id").agg(F.count_distinct("position").alias("item_windows"))
-    found = save(template_windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", window, _bitmap(index)))
+    # At most window - 1 lengths.
+    shorter = [r.n for r in index.select(F.size("slots").alias("n")).where(F.col("n") < window).distinct().collect()]
+    found = save(template_windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", window, _bitmap(index), shorter))
     hits = found.alias("d").join(index.alias("i"), "window").select(
         "doc_id", "item_id", (F.col("d.position") - F.col("i.position")).alias("shift"), F.col("i.position").alias("position"),
         F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("given")).alias("slots"),

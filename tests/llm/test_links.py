@@ -27,6 +27,17 @@ def test_leaks_are_found_with_other_values_if_consistent(spark):
     assert templates.find_leaks(frame, items.where("false")).count() == 0 == templates.find_leaks(frame.where("false"), items).count()
 
 
+def test_short_questions_are_found_inside_longer_texts(spark):
+    items = {1: "Why is the sky blue?", 2: "Name 3 rivers.", 3: "How many legs do two spiders and one ant have?", 4: "Where does Boston lie?"}
+    docs = {
+        1: f"Some words first. {items[1]} And some after.", 2: f"Exercise\n{items[2]} Then rest.", 3: f"Exercise\n{items[3]} Then count.",
+        4: "Where does Leeds lie? Up north.", 5: "Exercise\nWhy is the sea blue? Name some rivers.", 6: "Exercise\nMany legs do two spiders and one ant have?",
+    }
+    frame = lambda rows, key: spark.createDataFrame(list(rows.items()), f"{key} long, text string")
+    found = templates.find_leaks(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id): r.verbatim for r in found} == {(1, 1): True, (2, 2): True, (3, 3): True, (4, 4): False}
+
+
 def test_archives_round_trip_in_chunks(spark):
     long = "<p>" + "añb\r\n\r\nWARC/1.1\r\n" * 400 + "</p>"
     pages = {1: "x" * 99, 2: "x" * 99, 3: long, 4: long, 5: None, 6: "", 7: "y" * 100, 8: "y" * 100, 9: long}
