@@ -2,8 +2,8 @@
 
 Each message is split by quote level (leading `>` marks). What a reply quotes
 at the first level is looked up, normalised and hashed, among the texts of
-other messages: its whole quote as a message's whole body, or single
-paragraphs. The message found is the parent; chains of parents give the
+other messages: its whole quote as a message's whole body, the quoted text together
+with what it quotes itself, or single paragraphs. The message found is the parent; chains of parents give the
 conversation and the order of replies. Everything is built-in functions and
 joins.
 """
@@ -24,7 +24,7 @@ def _normal(text: Column) -> Column:
 
 
 def _lines(text: Column) -> Column:
-    """Lines with their quote level; attribution lines of the writer are dropped."""
+    """Lines with their quote level; attribution lines are dropped."""
     lines = F.transform(
         F.split(F.coalesce(text, F.lit("")), "\r?\n"),
         lambda line: F.struct(
@@ -32,7 +32,7 @@ def _lines(text: Column) -> Column:
             F.regexp_replace(line, _MARKS, "").alias("words"),
         ),
     )
-    return F.filter(lines, lambda line: (line["level"] > 0) | ~line["words"].rlike(_ATTRIBUTION))
+    return F.filter(lines, lambda line: ~line["words"].rlike(_ATTRIBUTION))
 
 
 def _at_level(lines: Column, level: int) -> Column:
@@ -52,10 +52,16 @@ def _body(lines: Column, strip: int) -> Column:
 
 
 def _keys(lines: Column, level: int) -> Column:
-    """Hashes under which a text is found: its body, which weighs most, and its paragraphs, by length."""
+    """Hashes under which a text is found: its body, which weighs most, its text with the next level, and its paragraphs, by length.
+
+    Replies often repeat fewer levels than the message they answer has; the next
+    level still tells apart messages of the same words, such as thanks.
+    """
     whole = F.struct(F.sha2(F.concat(F.lit("body "), _body(lines, level)), 256).alias("key"), F.lit(1 << 30).alias("weight"))
+    nested = F.concat(F.lit("text "), _normal(_at_level(lines, level)), F.lit("\n> "), _normal(_at_level(lines, level + 1)))
+    pair = F.struct(F.sha2(nested, 256).alias("key"), F.lit(1 << 29).alias("weight"))
     parts = F.transform(_paragraphs(lines, level), lambda p: F.struct(F.sha2(p, 256).alias("key"), F.length(p).alias("weight")))
-    return F.concat(F.array(whole), parts)
+    return F.concat(F.array(whole, pair), parts)
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -63,8 +69,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     The parent is the earliest message (smallest message_id, which must be
     earlier than the reply) that holds what the reply quotes; a quote of a whole
-    body counts more than one of a paragraph, a long paragraph more than a short
-    one. Without such a message parent_id is NULL. Missing texts quote nothing;
+    body counts more than one of a text with the level it quotes, that more than
+    one of a paragraph, a long paragraph more than a short one. Without such a message parent_id is NULL. Missing texts quote nothing;
     rows without message_id are left out, of rows with one message_id one stays.
     """
     split = messages.where(F.col("message_id").isNotNull()).groupBy("message_id").agg(F.max("text").alias("text")).select("message_id", _lines(F.col("text")).alias("lines"))

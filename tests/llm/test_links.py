@@ -76,3 +76,12 @@ def test_quotes_link_replies_to_what_they_answer(spark):
     }
     assert got[2].text == "Yes, at noon." and got[3].text == "Which maps?" and got[7].text == ""
     assert quotations.build_conversations(spark.createDataFrame([], "message_id long, text string")).count() == 0
+
+
+def test_nested_quotes_tell_equal_answers_apart(spark):
+    """Made-up talks with the same fourth and sixth turn; replies repeat two levels."""
+    talks = [[f"{name}{k}" if k not in (3, 5) else "Thanks" for k in range(8)] for name in ("first", "second")]
+    quote = lambda talk, k: talk[k] + "".join(f"\n{'>' * d} {talk[k - d]}" for d in (1, 2) if k >= d)
+    mail = [(10 * t + k, quote(talk, k)) for t, talk in enumerate(talks) for k in range(8)]
+    got = quotations.build_conversations(spark.createDataFrame(mail, "message_id long, text string")).collect()
+    assert {r.message_id: (r.conversation_id, r.depth) for r in got} == {10 * t + k: (10 * t, k) for t in range(2) for k in range(8)}
