@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import language, likelihood, packing, quality, samples, simhash, substrings, templates, toxicity, warc
+from salesflow.llm import language, likelihood, neighbours, packing, quality, resampling, samples, simhash, substrings, templates, toxicity, warc, whitening
 from salesflow.operators.materialize import CheckpointTables
 from salesflow.session import work_folder
 from salesflow.sources.tables import read_table
@@ -90,3 +90,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     files = CheckpointTables(spark, "warc-index")(warc.write_archives(read_table(spark, folder, "pages"), archives))
     records = warc.read_archives(files, archives).where("last")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest other vectors of every hundredth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector in up to 32 uncorrelated components; deviation is null where it exceeds 63 bits."""
+    whitened = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return whitened.select("vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of all documents, and ranks of the quarter drawn to resemble the benchmark."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
