@@ -25,7 +25,6 @@ import time
 from pyspark.sql import SparkSession
 
 from salesflow.plans import quality, runs, views
-from salesflow.sources.directory import archive_files, read_inbox_directory
 
 
 def _now_micros() -> int:
@@ -33,14 +32,11 @@ def _now_micros() -> int:
 
 
 def _load(spark: SparkSession, wh: runs.Warehouse, args, at: int):
-    inbox = read_inbox_directory(spark, args.inbox)
-    outcomes = runs.run_load(wh, at, inbox=inbox)
-    rows = outcomes.collect()
-    loaded = [r.file_name for r in rows if r.status == "loaded"]
     processed = args.processed or os.path.join(os.path.dirname(args.inbox.rstrip("/")), "processed")
-    archive_files(spark, args.inbox, processed, loaded)
+    rows = runs.load_folder(wh, at, args.inbox, processed).where("status != 'ignored'").collect()
+    loaded = [r.file_name for r in rows if r.status == "loaded"]
     for r in sorted(rows, key=lambda r: r.file_name):
-        print(f"{r.status:8s} {r.entity or '-':7s} {r.rows_loaded if r.rows_loaded is not None else '-':>8} {r.file_name}")
+        print(f"{r.status:8s} {r.rows_loaded if r.rows_loaded is not None else '-':>8} {r.file_name}")
     print(f"files found {len(rows)}, loaded {len(loaded)}")
     return loaded
 

@@ -521,3 +521,30 @@ def audit_after_load(spark: SparkSession, folder: str, loaded_at_micros: int = 1
     views.publish_views(wh.store, wh.base, as_of)
     runs.run_load(wh, loaded_at_micros)
     return spark.table("reporting.rpt_batch_processing")
+
+
+def interrupted_transform(spark: SparkSession, folder: str, stop_in: str = "rpt_sales_by_date") -> DataFrame:
+    """A drill: what readers see by name before, after an interrupt in `stop_in`, and after the next transform."""
+    wh = _warehouse_from(spark, folder, "drill")
+    wh.adopt(fact_sales=wh.fact_sales(), dim_stores=wh.dim_stores())
+    views.publish_views(wh.store, wh.base)
+    at, rows = default_load_time_micros(spark, folder), []
+
+    def interrupt(name: str) -> None:
+        if name == stop_in:
+            raise KeyboardInterrupt(f"stopped while building {name}")
+
+    def look(phase: str) -> None:
+        loaded = F.max(F.date_from_unix_date(F.floor(F.unix_micros("_loaded_at") / 86_400_000_000).cast("int")))
+        for name, latest in [("core.dim_stores", loaded), ("core.fact_sales", loaded),
+                             ("reporting.rpt_sales_by_date", F.max("transaction_date")), ("reporting.rpt_top_stores", F.max("transaction_date"))]:
+            rows.append((phase, name.split(".")[1], *spark.table(name).agg(F.count(F.lit(1)), latest).first()))
+
+    look("before")
+    try:
+        runs.transform_all(wh, at, publish=True, on_step=interrupt)
+    except KeyboardInterrupt:
+        look("stopped")
+    runs.transform_all(wh, at + 1, publish=True)
+    look("finished")
+    return spark.createDataFrame(rows, "phase string, relation string, row_count bigint, latest date")

@@ -10,8 +10,8 @@ same commit as the rows it produced).
   archive, so a crash in between loads the files again next time; the core
   upsert absorbs the repeat because the copies are identical and older.
 * `transform_all` merges the raw rows loaded after each core table's mark,
-  writes both core tables, commits them together and computes the reports.
-  A failure before the commit leaves both tables and their marks unchanged.
+  writes both core tables, computes the reports, publishes, and commits both
+  tables together as its last step. A run stopped before that changes nothing.
 * `daily_run` loads, then transforms only if at least one file loaded.
 """
 
@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -50,6 +52,7 @@ from salesflow.schemas import (
     RAW_STORES_COLUMNS,
     RAW_STORES_SCHEMA,
 )
+from salesflow.sources.directory import archive_files, list_inbox_directory, read_inbox_lines
 from salesflow.sources.inbox import parse_inbox
 from salesflow.sources.store import TableStore
 from salesflow.operators.materialize import Materializer
@@ -266,6 +269,23 @@ def run_load(
     return result
 
 
+def load_folder(wh: Warehouse, loaded_at_micros: int, inbox: str, processed: str) -> DataFrame:
+    """Load an inbox folder's CSV files, then move each loaded file to `processed`.
+
+    One row per file that lay in the folder: file_name, status (loaded,
+    failed, skipped, or ignored if its name doesn't end in `.csv`),
+    rows_loaded, the folder it lies in now (inbox or processed) and size_bytes.
+    Files move only after all rows are stored.
+    """
+    files = list_inbox_directory(wh.spark, inbox)
+    outcomes = run_load(wh, loaded_at_micros, inbox=(files, read_inbox_lines(wh.spark, inbox)))
+    # One name per file of the folder, which was listed here anyway.
+    moved = archive_files(wh.spark, inbox, processed, [r.file_name for r in outcomes.where("status = 'loaded'").select("file_name").collect()])
+    where = wh.spark.createDataFrame([(name, "processed") for name in moved], "file_name string, folder string")
+    return files.join(outcomes, "file_name", "left").join(where, "file_name", "left").select(
+        "file_name", F.coalesce("status", F.lit("ignored")).alias("status"), "rows_loaded", F.coalesce("folder", F.lit("inbox")).alias("folder"), "size_bytes")
+
+
 RELATIONS = [
     "stg_stores", "stg_sales", "dim_stores", "fact_sales",
     "rpt_batch_processing", "rpt_sales_by_date", "rpt_top_stores",
@@ -304,28 +324,34 @@ def try_deltas(wh: Warehouse, deltas: dict[str, DataFrame]) -> DataFrame:
     return wh.spark.createDataFrame(rows, "delta_name string, passes boolean, difference string")
 
 
-def transform_all(wh: Warehouse, run_micros: int, as_of: dt.date | str | None = None, publish: bool = False) -> dict[str, DataFrame]:
-    """Stage, merge both core tables, commit them together, build the reports and publish.
+def transform_all(
+    wh: Warehouse,
+    run_micros: int,
+    as_of: dt.date | str | None = None,
+    publish: bool = False,
+    on_step: Callable[[str], None] | None = None,
+) -> dict[str, DataFrame]:
+    """Stage, merge both core tables, build the reports, publish, and commit it all at once.
 
     Returns every relation by name, the reports computed over the merged
-    tables. If any step fails, the core tables and what was published are as
-    they were before.
+    tables. The new tables are committed last. Until then everyone else reads
+    the earlier tables, and a run stopped at any step, also by an interrupt,
+    leaves tables, marks and published names as they were. `on_step` is called
+    with each relation's name before it is built, to follow a run; what it
+    raises stops the run.
     """
+    follow = on_step or (lambda name: log.info("building %s", name))
+    follow("dim_stores")
     update_stores(wh, run_micros)
+    follow("fact_sales")
     update_sales(wh, run_micros)
-    published = publish and views.is_published(wh.store)
-    wh.store.commit(run_micros)
-    try:
-        relations = _relations(wh, wh.raw_sales(), wh.raw_stores(), as_of)
-        for name in REPORTS:
-            relations[name] = _held(relations[name])
-        if publish:
-            views.publish_views(wh.store, wh.base)
-    except Exception:
-        wh.store.revert(run_micros)
-        if published:
-            views.reopen(wh.store)
-        raise
+    merged = Warehouse(wh.store.including(run_micros), wh.base)
+    relations = _relations(merged, wh.raw_sales(), wh.raw_stores(), as_of)
+    for name in REPORTS:
+        follow(name)
+        relations[name] = _held(relations[name])
+    with views.publishing(merged.store, wh.base, as_of) if publish else nullcontext():
+        wh.store.commit(run_micros)
     return relations
 
 

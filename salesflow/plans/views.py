@@ -10,6 +10,8 @@ and limits as the DataFrame plans, so the two cannot drift apart unnoticed
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +35,9 @@ RAW_TABLES = {"raw_sales": RAW_SALES_SCHEMA, "raw_stores": RAW_STORES_SCHEMA}
 # Notes which files outside the store its published raw tables include.
 PUBLISHED = "_published.json"
 
+# Tables are built under names with the first ending; what they replace keeps the second until all is done.
+_NEXT, _BEFORE = "__next", "__before"
+
 STG_SALES_SQL = f"""
 SELECT store_token, transaction_id, receipt_token, user_role,
        _batch_date, _loaded_at, _source_file, _source_row,
@@ -144,29 +149,29 @@ def _add_partitions(spark: SparkSession, table: str, folders: dict[str, str]) ->
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(specs[i:i + 500]))
 
 
-def _publish_fact(store: TableStore) -> None:
+def _create_fact(store: TableStore, table: str) -> None:
     """A catalog table over the fact, with its partitions where the manifest says."""
     manifest = store.manifest("fact_sales") or {"partitions": {}}
     store.ensure_folder("fact_sales")
     store.spark.sql(
-        f"CREATE TABLE core.fact_sales ({_ddl_columns(FACT_SALES_SCHEMA)}, transaction_date DATE) USING parquet "
+        f"CREATE TABLE {table} ({_ddl_columns(FACT_SALES_SCHEMA)}, transaction_date DATE) USING parquet "
         f"PARTITIONED BY (transaction_date) LOCATION '{store.path_of('fact_sales')}'"
     )
     value = lambda folder: "NULL" if folder.endswith("=__HIVE_DEFAULT_PARTITION__") else f"DATE'{folder.split('=', 1)[1]}'"
-    _add_partitions(store.spark, "core.fact_sales", {
+    _add_partitions(store.spark, table, {
         f"transaction_date = {value(folder)}": store.path_of("fact_sales", rel) for folder, rel in manifest["partitions"].items()})
 
 
-def _publish_raw(store: TableStore, name: str, schema, base: list[str]) -> None:
+def _create_raw(store: TableStore, table: str, name: str, schema, base: list[str]) -> None:
     """A catalog table over the finished load runs, and over `base`, files the warehouse started from."""
     store.ensure_folder(name)
     store.spark.sql(
-        f"CREATE TABLE raw.{name} ({_ddl_columns(schema)}, load_run BIGINT) USING parquet "
+        f"CREATE TABLE {table} ({_ddl_columns(schema)}, load_run BIGINT) USING parquet "
         f"PARTITIONED BY (load_run) LOCATION '{store.path_of(name)}'"
     )
     folders = {f"load_run = {run}": store.path_of(name, f"load_run={run}") for run in store.raw_runs(name)}
     folders |= {f"load_run = {-i}": path for i, path in enumerate(base, 1)}
-    _add_partitions(store.spark, f"raw.{name}", folders)
+    _add_partitions(store.spark, table, folders)
 
 
 def _folders(store: TableStore, name: str, table: DataFrame) -> list[str]:
@@ -186,6 +191,82 @@ def _folders(store: TableStore, name: str, table: DataFrame) -> list[str]:
     return [store.path_of(start, "load_run=0")]
 
 
+TABLES = [*(("raw", name) for name in RAW_TABLES), ("core", "fact_sales"), ("core", "dim_stores")]
+NAMES = [f"{ns}.{name}" for ns, name in [*TABLES, *VIEWS]]
+
+
+def _rename(spark: SparkSession, name: str, to: str) -> None:
+    kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+    spark.sql(f"ALTER {kind} {name} RENAME TO {to}")
+
+
+def _put_back(spark: SparkSession) -> None:
+    """Give every replaced relation its name again, as after a run that was stopped while switching names."""
+    for name in NAMES:
+        if spark.catalog.tableExists(name + _BEFORE):
+            _drop(spark, name)
+            _rename(spark, name + _BEFORE, name)
+
+
+@contextmanager
+def _switched(store: TableStore, published: dict) -> Iterator[None]:
+    """Point all names at this store for good if the block ends well; else, even on an interrupt, as they were.
+
+    Tables with all their partitions are ready before the first name changes.
+    """
+    spark = store.spark
+    today = f"DATE'{published['as_of']}'" if published["as_of"] else "current_date()"
+    missing = [ns for ns in NAMESPACES if not spark.catalog.databaseExists(ns)]
+    replaced: list[str] = []
+    try:
+        for ns in missing:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{store.path_of('_catalog', ns + '.db')}'")
+        _put_back(spark)
+        for ns, name in TABLES:
+            _drop(spark, f"{ns}.{name}{_NEXT}")
+        for name, schema in RAW_TABLES.items():
+            _create_raw(store, f"raw.{name}{_NEXT}", name, schema, published["raw"].get(name, []))
+        _create_fact(store, f"core.fact_sales{_NEXT}")
+        stores = store.current_path("dim_stores") or store.path_of("dim_stores")
+        store.ensure_folder("dim_stores")
+        spark.sql(f"CREATE TABLE core.dim_stores{_NEXT} ({_ddl_columns(DIM_STORES_SCHEMA)}) USING parquet LOCATION '{stores}'")
+        for name in NAMES:
+            replaced.append(name)
+            if spark.catalog.tableExists(name):
+                _rename(spark, name, name + _BEFORE)
+            if spark.catalog.tableExists(name + _NEXT):
+                _rename(spark, name + _NEXT, name)
+            else:
+                body = VIEWS[tuple(name.split("."))]
+                spark.sql(f"CREATE VIEW {name} AS {body.replace('current_date()', today)}")
+        yield
+    except BaseException:
+        for name in NAMES:
+            _drop(spark, name + _NEXT)
+            if name in replaced and not spark.catalog.tableExists(name + _BEFORE):
+                _drop(spark, name)
+        _put_back(spark)
+        for ns in missing:
+            spark.sql(f"DROP DATABASE IF EXISTS {ns}")
+        raise
+    for name in NAMES:
+        _drop(spark, name + _BEFORE)
+
+
+@contextmanager
+def publishing(store: TableStore, base: dict[str, DataFrame] | None = None, as_of: dt.date | str | None = None) -> Iterator[None]:
+    """`publish_views`, taken back if the block inside fails or is interrupted."""
+    raw = {name: _folders(store, name, base[name]) for name in RAW_TABLES if name in (base or {})}
+    before, now = store.read_json(PUBLISHED), {"raw": raw, "as_of": str(as_of) if as_of else None}
+    with _switched(store, now):
+        try:
+            store.write_json(now, PUBLISHED)
+            yield
+        except BaseException:
+            store.write_json(before, PUBLISHED)
+            raise
+
+
 def publish_views(store: TableStore, base: dict[str, DataFrame] | None = None, as_of: dt.date | str | None = None) -> None:
     """(Re)create the four namespaces, the raw and core tables and the views.
 
@@ -196,9 +277,8 @@ def publish_views(store: TableStore, base: dict[str, DataFrame] | None = None, a
     can bring the names back in a session with another catalog. Reports show
     the date they are read as their snapshot date, or `as_of` if given.
     """
-    raw = {name: _folders(store, name, base[name]) for name in RAW_TABLES if name in (base or {})}
-    store.write_json({"raw": raw, "as_of": str(as_of) if as_of else None}, PUBLISHED)
-    reopen(store)
+    with publishing(store, base, as_of):
+        pass
 
 
 def reopen(store: TableStore) -> None:
@@ -206,24 +286,13 @@ def reopen(store: TableStore) -> None:
     published = store.read_json(PUBLISHED)
     if published is None:
         raise FileNotFoundError(f"nothing was published from {store.root}")
-    today = f"DATE'{published['as_of']}'" if published["as_of"] else "current_date()"
-    spark = store.spark
-    for ns in NAMESPACES:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{store.path_of('_catalog', ns + '.db')}'")
-    withdraw(spark)
-    for name, schema in RAW_TABLES.items():
-        _publish_raw(store, name, schema, published["raw"].get(name, []))
-    _publish_fact(store)
-    stores = store.current_path("dim_stores") or store.path_of("dim_stores")
-    store.ensure_folder("dim_stores")
-    spark.sql(f"CREATE TABLE core.dim_stores ({_ddl_columns(DIM_STORES_SCHEMA)}) USING parquet LOCATION '{stores}'")
-    for (ns, name), body in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {ns}.{name} AS {body.replace('current_date()', today)}")
+    with _switched(store, published):
+        pass
 
 
 def withdraw(spark: SparkSession) -> None:
     """Forget the published names; the files stay."""
-    for name in [*(f"{ns}.{view}" for ns, view in VIEWS), *(f"raw.{name}" for name in RAW_TABLES), "core.dim_stores", "core.fact_sales"]:
+    for name in reversed(NAMES):
         _drop(spark, name)
 
 

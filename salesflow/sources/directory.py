@@ -1,17 +1,14 @@
-"""Reading an inbox folder of CSV files into the inbox relations.
-
-The listing comes from Spark's `binaryFile` source with only path, length
-and modification time selected, so file contents are never read for it.
-Lines come from the `text` source split on `\\n` only (a carriage return
-stays on its line, as the parser expects). A line's number is its file's
-lines before its split (a small table with one row per split, prefixed per
-file) plus its position inside the split, taken from
-`monotonically_increasing_id`, which numbers the rows a task reads
-consecutively. No step gathers a whole file into one task.
+"""Reading an inbox folder of CSV files into the inbox relations, and moving files out of it.
 
-Spark's file listing skips hidden names (starting with `_` or `.`) and
-empty files, so such files are not seen here; an empty file would load no
-rows anyway.
+The folder is listed through Hadoop's file system, which shows every file:
+also empty ones and names that start with `_` or `.`, which Spark's own
+listings leave out. Lines come from the `text` source split on `\\n` only (a
+carriage return stays on its line, as the parser expects). As that source skips
+hidden names too, such files are read from a copy under another name.
+A line's number is its file's lines before its split (a small table with one
+row per split, prefixed per file) plus its position inside the split, taken
+from `monotonically_increasing_id`, which numbers the rows a task reads
+consecutively. No step gathers a whole file into one task.
 """
 
 from __future__ import annotations
@@ -19,23 +16,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesflow.session import work_folder
+
 
-def _base_name(path):
-    return F.regexp_extract(path, r"([^/]+)$", 1)
+def _folder(spark: SparkSession, folder: str):
+    """A folder's Hadoop path and file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def list_files(spark: SparkSession, folder: str) -> dict[str, tuple[int, int]]:
+    """Size and modification time in milliseconds of every file directly in `folder`, by name."""
+    path, fs = _folder(spark, folder)
+    return {s.getPath().getName(): (s.getLen(), s.getModificationTime()) for s in fs.listStatus(path) if s.isFile()}
 
 
 def list_inbox_directory(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_name, size_bytes, modified_at) of the files directly in `folder`."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
-    return listing.select(
-        _base_name(F.col("path")).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    """(file_name, size_bytes, modified_at) of every file directly in `folder`."""
+    rows = [(name, size, modified) for name, (size, modified) in list_files(spark, folder).items()]
+    listing = spark.createDataFrame(rows, "file_name string, size_bytes bigint, modified bigint")
+    return listing.select("file_name", "size_bytes", F.timestamp_millis("modified").alias("modified_at"))
 
 
-def read_inbox_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_name, line_no, line) of every file directly in `folder`."""
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
     text = spark.read.option("lineSep", "\n").text(folder)
     rows = text.select(
         F.col("value").alias("line"),
@@ -47,7 +50,7 @@ def read_inbox_lines(spark: SparkSession, folder: str) -> DataFrame:
     earlier = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
     numbered = rows.join(blocks.select("__path", "__block", "__before", "__first"), ["__path", "__block"])
-    name = _base_name(F.url_decode(F.replace(F.col("__path"), F.lit("+"), F.lit("%2B"))))
+    name = F.regexp_extract(F.url_decode(F.replace(F.col("__path"), F.lit("+"), F.lit("%2B"))), r"([^/]+)$", 1)
     return numbered.select(
         name.alias("file_name"),
         (F.col("__before") + F.col("__id") - F.col("__first") + 1).alias("line_no"),
@@ -55,6 +58,23 @@ def read_inbox_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_inbox_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, line_no, line) of every file directly in `folder`."""
+    lines = _read_lines(spark, folder)
+    hidden = sorted(name for name in list_files(spark, folder) if name.startswith(("_", ".")))
+    if not hidden:
+        return lines
+    source, fs = _folder(spark, folder)
+    target, target_fs = _folder(spark, work_folder(spark, "hidden-files"))
+    new_path, copy = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    target_fs.mkdirs(target)
+    for k, name in enumerate(hidden):
+        copy(fs, new_path(source, name), target_fs, new_path(target, f"copy-{k}"), False, spark._jsc.hadoopConfiguration())
+    names = spark.createDataFrame([(f"copy-{k}", name) for k, name in enumerate(hidden)], "copy string, original string")
+    copies = _read_lines(spark, target.toString()).join(names, F.col("file_name") == F.col("copy"))
+    return lines.unionByName(copies.select(F.col("original").alias("file_name"), "line_no", "line"))
+
+
 def read_inbox_directory(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The inbox relations (files, lines) of a folder of CSV files."""
     return list_inbox_directory(spark, folder), read_inbox_lines(spark, folder)
@@ -68,22 +88,16 @@ def archive_files(spark: SparkSession, folder: str, processed: str, names: list[
     repeat). Files are moved, never deleted; an existing file of the same
     name in `processed` is kept and the inbox file gets a numbered name.
     """
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    src_root = jvm.org.apache.hadoop.fs.Path(folder)
-    dst_root = jvm.org.apache.hadoop.fs.Path(processed)
-    fs = src_root.getFileSystem(conf)
-    fs.mkdirs(dst_root)
+    source, fs = _folder(spark, folder)
+    target, _ = _folder(spark, processed)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(target)
     moved = []
     for name in names:
-        src = jvm.org.apache.hadoop.fs.Path(src_root, name)
-        if not fs.exists(src):
-            continue
-        dst = jvm.org.apache.hadoop.fs.Path(dst_root, name)
-        n = 1
-        while fs.exists(dst):
-            dst = jvm.org.apache.hadoop.fs.Path(dst_root, f"{name}.{n}")
+        old, new, n = path(source, name), path(target, name), 0
+        while fs.exists(new):
             n += 1
-        if fs.rename(src, dst):
+            new = path(target, f"{name}.{n}")
+        if fs.exists(old) and fs.rename(old, new):
             moved.append(name)
     return moved

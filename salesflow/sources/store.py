@@ -41,9 +41,14 @@ MANIFEST = "_manifest.json"
 class TableStore:
     """Versioned core tables and run-partitioned raw tables under `root`."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, pending: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.pending = pending
+
+    def including(self, run_id: int) -> TableStore:
+        """The store as it will be once `run_id` commits; others still see it without."""
+        return TableStore(self.spark, self.root, run_id)
 
     # ---------------------------------------------------------------- paths
     def _path(self, *parts: str):
@@ -84,7 +89,7 @@ class TableStore:
         finally:
             stream.close()
 
-    def write_json(self, content: dict, *parts: str) -> None:
+    def write_json(self, content: dict | None, *parts: str) -> None:
         out = self._fs().create(self._path(*parts), True)
         try:
             out.write(bytearray(json.dumps(content), "utf-8"))
@@ -93,7 +98,8 @@ class TableStore:
 
     # ------------------------------------------------------------------ runs
     def committed_runs(self) -> set[int]:
-        return {int(c.split("=", 1)[1]) for c in self._children(COMMITS) if c.startswith("run=")}
+        committed = {int(c.split("=", 1)[1]) for c in self._children(COMMITS) if c.startswith("run=")}
+        return committed if self.pending is None else committed | {self.pending}
 
     def commit(self, run_id: int) -> None:
         """Make every version written by `run_id` visible at once."""
@@ -104,10 +110,6 @@ class TableStore:
         fs.mkdirs(self._path(COMMITS))
         fs.create(marker, False).close()
 
-    def revert(self, run_id: int) -> None:
-        """Take back `commit`: the versions before `run_id` are current again."""
-        self._fs().delete(self._path(COMMITS, f"run={run_id}"), False)
-
     # ------------------------------------------------------- versioned tables
     def _versions(self, name: str) -> list[tuple[int, int, str]]:
         out = []

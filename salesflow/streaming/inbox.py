@@ -63,6 +63,17 @@ def load_time(store: TableStore, run: int) -> int:
     return store.read_raw(LOAD_TIMES, LOAD_TIMES_SCHEMA).where(F.col("run") == run).first()["loaded_at"]
 
 
+def load_files(files: DataFrame, lines: DataFrame, run: int, store: TableStore, keep: Materializer) -> DataFrame:
+    """Append the records of a micro-batch's files to the raw tables; what became of each file."""
+    loaded_at = load_time(store, run)
+    parsed, outcomes = parse_inbox(files, lines, keep)
+    parsed, outcomes = keep(parsed), keep(outcomes)
+    stamped = with_lineage(parsed, loaded_at)
+    store.append_run("raw_sales", run, stamped.where(F.col("entity") == "sales").select(*RAW_SALES_COLUMNS))
+    store.append_run("raw_stores", run, stamped.where(F.col("entity") == "stores").select(*RAW_STORES_COLUMNS))
+    return outcomes.withColumn("_loaded_at", F.timestamp_micros(F.lit(loaded_at)))
+
+
 def load_micro_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
     with Materializer() as keep:
         rows = keep(batch)
@@ -70,17 +81,9 @@ def load_micro_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None
         lines = rows.where(F.col("line_no").isNotNull()).select("file_name", "line_no", "line")
         if files.isEmpty():
             return
-        loaded_at = load_time(store, STREAM_RUN_BASE + batch_id)
-        parsed, outcomes = parse_inbox(files, lines, keep)
-        parsed, outcomes = keep(parsed), keep(outcomes)
-        stamped = with_lineage(parsed, loaded_at)
-        run = STREAM_RUN_BASE + batch_id
-        store.append_run("raw_sales", run, stamped.where(F.col("entity") == "sales").select(*RAW_SALES_COLUMNS))
-        store.append_run("raw_stores", run, stamped.where(F.col("entity") == "stores").select(*RAW_STORES_COLUMNS))
-        archived = outcomes.where(F.col("status") == "loaded").select(
-            "file_name", "status", F.timestamp_micros(F.lit(loaded_at)).alias("_loaded_at")
-        )
-        store.append_run(ARCHIVE_TABLE, run, archived)
+        outcomes = load_files(files, lines, STREAM_RUN_BASE + batch_id, store, keep)
+        archived = outcomes.where(F.col("status") == "loaded").select("file_name", "status", "_loaded_at")
+        store.append_run(ARCHIVE_TABLE, STREAM_RUN_BASE + batch_id, archived)
 
 
 def start_inbox_stream(inbox_rows: DataFrame, store: TableStore, checkpoint: str,
