@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.plans import analytics, audit, core, history, ingest, quality, reports, runs, staging, views
+from salesflow.plans import analytics, audit, core, history, ingest, quality, reports, retraction, runs, staging, views
 from salesflow.operators.materialize import CheckpointTables
 from salesflow.session import work_folder
 from salesflow.sources import inbox
@@ -548,3 +548,13 @@ def interrupted_transform(spark: SparkSession, folder: str, stop_in: str = "rpt_
     runs.transform_all(wh, at + 1, publish=True)
     look("finished")
     return spark.createDataFrame(rows, "phase string, relation string, row_count bigint, latest date")
+
+
+def retract_load(spark: SparkSession, folder: str, bad_load_micros: int | None = None) -> DataFrame:
+    """Take one load, by default the latest, out of the folder's raw sales and the fact built from them."""
+    landed = _t(spark, folder, "landed_sales")
+    wh = _new_warehouse(spark, "retract", raw_sales=landed)
+    runs.write_fact(wh, FIRST_RUN, core.rebuild_fact_sales(landed))
+    wh.store.commit(FIRST_RUN)
+    bad = bad_load_micros if bad_load_micros is not None else core.high_water_mark_micros(landed)
+    return retraction.retract_load(wh, bad or 0, FIRST_RUN + 1)

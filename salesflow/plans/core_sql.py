@@ -77,3 +77,17 @@ WITH {STAGED_SALES}, {SALES_DELTA}, {MERGED_FACT} SELECT * FROM merged_fact
 INCREMENTAL_DIM_STORES_SQL = f"""
 WITH {STAGED_STORES}, {STORES_DELTA}, {MERGED_DIM} SELECT * FROM merged_dim
 """
+
+RETRACT_LOAD_SQL = f"""
+WITH before AS (WITH {STAGED_SALES}, {REBUILT_FACT} SELECT * FROM rebuilt_fact),
+after AS (
+  WITH kept AS (SELECT * FROM landed_sales WHERE _loaded_at <> (SELECT max(_loaded_at) FROM landed_sales)),
+  {STAGED_SALES.replace("landed_sales", "kept")}, {REBUILT_FACT}
+  SELECT * FROM rebuilt_fact)
+SELECT b.store_token, b.transaction_id, CASE WHEN a._loaded_at IS NULL THEN 'removed' ELSE 'restored' END AS action,
+       b.transaction_time AS retracted_time, b.amount AS retracted_amount,
+       a.transaction_time AS restored_time, a.amount AS restored_amount, a._loaded_at AS restored_loaded_at
+FROM before b LEFT JOIN after a
+  ON b.store_token IS NOT DISTINCT FROM a.store_token AND b.transaction_id IS NOT DISTINCT FROM a.transaction_id
+WHERE b._loaded_at = (SELECT max(_loaded_at) FROM landed_sales)
+"""

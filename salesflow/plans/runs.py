@@ -110,7 +110,19 @@ class Warehouse:
         return self.base[name].select(*schema.fieldNames())
 
     def raw_sales(self) -> DataFrame:
-        return self._raw("raw_sales", RAW_SALES_SCHEMA)
+        start, left_out = self.raw_sales_start(), {ADOPTION_RUN, *views.retracted_loads(self.store)}
+        runs_written = self.store.read_raw("raw_sales", RAW_SALES_SCHEMA, left_out)
+        return runs_written if start is None else start.unionByName(runs_written)
+
+    def raw_sales_start(self) -> DataFrame | None:
+        """The raw sales that the warehouse started from, None if there were none."""
+        columns = RAW_SALES_SCHEMA.fieldNames()
+        if self.store.exists(views.RAW_SALES_START):
+            return self.store.read(views.RAW_SALES_START).select(*columns)
+        parts = [self.base["raw_sales"].select(*columns)] if "raw_sales" in self.base else []
+        if ADOPTION_RUN in self.store.raw_runs("raw_sales"):
+            parts.append(self.spark.read.schema(RAW_SALES_SCHEMA).parquet(self.store.path_of("raw_sales", f"load_run={ADOPTION_RUN}")))
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def raw_stores(self) -> DataFrame:
         return self._raw("raw_stores", RAW_STORES_SCHEMA)
@@ -158,7 +170,7 @@ class Warehouse:
 FACT_PARTITION = "transaction_date"
 
 
-def _date_folder(day: dt.date | None) -> str:
+def date_folder(day: dt.date | None) -> str:
     return f"{FACT_PARTITION}={day.isoformat() if day is not None else '__HIVE_DEFAULT_PARTITION__'}"
 
 
@@ -166,10 +178,10 @@ def _with_fact_date(df: DataFrame) -> DataFrame:
     return df.withColumn(FACT_PARTITION, F.to_date("transaction_time"))
 
 
-def write_fact(wh: "Warehouse", run_id: int, fact: DataFrame) -> None:
-    """Write a whole sales fact as a date-partitioned version (full refresh)."""
+def write_fact(wh: "Warehouse", run_id: int, fact: DataFrame, folders: list[str] | None = None) -> None:
+    """Write the sales fact by date: the partitions in `folders`, or all of it."""
     wh.store.write_partitioned_version("fact_sales", run_id, _with_fact_date(fact.select(*FACT_SALES_SCHEMA.fieldNames())),
-                                       FACT_PARTITION, None)
+                                       FACT_PARTITION, folders)
 
 
 def fact_mark_micros(wh: "Warehouse") -> int | None:
@@ -202,10 +214,10 @@ def merge_fact_by_date(wh: "Warehouse", run_id: int, delta: DataFrame) -> None:
     touched = sorted(
         {r[0] for r in old_dates.union(new_dates).distinct().collect()}, key=lambda d: (d is None, d)
     )
-    folders = [_date_folder(d) for d in touched]
+    folders = [date_folder(d) for d in touched]
     target = wh.store.read_partitions("fact_sales", FACT_SALES_SCHEMA, folders)
     merged = merge_sales(target, delta)
-    wh.store.write_partitioned_version("fact_sales", run_id, _with_fact_date(merged), FACT_PARTITION, folders)
+    write_fact(wh, run_id, merged, folders)
 
 
 def recent_fact(wh: "Warehouse", dates: int) -> DataFrame:

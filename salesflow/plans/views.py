@@ -35,6 +35,9 @@ RAW_TABLES = {"raw_sales": RAW_SALES_SCHEMA, "raw_stores": RAW_STORES_SCHEMA}
 # Notes which files outside the store its published raw tables include.
 PUBLISHED = "_published.json"
 
+# Loads taken back, and the raw sales the warehouse started from once they lack such a load.
+RETRACTED, RAW_SALES_START = "retracted_loads", "raw_sales_without_retracted"
+
 # Tables are built under names with the first ending; what they replace keeps the second until all is done.
 _NEXT, _BEFORE = "__next", "__before"
 
@@ -162,6 +165,11 @@ def _create_fact(store: TableStore, table: str) -> None:
         f"transaction_date = {value(folder)}": store.path_of("fact_sales", rel) for folder, rel in manifest["partitions"].items()})
 
 
+def retracted_loads(store: TableStore) -> list[int]:
+    """Load times, in microseconds, of the sales loads that were taken back."""
+    return [r.loaded_at for r in store.read(RETRACTED).collect()] if store.exists(RETRACTED) else []
+
+
 def _create_raw(store: TableStore, table: str, name: str, schema, base: list[str]) -> None:
     """A catalog table over the finished load runs, and over `base`, files the warehouse started from."""
     store.ensure_folder(name)
@@ -169,7 +177,10 @@ def _create_raw(store: TableStore, table: str, name: str, schema, base: list[str
         f"CREATE TABLE {table} ({_ddl_columns(schema)}, load_run BIGINT) USING parquet "
         f"PARTITIONED BY (load_run) LOCATION '{store.path_of(name)}'"
     )
-    folders = {f"load_run = {run}": store.path_of(name, f"load_run={run}") for run in store.raw_runs(name)}
+    left_out = retracted_loads(store) if name == "raw_sales" else []
+    if name == "raw_sales" and store.exists(RAW_SALES_START):
+        base, left_out = [store.current_path(RAW_SALES_START)], [0, *left_out]
+    folders = {f"load_run = {run}": store.path_of(name, f"load_run={run}") for run in store.raw_runs(name) if run not in left_out}
     folders |= {f"load_run = {-i}": path for i, path in enumerate(base, 1)}
     _add_partitions(store.spark, table, folders)
 
@@ -296,6 +307,11 @@ def withdraw(spark: SparkSession) -> None:
         _drop(spark, name)
 
 
+def published_as_of(store: TableStore) -> str | None:
+    """The date that the published reports show, None for the day they are read."""
+    return (store.read_json(PUBLISHED) or {}).get("as_of")
+
+
 def is_published(store: TableStore) -> bool:
     """Whether this session's catalog names this store's raw tables."""
     spark, table = store.spark, "raw.raw_sales"

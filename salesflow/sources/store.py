@@ -234,9 +234,9 @@ class TableStore:
                 runs.append(int(m.group(1)))
         return sorted(runs)
 
-    def read_raw(self, name: str, schema: T.StructType) -> DataFrame:
-        """All finished load runs of a raw table (an empty frame if none)."""
-        runs = self.raw_runs(name)
+    def read_raw(self, name: str, schema: T.StructType, without: set[int] = frozenset()) -> DataFrame:
+        """All finished load runs of a raw table (an empty frame if none), but for those in `without`."""
+        runs = [run for run in self.raw_runs(name) if run not in without]
         if not runs:
             return self.spark.createDataFrame([], schema)
         paths = [self.path_of(name, f"load_run={r}") for r in runs]

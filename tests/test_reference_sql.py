@@ -33,6 +33,7 @@ CASES = [
     (jobs.add_lineage, inbox_sql.ADD_LINEAGE_SQL),
     (jobs.union_batches, inbox_sql.UNION_BATCHES_SQL),
     (jobs.archive_loaded_files, inbox_sql.ARCHIVE_LOADED_FILES_SQL),
+    (jobs.retract_load, core_sql.RETRACT_LOAD_SQL),
     (jobs.rebuild_fact_sales, core_sql.REBUILD_FACT_SALES_SQL),
     (jobs.rebuild_dim_stores, core_sql.REBUILD_DIM_STORES_SQL),
     (jobs.dedup_sales, core_sql.DEDUP_SALES_SQL),
