@@ -81,7 +81,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Masked pseudo-likelihood of every document."""
-    return likelihood.score_likelihood(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    return likelihood.score_likelihood(read_table(spark, folder, "documents"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

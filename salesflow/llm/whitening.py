@@ -24,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.llm.arrays import sum_arrays
+
 STEPS = 64
 OFFSET = 1_000_000
 COMPONENTS = 32
 INTERVAL = 8  # eigenvalues of an interval, unless more are equal
 SHIFTS = 8
 _NEGLIGIBLE = 1e-12  # of the largest eigenvalue
-_PARTIAL_SUMS = 16
 
 
 @dataclass
@@ -57,19 +58,6 @@ def _entries(batch: pa.RecordBatch, dims: int) -> np.ndarray:
     return np.floor(STEPS * flat).astype(np.int64).reshape(-1, dims)
 
 
-def _sum_arrays(rows: DataFrame) -> np.ndarray | None:
-    """The sum of a column of arrays: added up in a few tasks, then here."""
-    names = rows.columns
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1).sum(axis=0) for batch in batches if batch.num_rows), start=0)
-        if isinstance(total, np.ndarray):
-            yield pa.RecordBatch.from_arrays([pa.array([total])], names)
-
-    parts = rows.repartition(_PARTIAL_SUMS).mapInArrow(add, rows.schema).toArrow().column(0).to_pylist()
-    return np.sum(parts, axis=0) if parts else None
-
-
 def _tridiagonal(matrix: np.ndarray) -> tuple[list[float], list[float]]:
     """Diagonal and squares beside it of a similar tridiagonal matrix, by reflections."""
     a = matrix.copy()
@@ -179,7 +167,7 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS) -> Whitening
                 dims = len(batch.column("embedding")[0])
                 yield pa.RecordBatch.from_arrays([pa.array([[batch.num_rows, *_entries(batch, dims).sum(axis=0).tolist()]])], ["sums"])
 
-    found = _sum_arrays(vectors.select("embedding").mapInArrow(run_sums, "sums array<long>"))
+    found = sum_arrays(vectors.select("embedding").mapInArrow(run_sums, "sums array<long>"))
     if found is None:
         return None
     n, sums = int(found[0]), [int(s) for s in found[1:]]
@@ -192,7 +180,7 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS) -> Whitening
             total += centred.T @ centred
         yield pa.RecordBatch.from_arrays([pa.array([total.ravel()])], ["products"])
 
-    products = _sum_arrays(vectors.select("embedding").mapInArrow(run_products, "products array<double>")).reshape(dims, dims)
+    products = sum_arrays(vectors.select("embedding").mapInArrow(run_products, "products array<double>")).reshape(dims, dims)
     # Rows were centred on whole numbers, which keeps the products exact; this is the rest of the mean.
     rest = np.array([(s - n * int(c)) / n for s, c in zip(sums, centre)])
     covariance = products / n - np.outer(rest, rest)

@@ -140,3 +140,40 @@ def test_network_gradient_lowers_the_loss():
     for _ in range(200):
         network.learn(near, word, 4.0)
     assert loss() < before / 4
+
+
+def test_scores_equal_a_plain_computation(spark):
+    """Class by the network, word within its class by its count, also where counts come from a join."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(PLAIN + ["Nation", "station", "x" * 60, "é"] + [f"w{k}tion" for k in range(40)], k=rng.randint(0, 60))) for _ in range(120)] + [None, "", "the the"]
+    docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], DOCS + ", n_words int").repartition(3)
+    frequencies = likelihood.word_frequencies(likelihood.count_words(docs), frequent=50)
+    network = likelihood.train(docs, frequencies)
+    words = [(t or "").lower().encode().split() for t in texts]
+    counts = Counter(w for own in words for w in own)
+    known = likelihood.Vocabulary()
+    known.add(list(counts))
+    classes, _ = frequencies.look_up(known)
+    class_of = {w: int(classes[k]) for w, k in known.numbers.items()}
+    assert 0 < len(frequencies.hashes) < len(counts)
+
+    def score(own):
+        padded, total = [0, 0, *(class_of[w] for w in own), 0, 0], 0.0
+        for k, w in enumerate(own):
+            near = np.array([[padded[k], padded[k + 1], padded[k + 3], padded[k + 4]]])
+            total += float(network.forward(near)[1][0, class_of[w]])
+            if class_of[w] <= likelihood.ENDINGS:
+                total += math.log(counts[w] / (1 + sum(n for v, n in counts.items() if class_of[v] == class_of[w])))
+        return total
+
+    got = {r.doc_id: r for r in likelihood.score_likelihood(docs, frequent=50).collect()}
+    for k, own in enumerate(words):
+        assert got[k].n_words == len(own) and got[k].log_likelihood == pytest.approx(score(own), abs=2e-3)
+
+
+def test_nonsense_with_the_same_ending_scores_lower(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(PLAIN, k=10) + ["nation"] + rng.choices(PLAIN, k=10)) for _ in range(200)]
+    pair = [texts[0], texts[0].replace("nation", "xqzion")]
+    rows = {r.doc_id: r for r in likelihood.score_likelihood(spark.createDataFrame(list(enumerate(pair + texts[1:])), DOCS)).collect()}
+    assert rows[1].log_likelihood < rows[0].log_likelihood - 2
