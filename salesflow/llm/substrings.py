@@ -1,21 +1,24 @@
 """Passages that occur more than once in a corpus, by relative Lempel-Ziv parsing.
 
-A document is parsed against an index of reference blocks: from left to right
-it becomes factors, each the longest run of words that the index also holds in
-another place, and single words that it doesn't hold. Factors of `window`
-words or more are repeated passages.
+Of all places where a run of `window` words occurs, one is its reference. A
+document is parsed from left to right: at each word that begins such a run it
+copies from the run's reference for as long as the two agree and the reference
+goes on without a gap. This is a factor, and the parse continues behind it;
+words where no run begins are skipped. Every factor has `window` words or more
+and is a repeated passage. Runs that begin in one factor and reach over its end
+are copies too, from another reference; they are checked for at each factor's end.
 
-The index is built from all documents in two steps, so that only a small part
-of all positions is moved between machines:
+The references of all documents are found in two steps, so that only a small
+part of all positions is moved between machines:
 
 * Every window of `window` words is assigned to its anchor, the smallest hash
   of the short word runs in it. Neighbouring windows mostly share an anchor and
   form a block. Equal windows have equal anchors wherever they stand, so a
   window that occurs twice does so within one block or in two with one anchor.
-  A block whose anchor repeats always within the same block is a factor as a whole.
-* What remains are blocks at the boundaries of factors, whose anchor repeats
-  but whose words differ in places, and single blocks that hold a window twice,
-  as where a phrase is repeated back to back. There each window is looked up by itself.
+  A block whose anchor repeats always within the same block has one reference as a whole.
+* What remains are blocks whose anchor repeats but whose words differ in places,
+  and single blocks that hold a window twice, as where a phrase is repeated back
+  to back. There each window is looked up by itself.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,7 +40,8 @@ from salesflow.operators.materialize import CheckpointTables
 WINDOW = 35
 ANCHOR_WORDS = 8
 _GROUP_WORDS = 1 << 16
-_PIECES = "array<struct<start:int,count:int,source:{id}>>"
+_PIECE = "struct<start:int,count:int,source:struct<row:long,start:int>>"
+_FACTORS = "array<struct<start:int,length:int,source:long,source_start:int>>"
 
 
 def _grouped(words: Iterator[list[bytes]]) -> Iterator[tuple[int, list[list[bytes]]]]:
@@ -91,38 +95,60 @@ def holds_twice(runs: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def find_factors(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
-    """Windows of each document that occur elsewhere too, in the same document or another.
+def row_key(doc_id: Column, text: Column) -> Column:
+    """Tells documents apart, also where ids are missing or repeated; equal rows have one key."""
+    return F.xxhash64(doc_id, text)
+
+
+def parse(start: np.ndarray, count: np.ndarray, row: np.ndarray, source_start: np.ndarray, window: int) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int]]]:
+    """Factors of a document, and the repeated windows that reach over their ends.
 
-    Returns doc_id, version (a hash of the text) and pieces: runs of `count`
-    repeated windows from word `start` on, with the smallest doc_id known to
-    hold them as `source`. Documents without any are left out.
+    The arrays describe runs of `count` windows from `start` on and the row and
+    place of their references. Factors are (start, length, row, place in it);
+    what reaches over their ends is (first window, windows).
     """
+    order = np.argsort(start)
+    start, count, row, source_start = start[order], count[order], row[order], source_start[order]
+    new = np.ones(len(start), bool)
+    new[1:] = (start[1:] != start[:-1] + count[:-1]) | (row[1:] != row[:-1]) | (source_start[1:] != source_start[:-1] + count[:-1])
+    first = np.flatnonzero(new)
+    factors, over, end = [], [], 0
+    for s, n, r, q in zip(start[first].tolist(), np.add.reduceat(count, first).tolist(), row[first].tolist(), source_start[first].tolist()):
+        skipped = min(max(end - s, 0), n)
+        if skipped:
+            over.append((s, skipped))
+        if n > skipped:
+            factors.append((s + skipped, n - skipped + window - 1, r, q + skipped))
+            end = s + n + window - 1
+    return factors, over
+
+
+def find_factors(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
+    """The parse of every document that holds a repeated passage: row (see `row_key`), factors and over, as from `parse`."""
     save = CheckpointTables(docs.sparkSession, "substrings")
-    plain = docs.select("doc_id", F.hash("text").alias("version"), "text")
-    kind = plain.schema["doc_id"].dataType.simpleString()
+    plain = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row"), "text")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, group in _grouped(t.split() for t in texts(batch)):
                 text, start, count, anchor, whole, runs, at = blocks(group, window, anchor_words)
-                rows = batch.select(["doc_id", "version"]).take(pa.array(first + text))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("version"), pa.array(start, pa.int32()), pa.array(count, pa.int32()), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(holds_twice(runs, at))],
-                    ["doc_id", "version", "start", "count", "anchor", "block", "twice"],
+                    [batch.column("row").take(pa.array(first + text)), pa.array(start, pa.int32()), pa.array(count, pa.int32()), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(holds_twice(runs, at))],
+                    ["row", "start", "count", "anchor", "block", "twice"],
                 )
 
-    found = plain.mapInArrow(index, f"doc_id {kind}, version int, start int, count int, anchor long, block long, twice boolean")
+    place = F.struct("row", "start")
+    found = plain.mapInArrow(index, "row long, start int, count int, anchor long, block long, twice boolean")
     repeated = (
         found.groupBy("anchor")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"), (F.min("block") == F.max("block")).alias("same"), F.min("doc_id").alias("source"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"), (F.min("block") == F.max("block")).alias("same"), F.min(place).alias("source"))
         .where("n > 1 or twice")
-        .select("anchor", F.expr("n > 1 and same").alias("whole"), "source")
+        .select("anchor", F.when(F.expr("n > 1 and same"), F.col("source")).alias("source"))
     )
-    pieces = F.struct("start", "count", "source")
+    whole = F.col("source").isNotNull()
     known = save(
-        found.drop("block", "twice").join(save(repeated), "anchor").groupBy("doc_id", "version")
-        .agg(F.collect_list(F.when(F.col("whole"), pieces)).alias("pieces"), F.collect_list(F.when(~F.col("whole"), F.col("start"))).alias("open"))
+        found.drop("block", "twice").join(save(repeated), "anchor").groupBy("row")
+        .agg(F.collect_set(F.when(whole, F.struct("start", "count", "source"))).alias("pieces"), F.collect_set(F.when(~whole, F.col("start"))).alias("open"))
     )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,23 +161,40 @@ def find_factors(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANCH
                 chosen = np.isin(text << 32 | start, wanted)
                 n = count[chosen]
                 step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                rows = batch.select(["doc_id", "version"]).take(pa.array(first + np.repeat(text[chosen], n)))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("version"), pa.array(np.repeat(start[chosen], n) + step, pa.int32()), pa.array(runs[np.repeat(at[chosen], n) + step].view(np.int64))],
-                    ["doc_id", "version", "start", "window"],
-                )
+                rows = batch.column("row").take(pa.array(first + np.repeat(text[chosen], n)))
+                yield pa.RecordBatch.from_arrays([rows, pa.array(np.repeat(start[chosen], n) + step, pa.int32()), pa.array(runs[np.repeat(at[chosen], n) + step].view(np.int64))], ["row", "start", "window"])
 
-    unsure = known.where(F.size("open") > 0).select("doc_id", "version", "open").alias("k")
-    windows = save(
-        plain.alias("d").join(unsure, F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d.version") == F.col("k.version")))
-        .select("d.doc_id", "d.version", "d.text", "k.open")
-        .mapInArrow(look_up, f"doc_id {kind}, version int, start int, window long")
-    )
-    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("source")).where("n > 1").drop("n")
-    edges = windows.join(save(again), "window").select("doc_id", "version", F.struct("start", F.lit(1).alias("count"), "source").alias("piece"))
-    edges = edges.groupBy("doc_id", "version").agg(F.collect_list("piece").alias("pieces"))
-    both = known.where(F.size("pieces") > 0).select("doc_id", "version", "pieces").union(edges)
-    return both.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("pieces")).cast(_PIECES.format(id=kind)).alias("pieces"))
+    unsure = known.where(F.size("open") > 0).select("row", "open")
+    windows = save(plain.join(unsure, "row").select("row", "text", "open").mapInArrow(look_up, "row long, start int, window long"))
+    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("source")).where("n > 1").drop("n")
+    edges = windows.join(save(again), "window").groupBy("row").agg(F.collect_set(F.struct("start", F.lit(1).alias("count"), "source")).alias("pieces"))
+    both = known.where(F.size("pieces") > 0).select("row", F.col("pieces").cast(f"array<{_PIECE}>")).union(edges.select("row", F.col("pieces").cast(f"array<{_PIECE}>")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            factors, over = [], []
+            for pieces in batch.column("pieces"):
+                source = pieces.values.field("source")
+                start, count, row, at = (a.to_numpy(zero_copy_only=False) for a in (pieces.values.field("start"), pieces.values.field("count"), source.field("row"), source.field("start")))
+                copied, reaching = parse(start, count, row, at, window)
+                factors.append([dict(zip(("start", "length", "source", "source_start"), f)) for f in copied])
+                over.append([dict(zip(("start", "count"), o)) for o in reaching])
+            whole = pa.array(factors, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("source", pa.int64()), ("source_start", pa.int32())])))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), whole, pa.array(over, pa.list_(pa.struct([("start", pa.int32()), ("count", pa.int32())])))], ["row", "factors", "over"])
+
+    parsed = both.groupBy("row").agg(F.flatten(F.collect_list("pieces")).alias("pieces"))
+    return parsed.mapInArrow(run, f"row long, factors {_FACTORS}, over array<struct<start:int,count:int>>")
+
+
+def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
+    """Where each document copies from: doc_id, start, length, source_id and source_start, in words.
+
+    One row per factor. A passage's own reference lists itself as its source.
+    """
+    factors = CheckpointTables(docs.sparkSession, "factors")(find_factors(docs, window, anchor_words).select("row", F.inline("factors")))
+    ids = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row"), "doc_id").distinct()
+    sources = ids.select(F.col("row").alias("source"), F.col("doc_id").alias("source_id"))
+    return factors.join(ids, "row").join(sources, "source").select("doc_id", "start", "length", "source_id", "source_start")
 
 
 def covered(n_words: int, start: np.ndarray, count: np.ndarray, window: int) -> np.ndarray:
@@ -169,22 +212,24 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANCH
     on the input, not on what is left. Returns every row and column of `docs`,
     with `text` the words kept, joined by single spaces, where any were
     removed, and unchanged elsewhere; and new columns n_words, n_removed and
-    kept_sha256 (of the kept words joined by single spaces, in UTF-8). With
+    kept_sha256 (of the kept words joined by single spaces, in UTF-8), which
+    take the place of columns of the same name. With
     `kept_text` false the text column is left out. A missing text has no words
     and stays missing. A row given twice repeats itself, so both lose their text.
-    Names of the new columns may not occur in `docs`.
     """
+    docs = docs.drop("n_words", "n_removed", "kept_sha256")
     columns = [f for f in docs.schema.fields if kept_text or f.name != "text"]
     added = T.StructType().add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: dict[str, list] = {"text": [], "n_words": [], "n_removed": [], "kept_sha256": []}
-            for text, pieces in zip(texts(batch), batch.column("__pieces")):
+            for text, factors, over in zip(texts(batch), batch.column("__factors"), batch.column("__over")):
                 words = text.split()
                 out["n_words"].append(len(words))
-                if pieces.is_valid:
-                    start, count = (pieces.values.field(f).to_numpy(zero_copy_only=False) for f in ("start", "count"))
+                if factors.is_valid:
+                    start, length, more_start, count = (a.values.field(f).to_numpy(zero_copy_only=False) for a, f in ((factors, "start"), (factors, "length"), (over, "start"), (over, "count")))
+                    start, count = np.concatenate([start, more_start]), np.concatenate([length - window + 1, count])
                     words = list(compress(words, ~covered(len(words), start, count, window)))
                 kept = b" ".join(words)
                 out["n_removed"].append(out["n_words"][-1] - len(words))
@@ -195,7 +240,6 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANCH
                 same["text"] = pc.coalesce(pa.array(out["text"], same["text"].type), same["text"])
             yield pa.RecordBatch.from_arrays([*same.values(), *(pa.array(out[f.name], pa.string() if f.name == "kept_sha256" else pa.int64()) for f in added)], [*same, *added.names])
 
-    factors = find_factors(docs, window, anchor_words).alias("k")
-    same_row = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.hash("d.text") == F.col("k.version"))
-    joined = docs.alias("d").join(factors, same_row, "left").select("d.*", F.col("k.pieces").alias("__pieces"))
+    factors = find_factors(docs, window, anchor_words).select(F.col("row").alias("__row"), F.col("factors").alias("__factors"), F.col("over").alias("__over"))
+    joined = docs.withColumn("__row", row_key(F.col("doc_id"), F.col("text"))).join(factors, "__row", "left").drop("__row")
     return joined.mapInArrow(cut, T.StructType([*columns, *added.fields]))

@@ -67,3 +67,52 @@ def test_odd_tables(spark):
     assert sorted(map(repr, (tuple(r)[:5] for r in got.collect()))) == sorted(map(repr, [
         (1, "", 1, 50, 50), (1, "", 1, 50, 50), (None, "own words", 2, 2, 0), (2, "and more", None, 52, 50), (2, "another text", 3, 2, 0),
     ]))
+
+
+def plain_parse(words, repeated, reference, window):
+    """Copy from left to right, each time as long as the reference agrees."""
+    out, p = [], 0
+    while p <= len(words) - window:
+        key = tuple(words[p : p + window])
+        if key not in repeated:
+            p += 1
+            continue
+        row, at = reference[key]
+        n = 1
+        while reference.get(tuple(words[p + n : p + n + window])) == (row, at + n) and tuple(words[p + n : p + n + window]) in repeated:
+            n += 1
+        out.append((p, n + window - 1, row, at))
+        p += n + window - 1
+    return out
+
+
+def test_factors_equal_those_of_a_plain_parser(spark):
+    """Texts of distinct words and shared passages, so that no document repeats itself."""
+    rng, window = random.Random(9), 6
+    shared = [[f"s{k}_{j}" for j in range(rng.randint(5, 30))] for k in range(8)]
+    texts = []
+    for k in range(50):
+        parts = [[f"own{k}_{n}_{j}" for j in range(rng.randint(0, 4))] + passage[rng.randint(0, 3) : len(passage) - rng.randint(0, 3)] for n, passage in enumerate(rng.sample(shared, 3))]
+        texts.append(" ".join(w for part in parts for w in part))
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    rows = {r.doc_id: r.row for r in docs.select("doc_id", substrings.row_key(docs.doc_id, docs.text).alias("row")).collect()}
+    found = {}
+    for k, text in enumerate(texts):
+        words = text.split()
+        for p in range(len(words) - window + 1):
+            found.setdefault(tuple(words[p : p + window]), []).append((rows[k], p))
+    repeated, reference = {w for w, at in found.items() if len(at) > 1}, {w: min(at) for w, at in found.items()}
+    got = {r.row: r.factors for r in substrings.find_factors(docs.repartition(3), window, 3).collect()}
+    for k, text in enumerate(texts):
+        assert [tuple(f) for f in got.get(rows[k], [])] == plain_parse(text.split(), repeated, reference, window)
+
+
+def test_spans_name_a_place_with_the_same_words(spark):
+    rng = random.Random(10)
+    phrase = [f"p{k}" for k in range(9)]
+    texts = [" ".join(rng.choices([f"w{k}" for k in range(500)], k=rng.randint(0, 9)) + phrase[rng.randint(0, 3) :] * rng.randint(0, 3)) for _ in range(60)]
+    spans = substrings.repeated_spans(spark.createDataFrame(list(enumerate(texts)), DOCS), 6, 3).collect()
+    assert len(spans) > 20
+    for s in spans:
+        copied = texts[s.doc_id].split()[s.start : s.start + s.length]
+        assert len(copied) == s.length >= 6 and copied == texts[s.source_id].split()[s.source_start : s.source_start + s.length]
