@@ -14,7 +14,6 @@ in sorted arrays for many bytes at once.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,6 @@ from pyspark.sql import types as T
 from salesflow.llm.words import texts
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _BLOCK = 1 << 18
 
 
@@ -90,7 +88,7 @@ class ContextTrees:
 
     def identify(self, text: str) -> tuple[str, float]:
         """The language with the shortest code and its probability if all are equally likely."""
-        if not self.languages or not _LETTER.search(text):
+        if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         bits = self.text_bits(text)
         best = int(bits.argmin())
@@ -124,8 +122,8 @@ def learn(samples: dict[str, list[str]], order: int = 3) -> ContextTrees:
     return trees
 
 
-def learn_languages(docs: DataFrame, among: Column | None = None, per_language: int = 400, languages: int = 200, order: int = 3) -> ContextTrees:
-    """Learn from up to `per_language` texts of each of the `languages` commonest values of `lang`.
+def learn_languages(docs: DataFrame, among: Column | None = None, per_language: int = 400, order: int = 3) -> ContextTrees:
+    """Learn from up to `per_language` texts of every value of `lang`.
 
     The texts are chosen by a hash of doc_id; `among` limits which rows may be
     learned from. Rows without doc_id, text or lang aren't.
@@ -133,12 +131,10 @@ def learn_languages(docs: DataFrame, among: Column | None = None, per_language:
     known = docs.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull())
     if among is not None:
         known = known.where(among)
-    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).select("lang")
     order_by = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order_by)).where(F.col("place") <= per_language)
-    # At most languages x per_language ids.
-    chosen = chosen.join(F.broadcast(common), "lang").select("doc_id").distinct()
-    rows = docs.select("doc_id", "lang", "text").where("lang is not null and text is not null").join(F.broadcast(chosen), "doc_id", "left_semi").toArrow().sort_by("doc_id")
+    # `per_language` ids for each language, for which every task holds a whole tree anyway.
+    rows = docs.select("doc_id", "lang", "text").where("lang is not null and text is not null").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").toArrow().sort_by("doc_id")
     samples: dict[str, list[str]] = {}
     for name, text in zip(rows["lang"], rows["text"]):
         samples.setdefault(name.as_py(), []).append(text.as_py())

@@ -6,6 +6,11 @@ are joined by hash. A question that was copied with other numbers or names
 still matches word for word; its slots must then be filled consistently, the
 same benchmark value by the same document value throughout.
 
+A run of capitalised words is one name. Whether a single one that begins a
+sentence is a name can't be told, so windows that hold one come in two forms,
+with the word and with a placeholder. Windows that are mostly slots say little
+as templates; they match by their values.
+
 Template windows of all documents would be far more rows than the documents
 have text, and hardly any match. A bitmap of fixed size, which marks the
 benchmark's window hashes, drops most of them where they are made. It decides
@@ -16,6 +21,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.words import BASE, mixed, run_hashes, texts
+from salesflow.llm.words import run_hashes, texts
 from salesflow.operators.materialize import CheckpointTables
 
 
@@ -48,62 +54,77 @@ _CAPITAL, _ENDS, _SLOT = 1, 2, 4
 def word_code(word: bytes) -> int:
     """A hash of the word's template form, with flags in its three lowest bits."""
     text = word.decode()
-    bare = text.strip(_EDGES)
-    ends = _ENDS if text.rstrip("\"')]}")[-1:] in (".", "!", "?", ":") else 0
-    if _NUMBER.fullmatch(bare):
-        form, flags = "<number>", _SLOT
-    elif bare.lower() in UNITS:
+    bare, ends = text, 0
+    if not text.isalpha():
+        bare = text.strip(_EDGES)
+        ends = _ENDS if text.rstrip("\"')]}")[-1:] in (".", "!", "?", ":") else 0
+    low = bare.lower()
+    if low in UNITS:
         form, flags = "<unit>", _SLOT
+    elif not bare.isalpha() and _NUMBER.fullmatch(bare):
+        form, flags = "<number>", _SLOT
     else:
-        form, flags = bare.lower(), _CAPITAL if bare[:1].isupper() and not bare.isupper() else 0
+        form, flags = low, _CAPITAL if bare != low and bare[:1].isupper() and not bare.isupper() else 0
     return xxhash.xxh64_intdigest(form) & ~7 | flags | ends
 
 
 _NAME = np.uint64(xxhash.xxh64_intdigest("<name>") & ~7)
 
 
-class Templates:
-    """Template windows of texts; remembers the codes of words seen."""
+class _Codes(dict):
+    def __missing__(self, word: bytes) -> int:
+        code = self[word] = word_code(word)
+        return code
 
-    def __init__(self) -> None:
-        self.codes: dict[bytes, int] = {}
 
-    def windows(self, words: list[bytes], sizes: list[int], within: bool) -> tuple[list[tuple[int, np.ndarray, np.ndarray, bool]], np.ndarray]:
-        """Windows of each size, and which words fill slots.
+class Template:
+    """A text's words as template tokens: single words, or runs of words that make one name.
+
+    A sentence begins behind another one and on a new line, as below a heading.
+    """
 
-        Windows come as size, start positions, hashes and whether the first word
-        is taken as a plain word though it looks like a name. With `within`, those
-        are added: a question may be copied behind a heading, where nothing tells
-        that a sentence begins. Windows that are mostly slots say nothing and get
-        hash 0.
-        """
-        if len(self.codes) > _CACHE:
-            self.codes.clear()
-        codes = self.codes
-        for word in [w for w in set(words) if w not in codes]:
-            codes[word] = word_code(word)
+    def __init__(self, text: bytes, codes: _Codes):
+        lines = [line.split() for line in text.split(b"\n")]
+        words = [*chain.from_iterable(lines)]
         own = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
         flags = own.astype(np.int64) & 7
-        begins = np.ones(len(own), bool)
-        begins[1:] = flags[:-1] & _ENDS > 0
-        name = (flags & _CAPITAL > 0) & ~begins
-        slot = name | (flags & _SLOT > 0)
-        plain = own & ~np.uint64(7)
-        forms = np.where(name, _NAME, plain)
-        out = []
-        for size in sizes:
-            if not 0 < size <= len(words):
+        capital, ends = flags & _CAPITAL > 0, flags & _ENDS > 0
+        begins = np.zeros(len(own) + 1, bool)
+        begins[np.cumsum([0, *map(len, lines)])] = True
+        begins[1:] |= ends
+        begins, goes_on = begins[:-1], np.zeros(len(own), bool)
+        goes_on[1:] = capital[1:] & capital[:-1] & ~begins[1:]
+        self.words, self.first = words, np.flatnonzero(~goes_on)
+        self.until = np.append(self.first[1:], len(own))
+        self.plain = own[self.first] & ~np.uint64(7)
+        self.maybe_name = capital[self.first]
+        self.name = self.maybe_name & (~begins[self.first] | (self.until - self.first > 1))
+        self.slot = flags[self.first] & _SLOT > 0
+
+    def value(self, token: int) -> str:
+        return " ".join(w.decode().strip(_EDGES).lower() for w in self.words[self.first[token] : self.until[token]])
+
+    def windows(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+        """Start tokens, hashes and the mask of slots (None for windows that match by value) of both forms."""
+        if not 0 < size <= len(self.first):
+            return
+
+        def within(mask: np.ndarray) -> np.ndarray:
+            total = np.concatenate([[0], np.cumsum(mask)])
+            return total[size:] - total[:-size]
+
+        doubtful = within(self.maybe_name & ~self.name) > 0
+        for names, wanted in ((self.name, None), (self.maybe_name, doubtful)):
+            if wanted is not None and not wanted.any():
                 continue
-            hashes = run_hashes(forms, size)
-            slots = np.convolve(slot, np.ones(size, np.int64), "valid")
-            out.append((size, np.arange(len(hashes)), np.where(2 * slots > size, 0, hashes), False))
-            if within:
-                at = np.flatnonzero(name[: len(hashes)])
-                total = plain[at]
-                for k in range(1, size):
-                    total = total * BASE + forms[at + k]
-                out.append((size, at, np.where(2 * (slots[at] - 1) > size, 0, mixed(total)), True))
-        return out, slot
+            slot = names | self.slot
+            hashes, filled = run_hashes(np.where(names, _NAME, self.plain), size), 2 * within(slot) > size
+            at = np.flatnonzero(~filled if wanted is None else wanted & ~filled)
+            yield at, hashes[at], slot
+            if wanted is None and filled.any():
+                at, values = np.flatnonzero(filled), {}
+                value = lambda q: values[q] if q in values else values.setdefault(q, self.value(q))
+                yield at, np.array([xxhash.xxh64_intdigest(" ".join(value(q) for q in range(p, p + size))) for p in at.tolist()], np.uint64), None
 
 
 def template_windows(rows: DataFrame, key: str, window: int, marked: bytes | None = None, shorter: list[int] | None = None) -> DataFrame:
@@ -116,22 +137,24 @@ def template_windows(rows: DataFrame, key: str, window: int, marked: bytes | Non
     kind = rows.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = Templates()
+        codes = _Codes()
         bitmap = None if marked is None else np.unpackbits(np.frombuffer(marked, np.uint8)).view(bool)
         for batch in batches:
             owner, starts, found, filled = [], [], [], []
             for k, text in enumerate(texts(batch)):
-                words = text.split()
-                sizes = [min(window, len(words))] if bitmap is None else [window, *(shorter or [])]
-                parts, slot = templates.windows(words, sizes, bitmap is not None)
-                for size, places, hashes, plain in parts:
-                    chosen = np.flatnonzero(hashes if bitmap is None else bitmap[hashes >> np.uint64(64 - _BITS)] & (hashes != 0))
-                    at = places[chosen].tolist()
-                    owner += [k] * len(at)
-                    starts += at
-                    found.append(hashes[chosen].view(np.int64))
-                    for p in at:
-                        filled.append([words[q].decode().strip(_EDGES).lower() if slot[q] and not (plain and q == p) else None for q in range(p, p + size)])
+                if len(codes) > _CACHE:
+                    codes.clear()
+                template = Template(text, codes)
+                for size in [min(window, len(template.first))] if bitmap is None else [window, *(shorter or [])]:
+                    for places, hashes, slot in template.windows(size):
+                        if bitmap is not None:
+                            chosen = bitmap[hashes >> np.uint64(64 - _BITS)]
+                            places, hashes = places[chosen], hashes[chosen]
+                        owner += [k] * len(places)
+                        starts += places.tolist()
+                        found.append(hashes.view(np.int64))
+                        for p in places.tolist():
+                            filled.append([template.value(q) if slot is not None and slot[q] else None for q in range(p, p + size)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(key).take(pa.array(owner, pa.int64())), pa.array(starts, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *found])), pa.array(filled, pa.list_(pa.string()))],
                 [key, "position", "window", "slots"],
@@ -162,7 +185,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
     """
     save = CheckpointTables(docs.sparkSession, "templates")
     items = benchmark.where(F.col("item_id").isNotNull()).dropDuplicates(["item_id", "text"])
-    index = save(template_windows(items, "item_id", window).where("window != 0"))
+    index = save(template_windows(items, "item_id", window))
     sizes = index.groupBy("item_id").agg(F.count_distinct("position").alias("item_windows"))
     # At most window - 1 lengths.
     shorter = [r.n for r in index.select(F.size("slots").alias("n")).where(F.col("n") < window).distinct().collect()]
@@ -183,6 +206,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, least: int = LEAST_WINDOWS) -> DataFrame:
-    """The rows of `docs` that hold no benchmark item; rows without doc_id stay."""
-    leaked = find_leaks(docs, benchmark, window, least).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """The rows of `docs` that hold no benchmark item, also among those without doc_id."""
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    leaked = find_leaks(keyed.select(F.col("__row").alias("doc_id"), "text"), benchmark, window, least).select(F.col("doc_id").alias("__row")).distinct()
+    return keyed.join(leaked, "__row", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -177,3 +177,9 @@ def test_nonsense_with_the_same_ending_scores_lower(spark):
     pair = [texts[0], texts[0].replace("nation", "xqzion")]
     rows = {r.doc_id: r for r in likelihood.score_likelihood(spark.createDataFrame(list(enumerate(pair + texts[1:])), DOCS)).collect()}
     assert rows[1].log_likelihood < rows[0].log_likelihood - 2
+
+
+def test_signs_that_are_no_letters_have_no_language():
+    trees = language.learn({"en": ["the old mill by the river"] * 3, "de": ["die alte Mühle am Fluss"] * 3})
+    assert all(trees.identify(text) == ("und", 0.0) for text in ("½", "²", "12 !?", ""))
+    assert trees.identify("the river")[0] == "en" and trees.identify("ß")[0] in ("de", "en")

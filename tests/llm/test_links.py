@@ -21,9 +21,9 @@ def test_leaks_are_found_with_other_values_if_consistent(spark):
     frame = spark.createDataFrame([*docs.items(), (1, docs[1]), (None, QUESTION)], "doc_id long, text string")
     items = spark.createDataFrame([(10, QUESTION), (10, QUESTION), (11, "Tiny item here"), (12, None), (13, "1 2 3 4 5 6 7 8 9 10"), (None, "x")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.verbatim for r in templates.find_leaks(frame, items).collect()}
-    assert found == {(1, 10): True, (2, 10): False, (7, 11): True, (9, 10): True}
+    assert found == {(1, 10): True, (2, 10): False, (7, 11): True, (8, 13): True, (9, 10): True}
     kept = templates.without_leaks(frame, items)
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "4", "5", "6", "8", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "4", "5", "6"]
     assert templates.find_leaks(frame, items.where("false")).count() == 0 == templates.find_leaks(frame.where("false"), items).count()
 
 
@@ -38,6 +38,22 @@ def test_short_questions_are_found_inside_longer_texts(spark):
     assert {(r.doc_id, r.item_id): r.verbatim for r in found} == {(1, 1): True, (2, 2): True, (3, 3): True, (4, 4): False}
 
 
+APPLES = "Alice buys 12 apples and 7 pears at the market. Bob eats 3 of them. How many are left over?"
+
+
+def test_questions_are_found_with_other_names_and_numbers(spark):
+    docs = {
+        1: "Carol buys 9 apples and 5 pears at the market. Dan eats 2 of them. How many are left over?",
+        2: "Puzzle of the day\nCarol Ann Smith buys 9 apples and 5 pears at the market. Dan Brown eats 2 of them. How many are left over?",
+        3: "Carol buys apples and pears at the market because Dan eats many of them. How many people do?",
+        4: "The sums are 4 8 15 16 23 42 108 and 7 9 11 13 today.", 5: "The sums are 4 8 15 16 23 42 109 and 7 9 11 13 today.",
+    }
+    items = {1: APPLES, 2: "4 8 15 16 23 42 108 and 7 9 11"}
+    frame = lambda rows, key: spark.createDataFrame(list(rows.items()), f"{key} long, text string")
+    found = templates.find_leaks(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id): r.verbatim for r in found} == {(1, 1): False, (2, 1): False, (4, 2): True}
+
+
 def test_archives_round_trip_in_chunks(spark):
     long = "<p>" + "añb\r\n\r\nWARC/1.1\r\n" * 400 + "</p>"
     pages = {1: "x" * 99, 2: "x" * 99, 3: long, 4: long, 5: None, 6: "", 7: "y" * 100, 8: "y" * 100, 9: long}
