@@ -57,7 +57,7 @@ def start_correction_stream(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         with Materializer() as keep:
             lines = keep(valid_lines(loaded_after(batch, start_mark_micros)))
-            target, folders = touched_partitions(store, STATE_TABLE, lines, lines.count())
+            target, folders = touched_partitions(store, STATE_TABLE, lines)
             run = 1_000_000 + batch_id
             write_state(store, STATE_TABLE, run, state_of(merge_newest(target, lines)), folders)
             store.commit(run)

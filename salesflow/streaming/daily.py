@@ -56,7 +56,7 @@ def start_daily_sales_stream(raw_lines: DataFrame, store: TableStore, checkpoint
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         with Materializer() as keep:
             lines = keep(valid_lines(batch))
-            target, folders = touched_partitions(store, STATE_TABLE, lines, lines.count())
+            target, folders = touched_partitions(store, STATE_TABLE, lines)
             totals = store.read(TOTALS_TABLE, TOTALS_SCHEMA)
             merged = keep(merge_newest(target, lines))
             run = 2_000_000 + batch_id

@@ -79,7 +79,7 @@ def _dated(df: DataFrame) -> DataFrame:
     return df.withColumn(STATE_PARTITION, F.to_date("transaction_time"))
 
 
-def touched_partitions(store, table: str, lines: DataFrame, line_count: int) -> tuple[DataFrame, list[str]]:
+def touched_partitions(store, table: str, lines: DataFrame) -> tuple[DataFrame, list[str]]:
     """The stored state rows a micro-batch can change, and their partition folders.
 
     Those are the partitions of the lines' own dates and of the current dates
