@@ -2,8 +2,9 @@
 
 Alternates two star steps (every node links its larger neighbours, then its
 smaller ones, to the smallest node it knows) until nothing changes. Each step
-is a grouped minimum and a join, so no node's neighbours meet in one task, and
-the number of steps grows with the logarithm of the graph's size.
+is a grouped minimum, sent back to the edges by a join that leaves the edges
+of much-linked nodes where they are, so no task gets all neighbours of such a
+node. The number of steps grows with the logarithm of the graph's size.
 """
 
 from __future__ import annotations
@@ -13,16 +14,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.llm.joins import join_values
 
-def _large_star(edges: DataFrame) -> DataFrame:
+
+def _large_star(edges: DataFrame, size: int) -> DataFrame:
     both = edges.select("hi", "lo").union(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
-    least = both.groupBy("hi").agg(F.least(F.min("lo"), F.col("hi")).alias("least"))
-    return both.where("lo > hi").join(least, "hi").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+    least = both.groupBy("hi").agg(F.least(F.min("lo"), F.col("hi")).alias("least"), F.count(F.lit(1)).alias("n"))
+    # Seen from its smaller end, each edge has its larger end in `lo`.
+    return join_values(both.where("lo > hi"), least, "hi", 2 * size).select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("hi").agg(F.min("lo").alias("least"))
-    moved = edges.join(least, "hi").where("lo > least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+def _small_star(edges: DataFrame, size: int) -> DataFrame:
+    least = edges.groupBy("hi").agg(F.min("lo").alias("least"), F.count(F.lit(1)).alias("n"))
+    moved = join_values(edges, least, "hi", size).where("lo > least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
     return moved.union(least.select("hi", F.col("least").alias("lo")))
 
 
@@ -41,6 +45,7 @@ def connected_components(edges: DataFrame, save: Callable[[DataFrame], DataFrame
         if state == seen or not state[0]:
             break
         seen = state
-        now = save(_small_star(_large_star(now)).distinct())
+        larger = save(_large_star(now, state[0]).distinct())
+        now = save(_small_star(larger, larger.count()).distinct())
     members = now.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
     return members.union(now.select("lo", F.col("lo").alias("root")).distinct())

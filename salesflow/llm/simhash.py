@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.components import connected_components
+from salesflow.llm.joins import join_values
 from salesflow.llm.words import texts
 from salesflow.operators.materialize import CheckpointTables
 
@@ -171,12 +172,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, limit: int = GROUP_LIMIT)
     """
     save = CheckpointTables(docs.sparkSession, "simhash")
     printed = save(fingerprints(docs, shingle))
-    first = save(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    first = save(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
     links = fingerprint_links(first.select("fingerprint"), save, limit)
     roots = connected_components(links, save).withColumnRenamed("node", "fingerprint")
-    rooted = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = save(rooted.join(least, "root").select("fingerprint", "component_id"))
-    return printed.join(groups, "fingerprint").select(
+    rooted = save(first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
+    groups = save(join_values(rooted, least, "root", rooted.count()).select("fingerprint", "component_id", F.col("copies").alias("n")))
+    return join_values(printed, groups, "fingerprint", printed.count()).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )

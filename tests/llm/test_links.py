@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
+
+from pyspark.sql import functions as F
 
 from salesflow.llm import quotations, templates, warc
 from salesflow.session import work_folder
@@ -101,3 +104,49 @@ def test_nested_quotes_tell_equal_answers_apart(spark):
     mail = [(10 * t + k, quote(talk, k)) for t, talk in enumerate(talks) for k in range(8)]
     got = quotations.build_conversations(spark.createDataFrame(mail, "message_id long, text string")).collect()
     assert {r.message_id: (r.conversation_id, r.depth) for r in got} == {10 * t + k: (10 * t, k) for t in range(2) for k in range(8)}
+
+
+def test_common_openings_stay_in_their_own_conversations(spark):
+    """Made-up chats that all begin alike, some of them interleaved, with a greeting that many only quote."""
+    quote = lambda own, *before: own + "".join(f"\n{'>' * k} {text}" for k, text in enumerate(before, 1))
+    mail = [
+        (1, "user", "Hello there"), (2, "assistant", quote("Hi, what is it?", "Hello there")), (3, "user", quote("My boat leaks", "Hi, what is it?", "Hello there")),
+        (100, "user", "Hello there"), (101, "assistant", quote("Good day", "Hello there")), (102, "user", quote("Thanks", "Good day", "Hello there")),
+        (5000, "user", "Hello there"), (5001, "assistant", quote("Hi, what is it?", "Hello there")), (5002, "user", quote("Thanks", "Hi, what is it?", "Hello there")),
+        (5003, "assistant", quote("More?", "Thanks", "Hi, what is it?")), (5004, "assistant", quote("Bail it out", "My boat leaks", "Hi, what is it?")),
+        (9000, None, "> \nnothing quoted"), (9001, None, ""), (9002, None, "> "),
+    ]
+    got = quotations.build_conversations(spark.createDataFrame(mail, "message_id long, role string, text string").withColumn("found", F.lit(1))).collect()
+    assert {r.message_id: (r.conversation_id, r.parent_id) for r in got} == {
+        1: (1, None), 2: (1, 1), 3: (1, 2), 100: (100, None), 101: (100, 100), 102: (100, 101), 5000: (5000, None), 5001: (5000, 5000),
+        5002: (5000, 5001), 5003: (5000, 5002), 5004: (1, 3), 9000: (9000, None), 9001: (9001, None), 9002: (9002, None),
+    }
+    assert {r.message_id: r.role for r in got} == {k: role for k, role, _ in mail}
+
+
+def test_links_equal_those_of_a_plain_search(spark):
+    """Made-up messages of few words, so that most texts occur often; each quotes up to two levels."""
+    draw = random.Random(5)
+    said, mail = [], []
+    for k in range(300):
+        parent = draw.choice(said[-40:]) if said and draw.random() < 0.8 else None
+        text = draw.choice("yes no maybe thanks hello".split())
+        said.append((k * 7, text, (parent[1], parent[2][0] if parent[2] else None) if parent else None))
+        above = said[-1][2]
+        mail.append((k * 7, text + (f"\n> {above[0]}" if above else "") + (f"\n>> {above[1]}" if above and above[1] else "")))
+
+    def parent_of(place: int) -> int | None:
+        quoted = said[place][2]
+        if quoted is None:
+            return None
+        best = (0, False, None)
+        for key, text, above in said[:place]:
+            below = above[0] if above else None
+            if text == quoted[0]:
+                best = max(best, (len(text), False, key), key=lambda b: (b[0], b[1], b[2] or 0))
+                if below == quoted[1]:
+                    best = max(best, (len(text) + len(below or ""), True, key), key=lambda b: (b[0], b[1], b[2] or 0))
+        return best[2]
+
+    got = quotations.link_replies(spark.createDataFrame(mail, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in got} == {key: parent_of(k) for k, (key, _, _) in enumerate(said)}
