@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.plans import analytics, audit, core, history, ingest, quality, reports, retraction, runs, staging, views
+from salesflow.plans import analytics, arrivals, audit, core, history, ingest, quality, reports, retraction, runs, staging, views
 from salesflow.operators.materialize import CheckpointTables
 from salesflow.session import work_folder
 from salesflow.sources import inbox
@@ -142,6 +142,14 @@ def inbox_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.inbox_backlog(*_inbox(spark, folder), _staged(spark))
 
 
+def delivery_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals.delivery_calendar(_t(spark, folder, "landed_sales"), *_inbox(spark, folder), _staged(spark))
+
+
+def preview_load(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals.preview_load(_t(spark, folder, "landed_sales"), _t(spark, folder, "current_sales"), *_inbox(spark, folder), _staged(spark))
+
+
 def archive_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the folder's inbox into a new warehouse; the files then left in the inbox."""
     return _loaded_inbox(spark, folder)[0].inbox_files().select("file_name", "size_bytes")
@@ -454,6 +462,10 @@ def invalid_sales_extract(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(extract.schema).parquet(path).select(*extract.columns)
 
 
+def sales_to_resend(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.sales_to_resend(_t(spark, folder, "landed_sales"), _t(spark, folder, "current_sales"))
+
+
 def token_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.token_case_conflicts(_t(spark, folder, "landed_sales"), _t(spark, folder, "landed_stores"))
 

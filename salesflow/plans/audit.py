@@ -3,6 +3,8 @@ re-deliveries, key spellings, arrival lag and reconciliation with core."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +61,12 @@ def _flags(raw_sales: DataFrame) -> DataFrame:
     })
 
 
+def _invalid_reason() -> Column:
+    """Why a flagged line is invalid, NULL if it is valid."""
+    t, a = F.col("__time_ok"), F.col("__amount_ok")
+    return F.when(~t & a, "bad_time").when(t & ~a, "bad_amount").when(~t & ~a, "bad_both")
+
+
 def invalid_reasons_by_file(raw_sales: DataFrame) -> DataFrame:
     """Per loaded sales file and load: total lines and how many failed, and why."""
     flagged = _flags(raw_sales)
@@ -78,15 +86,30 @@ def invalid_reasons_by_file(raw_sales: DataFrame) -> DataFrame:
 
 def invalid_sales_extract(raw_sales: DataFrame) -> DataFrame:
     """Every invalid delivered line with its reason, texts copied unchanged."""
-    flagged = _flags(deliveries(raw_sales))
-    t, a = F.col("__time_ok"), F.col("__amount_ok")
-    reason = F.when(~t & a, "bad_time").when(t & ~a, "bad_amount").when(~t & ~a, "bad_both")
-    return flagged.where(~(t & a)).select(
-        *DELIVERY, "_batch_date", "store_token", "transaction_id", "transaction_time", "amount",
-        reason.alias("reason"),
+    return _flags(deliveries(raw_sales)).withColumn("reason", _invalid_reason()).where("reason IS NOT NULL").select(
+        *DELIVERY, "_batch_date", "store_token", "transaction_id", "transaction_time", "amount", "reason",
     )
 
 
+def sales_to_resend(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
+    """Transactions that no report counts because only invalid lines of them ever arrived.
+
+    One row per transaction with how often it was sent and what its latest
+    line said. A single valid line, however old or new, takes it off the list.
+    """
+    lines = _flags(deliveries(raw_sales)).withColumn("reason", _invalid_reason())
+    sent = lines.groupBy(*SALES_KEY).agg(
+        F.count(F.lit(1)).alias("lines_sent"), F.count_if(F.col("reason").isNull()).alias("__valid"),
+        F.min("_loaded_at").alias("first_loaded_at"),
+        F.max_by(F.struct("_loaded_at", "_source_file", "transaction_time", "amount", "reason"), F.struct(*DELIVERY)).alias("__last"),
+    ).where("__valid = 0")
+    counted = fact.select(*[F.col(k).alias(f"__{k}") for k in SALES_KEY])
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in SALES_KEY])
+    return sent.join(counted, same_key, "left_anti").select(
+        *SALES_KEY, "lines_sent", "first_loaded_at", F.col("__last._loaded_at").alias("last_loaded_at"),
+        F.col("__last._source_file").alias("source_file"), "__last.transaction_time", "__last.amount", "__last.reason")
+
+
 def invalid_rate_alert(raw_sales: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Batch dates whose share of invalid lines is above `threshold`."""
     flagged = stage_sales(raw_sales)

@@ -51,6 +51,23 @@ SELECT _loaded_at, _source_file, _source_row, _batch_date, store_token, transact
 FROM f WHERE NOT (t AND a)
 """
 
+SALES_TO_RESEND_SQL = f"""
+WITH {_DELIVERIES},
+f AS (SELECT *, {parse_time('transaction_time')} IS NOT NULL AS t, {parse_money('amount')} IS NOT NULL AS a,
+             row_number() OVER (PARTITION BY store_token, transaction_id ORDER BY {LATEST_ORDER}) AS age,
+             count(*) OVER (PARTITION BY store_token, transaction_id) AS lines_sent,
+             min(_loaded_at) OVER (PARTITION BY store_token, transaction_id) AS first_loaded_at
+      FROM deliveries)
+SELECT store_token, transaction_id, lines_sent, first_loaded_at, _loaded_at AS last_loaded_at, _source_file AS source_file,
+       transaction_time, amount, CASE WHEN t THEN 'bad_amount' WHEN a THEN 'bad_time' ELSE 'bad_both' END AS reason
+FROM f
+WHERE age = 1
+  AND NOT EXISTS (SELECT 1 FROM f v WHERE v.t AND v.a AND v.store_token IS NOT DISTINCT FROM f.store_token
+                                      AND v.transaction_id IS NOT DISTINCT FROM f.transaction_id)
+  AND NOT EXISTS (SELECT 1 FROM current_sales c WHERE c.store_token IS NOT DISTINCT FROM f.store_token
+                                                  AND c.transaction_id IS NOT DISTINCT FROM f.transaction_id)
+"""
+
 INVALID_RATE_ALERT_SQL = f"""
 WITH {STAGED_SALES},
 g AS (SELECT _batch_date AS batch_date, count(*) AS total_rows, count_if(NOT is_valid) AS invalid_rows

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from salesflow import jobs
-from salesflow.plans import analytics_sql, audit_sql, core_sql, history_sql, quality_sql, reports_sql
+from salesflow.plans import analytics_sql, arrivals_sql, audit_sql, core_sql, history_sql, quality_sql, reports_sql
 from salesflow.sources import inbox_sql
 from tests.conftest import assert_same_rows
 
@@ -96,6 +96,9 @@ CASES = [
     (jobs.invalid_reasons_by_file, audit_sql.INVALID_REASONS_BY_FILE_SQL),
     (jobs.invalid_rate_alert, audit_sql.INVALID_RATE_ALERT_SQL),
     (jobs.invalid_sales_extract, audit_sql.INVALID_SALES_EXTRACT_SQL),
+    (jobs.sales_to_resend, audit_sql.SALES_TO_RESEND_SQL),
+    (jobs.delivery_calendar, arrivals_sql.DELIVERY_CALENDAR_SQL),
+    (jobs.preview_load, arrivals_sql.PREVIEW_LOAD_SQL),
     (jobs.token_case_conflicts, audit_sql.TOKEN_CASE_CONFLICTS_SQL),
     (jobs.replayed_rows, audit_sql.REPLAYED_ROWS_SQL),
     (jobs.inbox_backlog, inbox_sql.INBOX_BACKLOG_SQL),
