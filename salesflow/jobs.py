@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.plans import analytics, arrivals, audit, core, history, ingest, quality, reports, retraction, runs, staging, views
+from salesflow.plans import analytics, archiving, arrivals, audit, core, history, ingest, past, quality, reports, retraction, runs, salvage, staging, views
 from salesflow.operators.materialize import CheckpointTables
 from salesflow.session import work_folder
 from salesflow.sources import inbox
@@ -24,6 +24,9 @@ from salesflow.sources.tables import read_table
 # Start of the window merged by merge_upsert_sales: loads on or after 2024-04-15 00:00 UTC.
 MERGE_WINDOW_START_MICROS = 1_713_139_200_000_000
 
+# Raw lines loaded before 2024-04-15 00:00 UTC may go to the archive.
+ARCHIVE_CUTOFF_MICROS = 1_713_139_200_000_000
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
@@ -570,3 +573,22 @@ def retract_load(spark: SparkSession, folder: str, bad_load_micros: int | None =
     wh.store.commit(FIRST_RUN)
     bad = bad_load_micros if bad_load_micros is not None else core.high_water_mark_micros(landed)
     return retraction.retract_load(wh, bad or 0, FIRST_RUN + 1)
+
+
+def salvage_failed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the good records of the folder's failed inbox files into a new warehouse; what became of each record."""
+    files, lines = _inbox(spark, folder)
+    wh = _new_warehouse(spark, "salvage", inbox_files=files, inbox_lines=lines)
+    return salvage.salvage_failed_files(wh, default_load_time_micros(spark, folder))
+
+
+def past_day_reports(spark: SparkSession, folder: str, as_of: dt.date | str = "2024-04-15") -> DataFrame:
+    """Publish the reports as they stood on a past day; the sales report, read by name."""
+    wh = _new_warehouse(spark, "past", raw_sales=_t(spark, folder, "landed_sales"), raw_stores=_t(spark, folder, "landed_stores"))
+    return spark.table(f"{past.publish_past_reports(wh, as_of, FIRST_RUN)}.rpt_sales_by_date")
+
+
+def archive_raw_history(spark: SparkSession, folder: str, cutoff_micros: int = ARCHIVE_CUTOFF_MICROS) -> DataFrame:
+    """Move the folder's old raw sales lines to the archive of a new warehouse; lines moved and kept per load."""
+    wh = _new_warehouse(spark, "archive", raw_sales=_t(spark, folder, "landed_sales"), fact_sales=_t(spark, folder, "current_sales"))
+    return archiving.archive_raw_history(wh, cutoff_micros, FIRST_RUN)

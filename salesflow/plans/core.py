@@ -68,6 +68,11 @@ def loaded_after(df: DataFrame, mark_micros: int | None) -> DataFrame:
     return df.where(F.col("_loaded_at") > mark_literal(mark_micros))
 
 
+def loaded_before(df: DataFrame, end_micros: int) -> DataFrame:
+    """Rows loaded before a moment, which reaches the scan as a literal."""
+    return df.where(F.col("_loaded_at") < mark_literal(end_micros))
+
+
 def mark_literal(mark_micros: int) -> Column:
     """A TIMESTAMP literal for an epoch-microsecond mark (constant-folded)."""
     return F.timestamp_micros(F.lit(mark_micros))

@@ -10,7 +10,6 @@ published names, changes with one commit.
 
 from __future__ import annotations
 
-from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -33,8 +32,7 @@ def _same_key(left: DataFrame, right: DataFrame):
 
 def _leave_out_of_raw(wh: runs.Warehouse, loaded_at_micros: int, run_id: int) -> None:
     """Write the list of retracted loads, and the starting table if it holds lines of this one."""
-    known = sorted({*views.retracted_loads(wh.store), loaded_at_micros})
-    wh.store.write_version(views.RETRACTED, run_id, wh.spark.createDataFrame([(at,) for at in known], "loaded_at bigint").coalesce(1))
+    views.write_loads(wh.store, views.RETRACTED, run_id, {*views.retracted_loads(wh.store), loaded_at_micros})
     start = wh.raw_sales_start()
     from_load = F.col("_loaded_at") == F.timestamp_micros(F.lit(loaded_at_micros))
     if start is not None and not start.where(from_load).isEmpty():
@@ -55,7 +53,7 @@ def retract_load(wh: runs.Warehouse, loaded_at_micros: int, run_id: int) -> Data
         gone = keep(wh.fact_sales().where(from_load))
         _leave_out_of_raw(wh, loaded_at_micros, run_id)
         after = runs.Warehouse(wh.store.including(run_id), wh.base)
-        raw = after.raw_sales()
+        raw = after.sales_history()
         back = keep(rebuild_fact_sales(raw.join(gone.select(*SALES_KEY), _same_key(raw, gone), "left_semi")))
         # One row per calendar day.
         days = [r[0] for r in gone.union(back.select(*gone.columns)).select(F.to_date("transaction_time")).distinct().collect()]
@@ -69,6 +67,6 @@ def retract_load(wh: runs.Warehouse, loaded_at_micros: int, run_id: int) -> Data
             *SALES_KEY, F.when(F.col("restored_loaded_at").isNull(), "removed").otherwise("restored").alias("action"),
             F.col("transaction_time").alias("retracted_time"), F.col("amount").alias("retracted_amount"), "restored_time", "restored_amount", "restored_loaded_at")
         stored = wh.store.write_version("retraction_changes", run_id, changes)
-        with views.publishing(after.store, wh.base, views.published_as_of(wh.store)) if views.is_published(wh.store) else nullcontext():
+        with views.republishing(after.store, wh.base):
             wh.store.commit(run_id)
     return wh.spark.read.schema(CHANGES_SCHEMA).parquet(stored)

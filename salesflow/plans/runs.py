@@ -110,7 +110,7 @@ class Warehouse:
         return self.base[name].select(*schema.fieldNames())
 
     def raw_sales(self) -> DataFrame:
-        start, left_out = self.raw_sales_start(), {ADOPTION_RUN, *views.retracted_loads(self.store)}
+        start, left_out = self.raw_sales_start(), {ADOPTION_RUN, *views.unread_loads(self.store)}
         runs_written = self.store.read_raw("raw_sales", RAW_SALES_SCHEMA, left_out)
         return runs_written if start is None else start.unionByName(runs_written)
 
@@ -124,6 +124,16 @@ class Warehouse:
             parts.append(self.spark.read.schema(RAW_SALES_SCHEMA).parquet(self.store.path_of("raw_sales", f"load_run={ADOPTION_RUN}")))
         return reduce(DataFrame.unionByName, parts) if parts else None
 
+    def sales_archive(self) -> DataFrame:
+        """Raw sales lines that were moved to the archive, without loads taken back since."""
+        unfinished = set(self.store.raw_runs(views.ARCHIVE)) - self.store.committed_runs()
+        lines = self.store.read_raw(views.ARCHIVE, RAW_SALES_SCHEMA, unfinished)
+        return lines.where(~F.unix_micros("_loaded_at").isin(views.retracted_loads(self.store)))
+
+    def sales_history(self) -> DataFrame:
+        """Every raw sales line there is, archived ones included."""
+        return self.raw_sales().unionByName(self.sales_archive())
+
     def raw_stores(self) -> DataFrame:
         return self._raw("raw_stores", RAW_STORES_SCHEMA)
 
@@ -273,14 +283,18 @@ def run_load(
         report = wh.store.write_version("load_outcomes", run, outcomes.select("file_name", "entity", "status", "rows_loaded"))
         result = wh.spark.read.schema(OUTCOMES_SCHEMA).parquet(report)
         if archive and inbox is None:
-            all_files, all_lines = wh.inbox_files(), wh.inbox_lines()
-            left = remaining_inbox(all_files, result)
-            wh.store.write_version("inbox_files", run, left)
-            wh.store.write_version("inbox_lines", run, all_lines.join(left.select("file_name"), "file_name", "left_semi"))
+            write_inbox(wh, run, remaining_inbox(wh.inbox_files(), result))
             wh.store.commit(run)
     return result
 
 
+def write_inbox(wh: Warehouse, run_id: int, files: DataFrame) -> None:
+    """Keep only these of the inbox's files, with their lines, once the run commits."""
+    lines = wh.inbox_lines().join(files.select("file_name"), "file_name", "left_semi")
+    wh.store.write_version("inbox_files", run_id, files)
+    wh.store.write_version("inbox_lines", run_id, lines)
+
+
 def load_folder(wh: Warehouse, loaded_at_micros: int, inbox: str, processed: str) -> DataFrame:
     """Load an inbox folder's CSV files, then move each loaded file to `processed`.
 
@@ -379,9 +393,16 @@ def _relations(wh: Warehouse, raw_sales: DataFrame, raw_stores: DataFrame, as_of
         "stg_sales": stage_sales(raw_sales),
         "dim_stores": dim,
         "fact_sales": fact,
-        "rpt_batch_processing": reports.report_batch_processing(raw_sales, as_of),
+        **build_reports(wh, as_of, raw_sales),
+    }
+
+
+def build_reports(wh: Warehouse, as_of: dt.date | str | None, raw_sales: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The three reports over the warehouse's tables, by name."""
+    return {
+        "rpt_batch_processing": reports.report_batch_processing(wh.raw_sales() if raw_sales is None else raw_sales, as_of),
         "rpt_sales_by_date": reports.report_sales_by_date(recent_fact(wh, SALES_REPORT_DATES), as_of),
-        "rpt_top_stores": reports.report_top_stores(recent_fact(wh, TOP_STORES_DATES), dim, as_of),
+        "rpt_top_stores": reports.report_top_stores(recent_fact(wh, TOP_STORES_DATES), wh.dim_stores(), as_of),
     }
 
 
@@ -391,7 +412,7 @@ def rebuild_core(wh: Warehouse, run_id: int) -> None:
     Both new versions become current together when the run commits.
     """
     wh.store.write_version("dim_stores", run_id, rebuild_dim_stores(wh.raw_stores()))
-    write_fact(wh, run_id, rebuild_fact_sales(wh.raw_sales()))
+    write_fact(wh, run_id, rebuild_fact_sales(wh.sales_history()))
     wh.store.commit(run_id)
 
 

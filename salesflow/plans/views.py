@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,8 +35,8 @@ RAW_TABLES = {"raw_sales": RAW_SALES_SCHEMA, "raw_stores": RAW_STORES_SCHEMA}
 # Notes which files outside the store its published raw tables include.
 PUBLISHED = "_published.json"
 
-# Loads taken back, and the raw sales the warehouse started from once they lack such a load.
-RETRACTED, RAW_SALES_START = "retracted_loads", "raw_sales_without_retracted"
+# Loads taken back; loads whose remaining lines were written again; those lines with what the warehouse started from; archived lines.
+RETRACTED, REWRITTEN, RAW_SALES_START, ARCHIVE = "retracted_loads", "rewritten_loads", "raw_sales_without_retracted", "raw_sales_archive"
 
 # Tables are built under names with the first ending; what they replace keeps the second until all is done.
 _NEXT, _BEFORE = "__next", "__before"
@@ -165,9 +165,24 @@ def _create_fact(store: TableStore, table: str) -> None:
         f"transaction_date = {value(folder)}": store.path_of("fact_sales", rel) for folder, rel in manifest["partitions"].items()})
 
 
+def loads_in(store: TableStore, name: str) -> list[int]:
+    """Load times, in microseconds, on a stored list of loads."""
+    return [r.loaded_at for r in store.read(name).collect()] if store.exists(name) else []
+
+
+def write_loads(store: TableStore, name: str, run_id: int, loads: set[int]) -> None:
+    """Store a list of load times, visible once the run commits."""
+    store.write_version(name, run_id, store.spark.createDataFrame([(at,) for at in sorted(loads)], "loaded_at bigint").coalesce(1))
+
+
 def retracted_loads(store: TableStore) -> list[int]:
-    """Load times, in microseconds, of the sales loads that were taken back."""
-    return [r.loaded_at for r in store.read(RETRACTED).collect()] if store.exists(RETRACTED) else []
+    """Load times of the sales loads that were taken back."""
+    return loads_in(store, RETRACTED)
+
+
+def unread_loads(store: TableStore) -> list[int]:
+    """Load times of the sales loads that aren't read where they were first written."""
+    return [*retracted_loads(store), *loads_in(store, REWRITTEN)]
 
 
 def _create_raw(store: TableStore, table: str, name: str, schema, base: list[str]) -> None:
@@ -177,7 +192,7 @@ def _create_raw(store: TableStore, table: str, name: str, schema, base: list[str
         f"CREATE TABLE {table} ({_ddl_columns(schema)}, load_run BIGINT) USING parquet "
         f"PARTITIONED BY (load_run) LOCATION '{store.path_of(name)}'"
     )
-    left_out = retracted_loads(store) if name == "raw_sales" else []
+    left_out = unread_loads(store) if name == "raw_sales" else []
     if name == "raw_sales" and store.exists(RAW_SALES_START):
         base, left_out = [store.current_path(RAW_SALES_START)], [0, *left_out]
     folders = {f"load_run = {run}": store.path_of(name, f"load_run={run}") for run in store.raw_runs(name) if run not in left_out}
@@ -321,6 +336,13 @@ def is_published(store: TableStore) -> bool:
     return about is not None and about["data_type"] == store.full_path("raw_sales")
 
 
+@contextmanager
+def republishing(store: TableStore, base: dict[str, DataFrame] | None = None) -> Iterator[None]:
+    """`publishing` with the date shown so far, if this store's names are published; else nothing."""
+    with publishing(store, base, published_as_of(store)) if is_published(store) else nullcontext():
+        yield
+
+
 def show_load(store: TableStore, run: int) -> None:
     """Add a load's rows to the published raw tables, if this store's are published."""
     if is_published(store):

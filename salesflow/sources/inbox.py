@@ -19,6 +19,7 @@ computed from them with DataFrame operations:
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,14 +124,14 @@ def _states(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     }).drop("__turns", "__before", "__set")
 
 
-def assemble_records(lines: DataFrame, keep: Callable[[DataFrame], DataFrame] = keep_as_is) -> tuple[DataFrame, DataFrame]:
-    """Group physical lines into CSV records.
+def number_lines(lines: DataFrame, keep: Callable[[DataFrame], DataFrame] = keep_as_is) -> tuple[DataFrame, DataFrame]:
+    """Tell for every physical line which CSV record it belongs to.
 
-    Returns (records, balance): records are (file_name, record_index, record)
-    with record_index counting every record of the file from 1 (a header
-    included, empty lines outside quotes skipped); balance is
-    (file_name, quotes_balanced), false when a quote is left open at the end
-    (such files fail).
+    Returns (numbered, ends): numbered has record_index, counting every record
+    of the file from 1 (a header included, empty lines outside quotes
+    skipped), and whether the line begins and ends inside quotes; ends is
+    (file_name, quotes_balanced, last_record), quotes_balanced false when the
+    last record's quote is never closed (such files fail).
 
     One ordered pass over each (file, chunk) computes, for both possible
     states at the chunk's start (inside quotes or not), whether each line
@@ -162,7 +163,8 @@ def assemble_records(lines: DataFrame, keep: Callable[[DataFrame], DataFrame] =
     chunks = _states(chunks, ["file_name"], "__chunk").withColumn("__inside", F.col("__p0"))
     chunks = chunks.withColumn("__n", F.when(F.col("__inside"), F.col("__n1")).otherwise(F.col("__n0")))
     chunks = chunks.withColumn("__starts_before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    balance = chunks.groupBy("file_name").agg((~F.max_by(after("__inside"), "__chunk")).alias("quotes_balanced"))
+    ends = chunks.groupBy("file_name").agg(
+        (~F.max_by(after("__inside"), "__chunk")).alias("quotes_balanced"), F.sum("__n").alias("last_record"))
 
     joined = local.join(chunks.select("file_name", "__chunk", "__inside", "__starts_before"), ["file_name", "__chunk"])
     open_before = F.when(F.col("__inside"), F.col("__p1")).otherwise(F.col("__p0"))
@@ -170,19 +172,34 @@ def assemble_records(lines: DataFrame, keep: Callable[[DataFrame], DataFrame] =
         "file_name", "line_no", "line", "__open_before", after("__open_before").alias("__open_after"),
         (F.col("__starts_before") + F.when(F.col("__inside"), F.col("__c1")).otherwise(F.col("__c0"))).alias("record_index"),
     ).where(nonempty | F.col("__open_before"))
+    return indexed, ends
 
-    single = indexed.where(~F.col("__open_before") & ~F.col("__open_after")).select(
+
+def assemble_records(numbered: DataFrame, ends: DataFrame) -> DataFrame:
+    """The text of every closed CSV record: file_name, record_index, record.
+
+    A record whose quote is never closed may be the whole rest of a file, so
+    it isn't gathered into one text; see `unclosed_lines`.
+    """
+    single = numbered.where(~F.col("__open_before") & ~F.col("__open_after")).select(
         "file_name", "record_index", F.col("line").alias("record")
     )
-    # A file whose quotes don't balance fails anyway; its rest isn't gathered into one record.
-    multi = indexed.where(F.col("__open_before") | F.col("__open_after"))
-    spanning = multi.join(balance.where("quotes_balanced"), "file_name", "left_semi").groupBy("file_name", "record_index").agg(
+    multi = numbered.where(F.col("__open_before") | F.col("__open_after")).join(ends, "file_name")
+    spanning = multi.where("quotes_balanced OR record_index < last_record").groupBy("file_name", "record_index").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__parts")
     )
     spanning = spanning.select(
         "file_name", "record_index", F.array_join(F.transform("__parts", lambda p: p["line"]), "\n").alias("record")
     )
-    return single.unionByName(spanning), balance
+    return single.unionByName(spanning)
+
+
+def unclosed_lines(numbered: DataFrame, ends: DataFrame) -> DataFrame:
+    """Lines of the records whose quote is never closed, each with the number of commas outside quotes."""
+    closed = F.concat(F.when(F.col("__open_before"), '"').otherwise(""), F.col("line"), F.when(F.col("__open_after"), '"').otherwise(""))
+    last = ends.where("NOT quotes_balanced").select("file_name", F.col("last_record").alias("record_index"))
+    return numbered.join(last, ["file_name", "record_index"]).select(
+        "file_name", "record_index", "line_no", (F.size(split_fields(closed)) - 1).alias("commas"))
 
 
 def classify_files(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -196,6 +213,21 @@ def classify_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     ).join(headers, "file_name", "left")
 
 
+class InboxRecords(NamedTuple):
+    """Everything known of an inbox before its failing files are told apart.
+
+    files: every candidate file; routed: the routed ones with layout, counts
+    and whether they fail; data: their closed data records, split into fields;
+    lines: the record each line belongs to; unclosed: see `unclosed_lines`.
+    """
+
+    files: DataFrame
+    routed: DataFrame
+    data: DataFrame
+    lines: DataFrame
+    unclosed: DataFrame
+
+
 def parse_inbox(
     files: DataFrame, lines: DataFrame, keep: Callable[[DataFrame], DataFrame] = keep_as_is
 ) -> tuple[DataFrame, DataFrame]:
@@ -210,11 +242,30 @@ def parse_inbox(
     intermediates read more than once (see Materializer); by default the
     result is one lazy plan.
     """
+    read = read_records(files, lines, keep)
+    parsed = bind_fields(read.data, read.routed.where(~F.col("__failed")))
+    skipped = read.files.where(F.col("entity").isNull()).select(
+        "file_name", "entity", F.lit("skipped").alias("status"), F.lit(None).cast("long").alias("rows_loaded"),
+        "batch_date", "has_header", F.lit(None).cast("int").alias("width"),
+        F.lit(False).alias("source_id_layout"),
+    )
+    routed_out = read.routed.join(read.files.select("file_name", "batch_date"), "file_name").select(
+        "file_name", "entity",
+        F.when(F.col("__failed"), F.lit("failed")).otherwise(F.lit("loaded")).alias("status"),
+        F.when(~F.col("__failed"), F.coalesce(F.col("__records"), F.lit(0)).cast("long")).alias("rows_loaded"),
+        "batch_date", "has_header", "width", "source_id_layout",
+    )
+    return parsed, routed_out.unionByName(skipped)
+
+
+def read_records(files: DataFrame, lines: DataFrame, keep: Callable[[DataFrame], DataFrame] = keep_as_is) -> InboxRecords:
+    """Split every candidate routed file into records and find each file's layout."""
     info = keep(classify_files(files, lines).where("candidate"))
     routed = info.where(F.col("entity").isNotNull()).select("file_name", "entity", "has_header")
     routed_lines = lines.join(routed.select("file_name"), "file_name", "left_semi")
-    records, balance = assemble_records(routed_lines, keep)
-    records = keep(records.withColumn("__fields", split_fields(F.col("record"))).join(routed, "file_name"))
+    numbered, ends = number_lines(routed_lines, keep)
+    unclosed = unclosed_lines(numbered, ends)
+    records = keep(assemble_records(numbered, ends).withColumn("__fields", split_fields(F.col("record"))).join(routed, "file_name"))
 
     header_off = F.when(F.col("has_header"), F.lit(1)).otherwise(F.lit(0))
     records = records.withColumn("record_no", F.col("record_index") - header_off)
@@ -231,7 +282,7 @@ def parse_inbox(
     per_file = (
         routed.join(stats, "file_name", "left")
         .join(header_names, "file_name", "left")
-        .join(balance, "file_name", "left")
+        .join(ends, "file_name", "left")
     )
     width = (
         F.when(F.col("has_header"), F.size("__names"))
@@ -249,6 +300,12 @@ def parse_inbox(
     ) | ~F.coalesce(F.col("quotes_balanced"), F.lit(True))
     per_file = per_file.withColumn("__failed", failed)
 
+    return InboxRecords(info, per_file, data, numbered, unclosed)
+
+
+def bind_fields(data: DataFrame, routed: DataFrame) -> DataFrame:
+    """Data records of the given files with their fields bound to columns, as text."""
+
     def bound(column: str) -> Column:
         by_name = F.array_position(F.col("__names"), column).cast("int")
         by_layout = F.lit(None).cast("int")
@@ -264,24 +321,10 @@ def parse_inbox(
                 allowed = allowed | (F.col("entity") == entity)
         return F.when(allowed & (pos > 0), F.get(F.col("__fields"), pos - 1)).alias(column)
 
-    good = per_file.where(~F.col("__failed")).select("file_name", "width", "__names")
-    parsed = data.join(good, "file_name").select(
+    return data.join(routed.select("file_name", "width", "__names"), "file_name").select(
         "file_name", "entity", F.col("record_no").cast("long").alias("record_no"), *[bound(c) for c in ALL_FIELDS]
     )
 
-    skipped = info.where(F.col("entity").isNull()).select(
-        "file_name", "entity", F.lit("skipped").alias("status"), F.lit(None).cast("long").alias("rows_loaded"),
-        "batch_date", "has_header", F.lit(None).cast("int").alias("width"),
-        F.lit(False).alias("source_id_layout"),
-    )
-    routed_out = per_file.join(info.select("file_name", "batch_date"), "file_name").select(
-        "file_name", "entity",
-        F.when(F.col("__failed"), F.lit("failed")).otherwise(F.lit("loaded")).alias("status"),
-        F.when(~F.col("__failed"), F.coalesce(F.col("__records"), F.lit(0)).cast("long")).alias("rows_loaded"),
-        "batch_date", "has_header", "width", "source_id_layout",
-    )
-    return parsed, routed_out.unionByName(skipped)
-
 
 def header_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Header fields of every candidate routed file with a header, and the raw column each binds to."""
