@@ -1,13 +1,15 @@
-"""DuckDB reference SQL for the sizes of the relations a transform or daily run leaves."""
+"""DuckDB reference SQL for the what runs leave: relation sizes, archived lines and past reports."""
 
 from salesflow.plans.duckdb_fragments import (
     MERGED_DIM,
     MERGED_FACT,
+    REBUILT_FACT,
     SALES_DELTA,
     STORES_DELTA,
     staged_sales,
     staged_stores,
 )
+from salesflow.plans.reports_sql import REPORT_SALES_BY_DATE_SQL
 from salesflow.sources.inbox_sql import PARSED_INBOX
 
 # Report sizes over merged_fact / merged_dim and the staged raw sales.
@@ -65,3 +67,20 @@ UNION ALL SELECT 'dim_stores', count(*) FROM merged_dim
 UNION ALL SELECT 'fact_sales', count(*) FROM merged_fact
 UNION ALL {_REPORT_SIZES}
 """
+
+ARCHIVE_RAW_HISTORY_SQL = """
+WITH shown AS (SELECT DISTINCT _batch_date AS day FROM landed_sales ORDER BY day DESC NULLS FIRST LIMIT 40),
+judged AS (
+  SELECT _loaded_at, _loaded_at < TIMESTAMPTZ '2024-04-15 00:00:00+00'
+         AND coalesce(_loaded_at <= (SELECT max(_loaded_at) FROM current_sales), false)
+         AND NOT EXISTS (SELECT 1 FROM shown WHERE day IS NOT DISTINCT FROM _batch_date) AS goes
+  FROM landed_sales)
+SELECT _loaded_at, count(*) FILTER (goes) AS archived_rows, count(*) FILTER (NOT goes) AS kept_rows FROM judged GROUP BY 1
+"""
+
+# The present report over a fact rebuilt from what had been loaded by the end of the day.
+PAST_DAY_REPORTS_SQL = f"""
+WITH known AS (SELECT * FROM landed_sales WHERE _loaded_at < TIMESTAMPTZ '2024-04-16 00:00:00+00'),
+{staged_sales('known')}, {REBUILT_FACT}, current_sales AS (SELECT * FROM rebuilt_fact)
+SELECT DATE '2024-04-15' AS snapshot_date, * EXCLUDE (snapshot_date) FROM ({REPORT_SALES_BY_DATE_SQL})
+"""

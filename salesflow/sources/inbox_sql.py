@@ -201,3 +201,19 @@ SELECT f.file_name, f.size_bytes, f.modified_at, o.entity, coalesce(o.status, 'i
        (epoch_us((SELECT max(modified_at) FROM inbox_files)) - epoch_us(f.modified_at)) / 3600000000.0 AS age_hours
 FROM inbox_files f LEFT JOIN outcomes o USING (file_name)
 """
+
+# A record whose quote never closes is split as if it closed at the file's end.
+SALVAGE_FAILED_FILES_SQL = f"""
+WITH {PARSED_INBOX},
+last_records AS (SELECT file_name, max(rec) AS last_rec FROM records GROUP BY 1),
+sized AS (
+  SELECT f.file_name, o.entity, f.record_no, o.width, NOT o.balanced AND f.rec = l.last_rec AS unclosed,
+         len(CASE WHEN NOT o.balanced AND f.rec = l.last_rec
+                  THEN regexp_extract_all(',' || r.record || '"', ',("(?:[^"]|"")*"|[^,]*)', 1) ELSE f.fields END) AS n
+  FROM fielded f JOIN outcome o USING (file_name) JOIN last_records l USING (file_name)
+  JOIN records r ON r.file_name = f.file_name AND r.rec = f.rec
+  WHERE o.failed AND f.record_no >= 1)
+SELECT file_name, entity, CAST(record_no AS BIGINT) AS record_no, CAST(n AS INT) AS field_count,
+       CASE WHEN unclosed OR n > width THEN 'quarantined' ELSE 'loaded' END AS outcome
+FROM sized
+"""

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from salesflow import jobs
-from salesflow.plans import analytics_sql, arrivals_sql, audit_sql, core_sql, history_sql, quality_sql, reports_sql
+from salesflow.plans import analytics_sql, arrivals_sql, audit_sql, core_sql, history_sql, quality_sql, reports_sql, runs_sql
 from salesflow.sources import inbox_sql
 from tests.conftest import assert_same_rows
 
@@ -99,6 +99,9 @@ CASES = [
     (jobs.sales_to_resend, audit_sql.SALES_TO_RESEND_SQL),
     (jobs.delivery_calendar, arrivals_sql.DELIVERY_CALENDAR_SQL),
     (jobs.preview_load, arrivals_sql.PREVIEW_LOAD_SQL),
+    (jobs.salvage_failed_files, inbox_sql.SALVAGE_FAILED_FILES_SQL),
+    (jobs.archive_raw_history, runs_sql.ARCHIVE_RAW_HISTORY_SQL),
+    (jobs.past_day_reports, runs_sql.PAST_DAY_REPORTS_SQL),
     (jobs.token_case_conflicts, audit_sql.TOKEN_CASE_CONFLICTS_SQL),
     (jobs.replayed_rows, audit_sql.REPLAYED_ROWS_SQL),
     (jobs.inbox_backlog, inbox_sql.INBOX_BACKLOG_SQL),
