@@ -3,7 +3,9 @@
 A window with no PARTITION BY pulls every row into one task. Here the rows
 are range-partitioned on the order instead, each range is numbered and
 summed on its own, and a small table of per-range totals (one row per
-range) supplies the offsets.
+range) supplies the offsets. Spark draws the ranges' bounds from a sample, a
+new one each time a plan runs them, so rows are written with their range once
+and both steps read that.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.operators.materialize import CheckpointTables
+
 
 def global_running_sum(
     df: DataFrame,
@@ -25,10 +29,12 @@ def global_running_sum(
     """Add a 1-based position and the running sum of `value_col` in `order_by` order.
 
     `order_by` must be a total order (break ties on a key), so positions are
-    deterministic; equal sort keys always share one range.
+    deterministic; equal sort keys always share one range. The rows are kept
+    under `spark.checkpoint.dir`.
     """
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_by).withColumn("__range", F.spark_partition_id())
+    save = CheckpointTables(df.sparkSession, "running-sum")
+    ranged = save(df.repartitionByRange(n, *order_by).withColumn("__range", F.spark_partition_id()))
     w_local = Window.partitionBy("__range").orderBy(*order_by)
     local = ranged.withColumn("__pos", F.row_number().over(w_local)).withColumn(
         "__run", F.sum(value_col).over(w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -22,3 +22,11 @@ def test_matches_an_unpartitioned_window(spark):
     expected = df.select("*", F.row_number().over(w).alias("rank"),
                          F.sum("total").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("running_total"))
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_more_rows_than_range_bounds_are_sampled_from(spark):
+    n = 40_000
+    df = spark.range(n, numPartitions=1).select((F.col("id") * 7919 % n).alias("key"), F.lit(1).alias("one"), F.col("id").cast("string").alias("other"))
+    got = global_running_sum(df, [F.desc("key")], "one", ranges=4).toPandas()
+    assert sorted(got["rank"]) == list(range(1, n + 1))
+    assert (got["rank"] == n - got["key"]).all() and (got["running_total"] == got["rank"]).all()
