@@ -8,7 +8,7 @@ from decimal import Decimal
 from salesflow.plans import core, reports
 from salesflow.schemas import RAW_SALES_SCHEMA
 from salesflow.sources.store import TableStore
-from salesflow.streaming import audit, daily
+from salesflow.streaming import audit, corrections, daily
 from salesflow.streaming.state import STATE_SCHEMA, changes_of, merge_newest, state_of, valid_lines
 from tests.builders import at, raw_sales, sale
 
@@ -74,3 +74,29 @@ def test_streams_restart_without_double_counting(spark):
     expected_audit = reports.batch_counts(raw)
     assert sorted(map(tuple, audit.audit_table(store).collect()), key=repr) == \
         sorted(map(tuple, expected_audit.collect()), key=repr)
+
+
+def stream_lines(spark, source, lines, start):
+    """Let lines arrive as a new file, and run the stream that `start` begins until it has taken them in."""
+    raw_sales(spark, lines).coalesce(1).write.mode("append").parquet(source)
+    start(spark.readStream.schema(RAW_SALES_SCHEMA).parquet(source)).awaitTermination()
+
+
+def stored_rows(spark, store, table):
+    return spark.read.option("recursiveFileLookup", "true").parquet(store.path_of(table)).count()
+
+
+DAY = [sale("S1", f"T{k}", "20240101T100000", "$1.00", at(2), file="a.csv", row=k) for k in range(50)]
+CORRECTED = sale("S1", "T7", "20240101T100000", "$3.00", at(4), file="b.csv", row=1)
+
+
+def test_a_correction_is_stored_without_the_rest_of_its_day(spark, tmp_path):
+    store = TableStore(spark, f"{tmp_path}/store")
+    fact = core.rebuild_fact_sales(raw_sales(spark, DAY))
+    corrections.seed_state(store, fact)
+    start = lambda lines: corrections.start_correction_stream(lines, store, f"{tmp_path}/checkpoint", core.high_water_mark_micros(fact))
+    stream_lines(spark, f"{tmp_path}/source", [CORRECTED, DAY[3]], start)
+    got = {r.transaction_id: (r.amount, r._source_file, r._batch_date) for r in corrections.fact_from_state(store).collect()}
+    old = {r.transaction_id: (r.amount, r._source_file, r._batch_date) for r in fact.collect()}
+    assert got == old | {"T7": (Decimal("3.00"), "b.csv", old["T7"][2])}
+    assert stored_rows(spark, store, corrections.STATE_TABLE) == len(DAY) + 1
