@@ -1,12 +1,12 @@
 """Daily sales totals kept current as raw sales lines stream in.
 
-Each micro-batch merges its valid lines into the keyed state (rewriting
-only the transaction dates it touches) and turns the
+Each micro-batch merges its valid lines into the keyed state, of which it
+keeps only what totals need, and turns the
 keys whose winning row changed into signed contributions: minus the old
 (date, amount), plus the new one. Those are added to the stored daily
-totals, and a date whose last transaction moved away disappears. The state
-and the totals are written as new versions and committed together, so they
-never disagree, and a replayed micro-batch finds nothing changed.
+totals, and a date whose last transaction moved away disappears. The changed
+keys are logged before the totals are committed: a micro-batch that stopped in
+between is compared with the runs before it again, and a committed one is done.
 """
 
 from __future__ import annotations
@@ -17,19 +17,24 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.sources.store import TableStore
-from salesflow.operators.materialize import Materializer
-from salesflow.streaming.state import (
-    changes_of,
-    merge_newest,
-    state_of,
-    touched_partitions,
-    valid_lines,
-    write_state,
-)
+from salesflow.schemas import DELIVERY_ORDER, SALES_KEY
+from salesflow.streaming.state import STATE_SCHEMA, changes_of, merge_newest, valid_lines
 
 STATE_TABLE = "daily_sales_state"
 TOTALS_TABLE = "daily_sales_totals"
 
+# Totals need a key's date and amount, and the order of deliveries to find its winner.
+KEPT_COLUMNS = [*SALES_KEY, *DELIVERY_ORDER, "transaction_time", "amount"]
+_WINNER = [STATE_SCHEMA[c] for c in KEPT_COLUMNS if c not in SALES_KEY]
+LOG_SCHEMA = T.StructType([
+    *[STATE_SCHEMA[c] for c in SALES_KEY],
+    T.StructField("__win", T.StructType([*_WINNER, T.StructField("__old", T.BooleanType())])),
+    T.StructField("__prev", T.StructType([STATE_SCHEMA["transaction_time"], STATE_SCHEMA["amount"]])),
+])
+
+# Runs of this stream are numbered from here, up to the next stream's.
+RUN_BASE = 2_000_000
+
 TOTALS_SCHEMA = T.StructType([
     T.StructField("transaction_date", T.DateType()),
     T.StructField("transactions", T.LongType()),
@@ -54,16 +59,15 @@ def restate_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
 def start_daily_sales_stream(raw_lines: DataFrame, store: TableStore, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        with Materializer() as keep:
-            lines = keep(valid_lines(batch))
-            target, folders = touched_partitions(store, STATE_TABLE, lines)
-            totals = store.read(TOTALS_TABLE, TOTALS_SCHEMA)
-            merged = keep(merge_newest(target, lines))
-            run = 2_000_000 + batch_id
-            write_state(store, STATE_TABLE, run, state_of(merged), folders)
-            store.write_version(TOTALS_TABLE, run, restate_totals(totals, changes_of(merged)))
-            store.commit(run)
-
+        done = [run for run in store.committed_runs() if RUN_BASE <= run < RUN_BASE + 1_000_000]
+        run = max(done, default=RUN_BASE - 1) + 1
+        # An earlier attempt that was not committed has this number too, and doesn't count.
+        state = store.read_raw(STATE_TABLE, LOG_SCHEMA, without={run}).select(*SALES_KEY, *[f"__win.{f.name}" for f in _WINNER])
+        merged = merge_newest(state, valid_lines(batch), KEPT_COLUMNS)
+        store.append_run(STATE_TABLE, run, merged.where(~F.col("__win.__old")))
+        changed = store.spark.read.schema(LOG_SCHEMA).parquet(store.path_of(STATE_TABLE, f"load_run={run}"))
+        store.write_version(TOTALS_TABLE, run, restate_totals(store.read(TOTALS_TABLE, TOTALS_SCHEMA), changes_of(changed)))
+        store.commit(run)
     writer = raw_lines.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -14,7 +14,6 @@ micro-batch writes what it changes, not the table.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,35 +93,3 @@ def logged_state(store: TableStore, table: str) -> DataFrame:
         F.max_by(F.struct(*payload), F.struct(*DELIVERY_ORDER)).alias("__win"),
         F.min_by(F.struct("_batch_date"), "__run").alias("__prev"),
     ))
-
-
-# The stored state is partitioned by the calendar date of each key's winning row.
-STATE_PARTITION = "transaction_date"
-
-
-def _dated(df: DataFrame) -> DataFrame:
-    return df.withColumn(STATE_PARTITION, F.to_date("transaction_time"))
-
-
-def touched_partitions(store, table: str, lines: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The stored state rows a micro-batch can change, and their partition folders.
-
-    Those are the partitions of the lines' own dates and of the current dates
-    of the keys they carry (found by scanning the key and time columns). The
-    folder list is bounded by the calendar days covered, so it is collected.
-    """
-    current = _dated(store.read(table, STATE_SCHEMA).select(*SALES_KEY, "transaction_time"))
-    keys = lines.select(*[F.col(k).alias(f"__k_{k}") for k in SALES_KEY])
-    on = reduce(lambda a, b: a & b, [current[k].eqNullSafe(keys[f"__k_{k}"]) for k in SALES_KEY])
-    old = current.join(keys, on, "left_semi").select(STATE_PARTITION)
-    days = {r[0] for r in old.union(_dated(lines).select(STATE_PARTITION)).distinct().collect()}
-    folders = [
-        f"{STATE_PARTITION}={d.isoformat() if d is not None else '__HIVE_DEFAULT_PARTITION__'}"
-        for d in sorted(days, key=lambda d: (d is None, d))
-    ]
-    return store.read_partitions(table, STATE_SCHEMA, folders), folders
-
-
-def write_state(store, table: str, run_id: int, state: DataFrame, replaced: list[str] | None) -> None:
-    """Write state rows as a new partitioned version replacing `replaced` (None: all)."""
-    store.write_partitioned_version(table, run_id, _dated(state.select(*STATE_COLUMNS)), STATE_PARTITION, replaced)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from salesflow.plans import core, reports
 from salesflow.schemas import RAW_SALES_SCHEMA
 from salesflow.sources.store import TableStore
@@ -100,3 +103,23 @@ def test_a_correction_is_stored_without_the_rest_of_its_day(spark, tmp_path):
     old = {r.transaction_id: (r.amount, r._source_file, r._batch_date) for r in fact.collect()}
     assert got == old | {"T7": (Decimal("3.00"), "b.csv", old["T7"][2])}
     assert stored_rows(spark, store, corrections.STATE_TABLE) == len(DAY) + 1
+
+
+def test_daily_totals_store_changed_keys_and_finish_a_stopped_batch(spark, tmp_path):
+    class Stopping(TableStore):
+        def commit(self, run_id):
+            raise RuntimeError("stopped before the commit")
+
+    store = TableStore(spark, f"{tmp_path}/store")
+    begin = lambda into, checkpoint="checkpoint": lambda lines: daily.start_daily_sales_stream(lines, into, f"{tmp_path}/{checkpoint}")
+    totals = lambda: [(r.transactions, r.total_sales) for r in daily.daily_totals(store).collect()]
+    stream_lines(spark, f"{tmp_path}/source", DAY, begin(store))
+    with pytest.raises(StreamingQueryException):
+        stream_lines(spark, f"{tmp_path}/source", [CORRECTED], begin(Stopping(spark, store.root)))
+    assert totals() == [(50, Decimal("50.00"))]
+    begin(store)(spark.readStream.schema(RAW_SALES_SCHEMA).parquet(f"{tmp_path}/source")).awaitTermination()
+    assert totals() == [(50, Decimal("52.00"))]
+    assert stored_rows(spark, store, daily.STATE_TABLE) == len(DAY) + 1
+    # All lines again, as after the loss of a checkpoint.
+    begin(store, "other")(spark.readStream.schema(RAW_SALES_SCHEMA).parquet(f"{tmp_path}/source")).awaitTermination()
+    assert totals() == [(50, Decimal("52.00"))]
