@@ -49,7 +49,8 @@ class CheckpointTables:
     `spark.checkpoint.dir` and returns a frame reading it back, so every
     later consumer scans the written rows instead of recomputing (and
     re-reading the inputs of) the whole plan behind them. The written
-    tables survive executor loss, unlike cached blocks.
+    tables survive executor loss, unlike cached blocks. In a `with` block the
+    folder is removed at the end; otherwise it stays for frames still to be read.
     """
 
     def __init__(self, spark: SparkSession, purpose: str = "staged"):
@@ -64,3 +65,13 @@ class CheckpointTables:
         path = f"{self.root}/part-{self.count}"
         df.write.parquet(path)
         return self.spark.read.parquet(path)
+
+    def release(self) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def __enter__(self) -> "CheckpointTables":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.release()

@@ -55,7 +55,7 @@ from salesflow.schemas import (
 from salesflow.sources.directory import archive_files, list_inbox_directory, read_inbox_lines
 from salesflow.sources.inbox import parse_inbox
 from salesflow.sources.store import TableStore
-from salesflow.operators.materialize import Materializer
+from salesflow.operators.materialize import CheckpointTables, Materializer
 from salesflow.plans.ingest import with_lineage
 
 log = logging.getLogger(__name__)
@@ -273,7 +273,7 @@ def run_load(
     if only_files is not None:
         files = files.where(F.col("file_name").isin(only_files))
         lines = lines.where(F.col("file_name").isin(only_files))
-    with Materializer() as keep:
+    with CheckpointTables(wh.spark, "inbox-load") as keep:
         parsed, outcomes = parse_inbox(files, lines, keep)
         parsed, outcomes = keep(parsed), keep(outcomes)
         stamped = with_lineage(parsed, loaded_at_micros)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.operators.materialize import Materializer, keep_as_is
+from salesflow.operators.materialize import CheckpointTables, keep_as_is
 from salesflow.plans import runs, views
 from salesflow.plans.ingest import with_lineage
 from salesflow.schemas import RAW_SALES_COLUMNS, RAW_STORES_COLUMNS
@@ -71,7 +71,7 @@ def salvage_failed_files(wh: runs.Warehouse, loaded_at_micros: int) -> DataFrame
     if run in wh.store.committed_runs():
         raise ValueError("another run has this load time, and its rows would be replaced")
     files, lines = wh.inbox_files(), wh.inbox_lines()
-    with Materializer() as keep:
+    with CheckpointTables(wh.spark, "salvage") as keep:
         found = salvage_records(files, lines, keep)
         stamped = keep(with_lineage(found.loaded, loaded_at_micros))
         wh.store.append_run("raw_sales", run, stamped.where("entity = 'sales'").select(*RAW_SALES_COLUMNS))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from salesflow.operators.materialize import Materializer
+from salesflow.operators.materialize import CheckpointTables
 from salesflow.sources.directory import archive_files, list_files, read_inbox_lines
 from salesflow.sources.store import TableStore
 from salesflow.streaming.inbox import STREAM_RUN_BASE, load_files
@@ -51,7 +51,7 @@ def load_arrivals(batch: DataFrame, batch_id: int, store: TableStore, inbox: str
     """Load the batch's files as they were logged; a file changed since then is a later arrival."""
     run = STREAM_RUN_BASE + batch_id
     if run not in store.raw_runs(OUTCOMES):
-        with Materializer() as keep:
+        with CheckpointTables(store.spark, "arrivals") as keep:
             arrived = keep(batch.select(*ARRIVALS_SCHEMA.fieldNames()).join(_present(store, inbox), _NAMES, "left_semi"))
             files = arrived.select("file_name", "size_bytes", F.timestamp_millis("modified").alias("modified_at"))
             lines = keep(read_inbox_lines(store.spark, inbox).join(F.broadcast(files.select("file_name")), "file_name", "left_semi"))

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesflow.plans.ingest import with_lineage
 from salesflow.schemas import RAW_SALES_COLUMNS, RAW_STORES_COLUMNS
 from salesflow.sources.inbox import parse_inbox
-from salesflow.operators.materialize import Materializer
+from salesflow.operators.materialize import CheckpointTables
 from salesflow.sources.store import TableStore
 
 INBOX_ROW_SCHEMA = T.StructType([
@@ -63,7 +63,7 @@ def load_time(store: TableStore, run: int) -> int:
     return store.read_raw(LOAD_TIMES, LOAD_TIMES_SCHEMA).where(F.col("run") == run).first()["loaded_at"]
 
 
-def load_files(files: DataFrame, lines: DataFrame, run: int, store: TableStore, keep: Materializer) -> DataFrame:
+def load_files(files: DataFrame, lines: DataFrame, run: int, store: TableStore, keep: CheckpointTables) -> DataFrame:
     """Append the records of a micro-batch's files to the raw tables; what became of each file."""
     loaded_at = load_time(store, run)
     parsed, outcomes = parse_inbox(files, lines, keep)
@@ -75,7 +75,7 @@ def load_files(files: DataFrame, lines: DataFrame, run: int, store: TableStore,
 
 
 def load_micro_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
-    with Materializer() as keep:
+    with CheckpointTables(store.spark, "inbox-batch") as keep:
         rows = keep(batch)
         files = rows.select("file_name", "size_bytes", "modified_at").dropDuplicates(["file_name"])
         lines = rows.where(F.col("line_no").isNotNull()).select("file_name", "line_no", "line")

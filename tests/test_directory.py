@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesflow.plans import ingest, runs
 from salesflow.schemas import RAW_SALES_SCHEMA
+from salesflow.session import checkpoint_root
 from salesflow.sources.directory import read_inbox_directory
 from salesflow.sources.store import TableStore
 from salesflow.streaming import folder as arrivals
@@ -116,3 +118,23 @@ def test_arrivals_load_exactly_once_across_stops(spark, monkeypatch, stopped_in)
     assert {n for n in os.listdir(inbox) if not n.endswith(".crc")} == {"other.csv"}
     write(inbox, {"other.csv": [9, 10]}, stamp=2000)
     assert take_in() == 3 and raw_ids(store) == ["T1", "T1", "T2", "T2", "T3"]
+
+
+def test_few_arrivals_take_few_tasks_and_leave_no_intermediates(spark):
+    root = tempfile.mkdtemp(prefix="salesflow-few-")
+    store = TableStore(spark, f"{root}/warehouse")
+    write(f"{root}/inbox", {"sales_1.csv": [1, 2], "sales_2.csv": [3]})
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        arrivals.note_arrivals(store, f"{root}/inbox")
+        stream = arrivals.start_folder_stream(store, f"{root}/inbox", f"{root}/processed", f"{root}/checkpoint")
+        stream.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(str(stream.runId)) for stage in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert raw_ids(store) == ["T1", "T2", "T3"]
+    assert tasks and max(tasks) < 50
+    assert not glob.glob(f"{checkpoint_root(spark)}/salesflow/arrivals-*")
